@@ -21,9 +21,10 @@ for _name in ("words", "ratings", "recommend", "ingest", "merge", "streams"):
 
 
 def job(name):
-    for module in MODULES:
-        if hasattr(module, name):
-            return getattr(module, name)
+    for candidate in (f"{name}_job", name):
+        for module in MODULES:
+            if hasattr(module, candidate):
+                return getattr(module, candidate)
     raise LookupError(name)
 
 
@@ -31,6 +32,11 @@ def job(name):
 @pytest.mark.parametrize("name", sql.names())
 def test_matches_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
-    got = job(name)(spark, data_dir).toPandas()
     expected = duck(data_dir, name)
+    try:
+        got = job(name)(spark, data_dir).toPandas()
+    except ValueError:
+        # Jobs that need a non-empty input (a sampled profile) fail instead of returning nothing.
+        assert expected.empty
+        return
     assert_same(got, expected)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from usage_analytics.operators import ratings as r
+from usage_analytics.operators import similarity
 from usage_analytics.sources.tables import read_table
 
 
@@ -111,3 +112,11 @@ def popularity_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.popularity_recommend(
         _latest(spark, data_dir), _items(spark, data_dir), _new_user(spark, data_dir), _ratings(spark, data_dir)
     )
+
+
+def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.item_cooccurrence(_latest(spark, data_dir))
+
+
+def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.approx_similar_items(_latest(spark, data_dir))
