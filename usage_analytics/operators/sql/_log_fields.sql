@@ -3,12 +3,12 @@ SELECT
     CASE WHEN request IS NOT NULL THEN lower(regexp_extract(request, '/[A-Za-z0-9@:%./+~#=-]*', 0)) END AS url,
     hour_key, status, size_text,
     CASE
-        WHEN et.d <> '' AND CAST(et.h AS INTEGER) < 24 AND CAST(et.mi AS INTEGER) < 60 AND CAST(et.s AS INTEGER) < 60
+        WHEN et.d <> '' AND TRY_CAST(et.h AS INTEGER) < 24 AND TRY_CAST(et.mi AS INTEGER) < 60 AND TRY_CAST(et.s AS INTEGER) < 60
              AND list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], et.mon) IS NOT NULL
         THEN TRY_CAST(printf('%s-%02d-%s %s:%s:%s', et.y,
                              list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], et.mon),
                              et.d, et.h, et.mi, et.s) AS TIMESTAMP)
-             - (CASE WHEN et.sg = '-' THEN -1 ELSE 1 END) * (CAST(et.oh AS INTEGER) * 60 + CAST(et.om AS INTEGER)) * INTERVAL 1 MINUTE
+             - (CASE WHEN et.sg = '-' THEN -1 ELSE 1 END) * (TRY_CAST(et.oh AS INTEGER) * 60 + TRY_CAST(et.om AS INTEGER)) * INTERVAL 1 MINUTE
     END AS event_time
 FROM (
     SELECT
