@@ -28,8 +28,13 @@ def job(name):
     raise LookupError(name)
 
 
+def _batch_names():
+    """Queries with a batch job here; streaming queries are replayed from files in their own tests."""
+    return [n for n in sql.names() if not n.startswith("stream_")]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sql.names())
+@pytest.mark.parametrize("name", _batch_names())
 def test_matches_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     expected = duck(data_dir, name)

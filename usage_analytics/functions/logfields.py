@@ -18,13 +18,11 @@ REQUEST_PATTERN = r'(?s)"(.+)"'
 URL_PATTERN = r"/[A-Za-z0-9@:%./+~#=-]*"
 # Hour key: dd/Mon/yyyy:HH as written; the month is any three characters from 'A' to 'z'.
 HOUR_KEY_PATTERN = r"[0-9]{2}/[A-z]{3}/[0-9]{4}:[0-9]{2}"
-# Line ending: three status digits, one space and a size of digits or '-'.
-ENDING_PATTERN = r"([0-9]{3}) ([0-9-]+)\z"
-# Bracketed local time with its UTC offset: [dd/Mon/yyyy:HH:mm:ss +hhmm].
-EVENT_TIME_PATTERN = (
-    r"\[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) "
-    r"([+-])([0-9]{2})([0-9]{2})\]"
-)
+# Line ending: three status digits, one space and a size of digits or '-'; one final
+# carriage return is ignored.
+ENDING_PATTERN = r"([0-9]{3}) ([0-9-]+)\r?\z"
+# Bracketed local time with its UTC offset: [dd/Mon/yyyy:HH:mm:ss +hhmm] (fixed width).
+EVENT_TIME_PATTERN = r"\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\]"
 # English month abbreviations, exact case, in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
@@ -49,13 +47,12 @@ def host(line: str | Column = "line") -> Column:
 
 def request(line: str | Column = "line") -> Column:
     """Text between the first and last double quote; NULL if shorter than one character."""
-    return _nonempty(F.regexp_extract(clean_line(line), REQUEST_PATTERN, 1))
+    return _nonempty(F.regexp_extract(_col(line), REQUEST_PATTERN, 1))
 
 
 def url_of_request(req: str | Column) -> Column:
     """Lower-cased first path of a request; '' without a '/', NULL for a NULL request."""
-    req = _col(req)
-    return F.when(req.isNotNull(), F.lower(F.regexp_extract(req, URL_PATTERN, 0)))
+    return F.lower(F.regexp_extract(_col(req), URL_PATTERN, 0))
 
 
 def url(line: str | Column = "line") -> Column:
@@ -78,13 +75,13 @@ def hour_of_hour_key(key: str | Column) -> Column:
 
 def status(line: str | Column = "line") -> Column:
     """Status digits before the final size field, as an integer, or NULL."""
-    digits = _nonempty(F.regexp_extract(clean_line(line), ENDING_PATTERN, 1))
+    digits = _nonempty(F.regexp_extract(_col(line), ENDING_PATTERN, 1))
     return digits.cast("int")
 
 
 def size_text(line: str | Column = "line") -> Column:
     """The final size field (digits or '-') when the line has a status ending, else NULL."""
-    return _nonempty(F.regexp_extract(clean_line(line), ENDING_PATTERN, 2))
+    return _nonempty(F.regexp_extract(_col(line), ENDING_PATTERN, 2))
 
 
 def size_bytes(line: str | Column = "line") -> Column:
@@ -94,29 +91,27 @@ def size_bytes(line: str | Column = "line") -> Column:
 
 
 def event_time(line: str | Column = "line") -> Column:
-    """Bracketed local time converted to UTC, or NULL when absent or not a real date and time."""
-    text = _col(line)
+    """Bracketed local time converted to UTC, or NULL when absent or not a real date and time.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, EVENT_TIME_PATTERN, i)
+    One pattern match finds the fixed-width stamp; its parts are then taken by
+    position. The month must be an exact English abbreviation and the date and
+    time must exist (no 31 June, no hour 24, no second 60).
+    """
+    stamp = _nonempty(F.regexp_extract(_col(line), EVENT_TIME_PATTERN, 0))
+
+    def num(pos: int, length: int) -> Column:
+        return F.substring(stamp, pos, length).try_cast("int")
 
     month = F.element_at(
         F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))]),
-        part(2),
+        F.substring(stamp, 5, 3),
     )
-    second = part(6).try_cast("int")
+    second = num(20, 2)
     local = F.try_make_timestamp(
-        part(3).try_cast("int"),
-        month,
-        part(1).try_cast("int"),
-        part(4).try_cast("int"),
-        part(5).try_cast("int"),
-        F.when(second <= 59, second),
-        F.lit("UTC"),
+        num(9, 4), month, num(2, 2), num(14, 2), num(17, 2), F.when(second <= 59, second), F.lit("UTC")
     )
-    offset_seconds = (part(8).try_cast("int") * 3600 + part(9).try_cast("int") * 60) * F.when(
-        part(7) == "-", -1
-    ).otherwise(1)
+    sign = F.when(F.substring(stamp, 23, 1) == "-", -1).otherwise(1)
+    offset_seconds = (num(24, 2) * 3600 + num(26, 2) * 60) * sign
     return F.timestamp_seconds(F.unix_seconds(local) - offset_seconds)
 
 

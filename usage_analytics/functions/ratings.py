@@ -17,12 +17,22 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A run of an even number of colons at the end of the line, not preceded by a colon.
+# Splitting at '::' from the left turns exactly such a run into separators with
+# nothing after them (trailing empty fields); an odd run leaves ':' as a last field.
+TRAILING_SEPARATORS = r"(?<!:)(?:::)+\z"
+
+
 def fields(line: str | Column = "line") -> Column:
-    """The line split at every '::' with trailing empty fields dropped."""
-    parts = F.split(_col(line), "::", -1)
-    first_filled = F.array_position(F.transform(F.reverse(parts), lambda x: x != ""), True)
-    keep = F.when(first_filled > 0, F.size(parts) - first_filled + 1).otherwise(0)
-    return F.slice(parts, 1, keep)
+    """The line split at every '::' (from the left) with trailing empty fields dropped.
+
+    An empty line gives no fields.
+    """
+    line = _col(line)
+    parts = F.split(F.regexp_replace(line, TRAILING_SEPARATORS, ""), "::", -1)
+    return F.when(F.regexp_replace(line, TRAILING_SEPARATORS, "") == "", F.array().cast("array<string>")).otherwise(
+        parts
+    )
 
 
 def field(parts: Column, i: int) -> Column:
@@ -30,26 +40,25 @@ def field(parts: Column, i: int) -> Column:
     return F.get(parts, i - 1)
 
 
-def strip(text: Column) -> Column:
-    return F.regexp_replace(text, f"^{SPACE}+|{SPACE}+$", "")
+def _number(text: Column, pattern: str) -> Column:
+    """The number matched by ``pattern`` once surrounding white space is ignored, as text, or NULL."""
+    body = pattern.lstrip("^").rstrip("$")
+    return F.nullif(F.regexp_extract(text, f"^{SPACE}*({body}){SPACE}*$", 1), F.lit(""))
 
 
 def parse_int(text: Column) -> Column:
     """A 32-bit integer with white space allowed around it, else NULL."""
-    t = strip(text)
-    return F.when(t.rlike(INT_PATTERN), t.try_cast("int"))
+    return _number(text, INT_PATTERN).try_cast("int")
 
 
 def parse_long(text: Column) -> Column:
     """A 64-bit integer with white space allowed around it, else NULL."""
-    t = strip(text)
-    return F.when(t.rlike(INT_PATTERN), t.try_cast("bigint"))
+    return _number(text, INT_PATTERN).try_cast("bigint")
 
 
 def parse_float(text: Column) -> Column:
     """A decimal number as FLOAT with white space allowed around it, else NULL."""
-    t = strip(text)
-    return F.when(t.rlike(FLOAT_PATTERN), t.try_cast("float"))
+    return _number(text, FLOAT_PATTERN).try_cast("float")
 
 
 def uniform(seed: int | Column, tag: str, user_id: str | Column, item_id: str | Column) -> Column:

@@ -41,11 +41,17 @@ def als(implicit: bool = False, seed: int = 42, num_blocks: int | None = None, *
     return estimator
 
 
+def default_blocks(spark) -> int:
+    """One factor block per core of the cluster, so every core takes part in each half-iteration."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def fit(ratings: DataFrame, implicit: bool = False, seed: int = 42, **params) -> ALSModel:
     """Fit explicit (stars) or implicit (confidence 1 + alpha |r|) factors; every row is an observation."""
     rows = ratings.select(
         F.col("user_id").cast("int"), F.col("item_id").cast("int"), F.col("rating").cast("float")
     )
+    params.setdefault("num_blocks", default_blocks(ratings.sparkSession))
     return als(implicit, seed, **params).fit(rows)
 
 

@@ -35,14 +35,18 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.recommend(model_factors, ratings.select("user_id"), k=20)
 
 
-def _new_user_recommendations(training: DataFrame, profile: DataFrame, items: DataFrame, implicit: bool) -> DataFrame:
-    training = training.persist()
+def _new_user_recommendations(ratings: DataFrame, profile: DataFrame, items: DataFrame, implicit: bool) -> DataFrame:
+    """Fit on ratings plus the profile and rank items for the profile's user.
+
+    ``ratings`` is cached while the profile is derived and the model fitted,
+    then released; the model's factors stay cached for the scoring.
+    """
     try:
-        model_factors = rec.factors(rec.fit(training, implicit=implicit)).persist()
-        model_factors.count()
+        model = rec.fit(r.add_profile(ratings, profile), implicit=implicit)
     finally:
-        training.unpersist()
-    top = rec.recommend(model_factors, profile.select("user_id"), k=20)
+        ratings.unpersist()
+    model_factors = rec.factors(model).persist()
+    top = rec.recommend(model_factors, profile.select("user_id").distinct(), k=20)
     titled = r.attach_titles(top, items)
     return titled.select("user_id", "rank", "item_id", "title", "score")
 
@@ -52,20 +56,23 @@ def recommend_explicit(spark: SparkSession, data_dir: str, fraction: float = 0.0
 
     Fails before training when the sample is empty.
     """
-    ratings = _ratings(spark, data_dir)
-    profile = r.sampled_profile(ratings, fraction, seed)
+    ratings = _ratings(spark, data_dir).persist()
+    # The profile is small and reused; a reliable checkpoint computes it once.
+    profile = r.sampled_profile(ratings, fraction, seed).checkpoint(eager=True)
     if profile.isEmpty():
+        ratings.unpersist()
         raise ValueError("the sampled profile is empty: raise the sampling fraction")
-    return _new_user_recommendations(r.add_profile(ratings, profile), profile, _items(spark, data_dir), False)
+    return _new_user_recommendations(ratings, profile, _items(spark, data_dir), False)
 
 
 def recommend_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new user with the ten given ratings; their twenty best items from implicit factors."""
-    ratings = _ratings(spark, data_dir)
-    profile = r.given_profile(read_table(spark, data_dir, "new_user_ratings"), ratings)
+    ratings = _ratings(spark, data_dir).persist()
+    profile = r.given_profile(read_table(spark, data_dir, "new_user_ratings"), ratings).checkpoint(eager=True)
     if profile.isEmpty():
+        ratings.unpersist()
         raise ValueError("no ratings to derive the new user id from")
-    return _new_user_recommendations(r.add_profile(ratings, profile), profile, _items(spark, data_dir), True)
+    return _new_user_recommendations(ratings, profile, _items(spark, data_dir), True)
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,12 +35,23 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; known tables are read with their fixed schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``; known tables are read with their fixed schema.
+
+    A scan that yields fewer splits than the cluster has cores (a small table
+    stored as one file with one row group) is spread round-robin over the
+    cores, because the per-line parsing that follows is the expensive part.
+    Large inputs already scan in many splits and are left untouched, so no
+    shuffle is added at scale.
+    """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
