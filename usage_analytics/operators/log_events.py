@@ -17,8 +17,13 @@ POSITION = ["source_file", "line_no"]
 
 
 def dedupe_log_lines(access_log: DataFrame) -> DataFrame:
-    """One row per distinct (source_file, line_no); copies are identical, any one is kept."""
-    return access_log.select("source_file", "line_no", "line", "received_at").dropDuplicates(POSITION)
+    """One row per distinct (source_file, line_no).
+
+    Rows sharing a file position are whole copies, so a hash ``distinct`` over
+    the row is the same as keeping one row per position, without the sort a
+    keep-first aggregate over strings needs.
+    """
+    return access_log.select("source_file", "line_no", "line", "received_at").distinct()
 
 
 def timed_lines(access_log: DataFrame, *extra: str, distinct: bool = True) -> DataFrame:
@@ -36,7 +41,8 @@ def timed_lines(access_log: DataFrame, *extra: str, distinct: bool = True) -> Da
         cols.append(F.col("line"))
     df = access_log.select(*POSITION, *cols)
     if distinct:
-        df = df.dropDuplicates(POSITION)
+        # Copies of a position are whole-row copies, so their parsed fields agree too.
+        df = df.distinct()
     return df.where(F.col("host").isNotNull() & F.col("event_time").isNotNull())
 
 
@@ -136,7 +142,7 @@ def file_hour(source_file: str = "source_file"):
 
 def late_log_lines(access_log: DataFrame, slack_hours: int = 1) -> DataFrame:
     """Distinct lines stamped more than ``slack_hours`` before their file was opened."""
-    df = access_log.select(*POSITION, lf.event_time("line").alias("event_time")).dropDuplicates(POSITION)
+    df = access_log.select(*POSITION, lf.event_time("line").alias("event_time")).distinct()
     df = df.withColumn("file_hour", file_hour()).where(
         F.col("event_time").isNotNull()
         & (F.col("event_time") < F.col("file_hour") - F.expr(f"INTERVAL {int(slack_hours)} HOUR"))

@@ -65,7 +65,7 @@ def rating_rejects(rating_lines: DataFrame) -> DataFrame:
 
 def ingested_ratings(rating_lines: DataFrame) -> DataFrame:
     """Well-formed rows, one per file position, with their rating time."""
-    rows = rating_lines.select(*POSITION, "line").dropDuplicates(POSITION)
+    rows = rating_lines.select(*POSITION, "line").distinct()
     return parse_ratings(rows).where(_well_formed()).select(*POSITION, *RATING_COLUMNS, "rated_at")
 
 

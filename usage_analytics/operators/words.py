@@ -70,7 +70,7 @@ def tf_idf(corpus: DataFrame) -> DataFrame:
     Each file position counts once. The document count D is a scalar
     subquery, so the plan never gathers rows to the driver.
     """
-    lines = corpus.select(*POSITION, "line").dropDuplicates(POSITION)
+    lines = corpus.select(*POSITION, "line").distinct()
     counts = count_by(
         lines.select("source_file", F.explode(wf.nonempty_words("line")).alias("word")), "source_file", "word"
     )

@@ -26,7 +26,7 @@ RATING_COLUMNS = ["source_file", "line_no", "user_id", "item_id", "rating", "rat
 
 def parse_access_log(raw: DataFrame) -> DataFrame:
     """Distinct file positions with parsed fields, the list of failed fields, and ``kind``."""
-    rows = raw.select(*POSITION, "line", "received_at").dropDuplicates(POSITION)
+    rows = raw.select(*POSITION, "line", "received_at").distinct()
     parsed = rows.select(
         *POSITION, "line", "received_at",
         lf.host("line").alias("host"),
@@ -78,7 +78,7 @@ def ingest_access_log(raw: DataFrame, out_path: str) -> tuple[DataFrame, DataFra
 
 def parse_rating_feed(raw: DataFrame) -> DataFrame:
     """Distinct file positions with parsed rating fields, rejection reasons and ``kind``."""
-    rows = raw.select(*POSITION, "line").dropDuplicates(POSITION)
+    rows = raw.select(*POSITION, "line").distinct()
     parsed = r.parse_ratings(rows)
     reasons = F.when(F.col("field_count") != 4, F.array(F.lit("field_count"))).otherwise(
         F.filter(

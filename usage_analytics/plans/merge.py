@@ -59,9 +59,9 @@ class MergedTable:
         return self.spark.read.schema(self.snapshot_schema).parquet(self._path(f"snapshot/batch={ids[-1]}"))
 
     def new_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Rows of the batch whose file position no earlier batch has merged."""
+        """Rows of the batch whose file position no earlier batch has merged (copies count once)."""
         seen = epochs.read_batches(self.spark, self._path("positions"), "batch", POSITION_SCHEMA, below=batch_id)
-        return rows.dropDuplicates(POSITION).join(seen.select(*POSITION), POSITION, "left_anti")
+        return rows.distinct().join(seen.select(*POSITION), POSITION, "left_anti")
 
     def new_pairs(self, pairs: DataFrame, batch_id: int) -> DataFrame:
         """(key, source_file) pairs that no earlier batch has seen."""

@@ -49,11 +49,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    if spread and df.rdd.getNumPartitions() < cores and _scan_bytes(df) <= SPREAD_LIMIT_BYTES:
+        df = _spread(df, cores)
     return df
 
 
+# Inputs up to this size that scan in fewer splits than there are cores are spread.
+SPREAD_LIMIT_BYTES = 1 << 30
+
+
+def _scan_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _pass_through(batches):
+    yield from batches
+
+
+def _spread(df: DataFrame, parts: int) -> DataFrame:
+    """Round-robin the rows over ``parts`` tasks behind an identity Arrow stage.
+
+    Round-robin keeps the plan deterministic, so branches of one query that read
+    the same table share the exchange. The identity stage stops Catalyst from
+    pushing the callers' parsing filters below the exchange, where they would
+    run in the single scan task.
+    """
+    return df.repartition(parts).mapInArrow(_pass_through, df.schema)
+
+
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw text files (directories, globs, gzip) as one row per line.
 
