@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usage_analytics.functions import logfields as lf
-from usage_analytics.operators.ranking import count_by, numbered, top_k, top_k_per_group
+from usage_analytics.operators.ranking import count_by, top_k, top_k_per_group
 
 FIELDS = ("host", "url", "hour_key", "status")
 
@@ -146,34 +146,48 @@ def top_urls_per_day(access_log: DataFrame, k: int = 3) -> DataFrame:
 
 
 def report_lines(access_log: DataFrame) -> DataFrame:
-    """The five classic reports rendered as the text lines they print, numbered per report."""
-    log = access_log.select("line")
-    parts = [
-        numbered(top_urls(log), [F.desc("n"), F.asc("url")]).select(
-            F.lit("top_urls").alias("report"), "pos",
-            F.concat_ws(" ", "url", F.col("n").cast("string")).alias("line"),
-        ),
-        numbered(top_hosts(log), [F.desc("n"), F.asc("host")]).select(
-            F.lit("top_hosts").alias("report"), "pos",
-            F.concat_ws(" ", "host", F.col("n").cast("string")).alias("line"),
-        ),
-        numbered(peak_hours(log), [F.desc("n"), F.asc("day"), F.asc("hour")]).select(
-            F.lit("peak_hours").alias("report"), "pos",
-            F.concat(F.lit("Day : "), "day", F.lit(" hour : "), "hour").alias("line"),
-        ),
-        numbered(quiet_hours(log), [F.asc("n"), F.asc("day"), F.asc("hour")]).select(
-            F.lit("quiet_hours").alias("report"), "pos",
-            F.concat(F.lit("Day : "), "day", F.lit(" hour : "), "hour").alias("line"),
-        ),
-        numbered(status_counts(log), [F.desc("n"), F.asc("status")]).select(
-            F.lit("status_counts").alias("report"), "pos",
-            F.concat_ws(" - ", F.col("status").cast("string"), F.col("n").cast("string")).alias("line"),
+    """The five classic reports rendered as the text lines they print, numbered per report.
+
+    One scan feeds all reports: every line yields one (report, key) row per
+    field it has, a single aggregate counts them, and a per-report top-k
+    (``WindowGroupLimit``) keeps what each report prints.
+    """
+    keys = F.array(
+        F.struct(F.lit("top_urls").alias("report"), lf.url("line").alias("key")),
+        F.struct(F.lit("top_hosts").alias("report"), lf.host("line").alias("key")),
+        F.struct(F.lit("hours").alias("report"), lf.hour_key("line").alias("key")),
+        F.struct(F.lit("status_counts").alias("report"), lf.status("line").cast("string").alias("key")),
+    )
+    counts = (
+        access_log.select(F.explode(keys).alias("k"))
+        .where(F.col("k.key").isNotNull())
+        .groupBy(F.col("k.report").alias("report"), F.col("k.key").alias("key"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    hours = counts.where(F.col("report") == "hours")
+    busiest = [F.desc("n"), F.asc("key")]
+    ranked = [
+        top_k_per_group(counts.where(F.col("report") == "top_urls"), ["report"], busiest, 10),
+        top_k_per_group(counts.where(F.col("report") == "top_hosts"), ["report"], busiest, 5),
+        top_k_per_group(hours.withColumn("report", F.lit("peak_hours")), ["report"], busiest, 5),
+        top_k_per_group(hours.withColumn("report", F.lit("quiet_hours")), ["report"], [F.asc("n"), F.asc("key")], 5),
+        # A status has three digits, so at most 1000 exist: this keeps every one of them.
+        top_k_per_group(
+            counts.where(F.col("report") == "status_counts"), ["report"],
+            [F.desc("n"), F.asc(F.col("key").cast("int"))], 1000,
         ),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("report", F.col("pos").cast("int"), "line")
+    out = ranked[0]
+    for part in ranked[1:]:
+        out = out.unionByName(part)
+    day = lf.day_of_hour_key("key")
+    hour = lf.hour_of_hour_key("key")
+    line = (
+        F.when(F.col("report").isin("top_urls", "top_hosts"), F.concat_ws(" ", "key", F.col("n").cast("string")))
+        .when(F.col("report") == "status_counts", F.concat_ws(" - ", "key", F.col("n").cast("string")))
+        .otherwise(F.concat(F.lit("Day : "), day, F.lit(" hour : "), hour))
+    )
+    return out.select("report", F.col("pos").cast("int"), line.alias("line"))
 
 
 # ---------------------------------------------------------------- calendar profiles

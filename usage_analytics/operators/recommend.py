@@ -41,9 +41,9 @@ def als(implicit: bool = False, seed: int = 42, num_blocks: int | None = None, *
     return estimator
 
 
-def default_blocks(spark) -> int:
-    """One factor block per core of the cluster, so every core takes part in each half-iteration."""
-    return max(1, spark.sparkContext.defaultParallelism)
+def default_blocks(spark, most: int = 1000) -> int:
+    """One factor block per core of the cluster (at most ``most``), so every core takes part in each half-iteration."""
+    return max(1, min(most, spark.sparkContext.defaultParallelism))
 
 
 def fit(ratings: DataFrame, implicit: bool = False, seed: int = 42, **params) -> ALSModel:

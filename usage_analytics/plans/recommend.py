@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from usage_analytics.operators import ratings as r
 from usage_analytics.operators import recommend as rec
