@@ -19,17 +19,26 @@ from usage_analytics.operators.log_events import timed_lines
 
 
 def _bucketed(access_log: DataFrame, gap_seconds: int) -> DataFrame:
+    """Distinct lines summarised per (host, bucket, url): the only pass over line-level data."""
     lines = timed_lines(access_log, "url")
-    return lines.withColumn("bucket", F.floor(F.unix_seconds("event_time") / gap_seconds))
-
-
-def _bucket_sessions(lines: DataFrame, gap_seconds: int) -> DataFrame:
-    """One row per (host, bucket) with the start time of the visit it belongs to."""
-    buckets = lines.groupBy("host", "bucket").agg(
+    bucket = F.floor(F.unix_seconds("event_time") / gap_seconds)
+    return lines.groupBy("host", bucket.alias("bucket"), "url").agg(
         F.min("event_time").alias("first_t"),
         F.max("event_time").alias("last_t"),
         F.count(F.lit(1)).alias("requests"),
-        F.min(F.struct("event_time", "source_file", "line_no", "url")).alias("entry"),
+        F.min(F.struct("event_time", "source_file", "line_no")).alias("entry"),
+    )
+
+
+def _bucket_sessions(per_url: DataFrame, gap_seconds: int) -> DataFrame:
+    """One row per (host, bucket) with the start time of the visit it belongs to."""
+    buckets = per_url.groupBy("host", "bucket").agg(
+        F.min("first_t").alias("first_t"),
+        F.max("last_t").alias("last_t"),
+        F.sum("requests").alias("requests"),
+        F.min(F.struct(F.col("entry.event_time"), F.col("entry.source_file"), F.col("entry.line_no"), "url")).alias(
+            "entry"
+        ),
     )
     w = Window.partitionBy("host").orderBy("bucket")
     prev_last = F.lag("last_t").over(w)
@@ -47,23 +56,23 @@ def _bucket_sessions(lines: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def host_sessions(access_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """One row per visit: host, first and last UTC time, lines and distinct URL paths."""
+    """One row per visit: host, first and last UTC time, lines and distinct URL paths.
+
+    The (host, bucket, url) summaries are joined once with their bucket's visit
+    start, and one aggregate yields end, lines and distinct URLs per visit.
+    """
     gap = gap_minutes * 60
-    lines = _bucketed(access_log, gap)
-    buckets = _bucket_sessions(lines, gap)
-    sessions = buckets.groupBy("host", "session_start").agg(
-        F.max("last_t").alias("session_end"), F.sum("requests").alias("requests")
-    )
-    bucket_urls = lines.where(F.col("url").isNotNull()).select("host", "bucket", "url").distinct()
-    urls = (
-        bucket_urls.join(buckets.select("host", "bucket", "session_start"), ["host", "bucket"])
+    per_url = _bucketed(access_log, gap)
+    visit_of_bucket = _bucket_sessions(per_url, gap).select("host", "bucket", "session_start")
+    return (
+        per_url.join(visit_of_bucket, ["host", "bucket"])
         .groupBy("host", "session_start")
-        .agg(F.countDistinct("url").alias("urls"))
-    )
-    out = sessions.join(urls, ["host", "session_start"], "left")
-    return out.select(
-        "host", "session_start", "session_end", "requests",
-        F.coalesce("urls", F.lit(0).cast("bigint")).alias("urls"),
+        .agg(
+            F.max("last_t").alias("session_end"),
+            F.sum("requests").alias("requests"),
+            F.countDistinct("url").alias("urls"),
+        )
+        .select("host", "session_start", "session_end", "requests", "urls")
     )
 
 
