@@ -2,9 +2,11 @@
 
 State of one merged table lives in a folder with three parts:
 
-* ``positions/batch=<id>`` — the (source_file, line_no) positions first merged
-  by batch ``id``; a row whose position is already there is skipped, so a
-  re-delivered line never counts twice;
+* ``positions/batch=<id>/group=<g>`` — the (source_file, line_no) positions
+  first merged by batch ``id``, partitioned by a group derived from the file
+  name (the file's day for logs, a hash bucket otherwise); a row whose position
+  is already there is skipped, so a re-delivered line never counts twice. A
+  batch reads back only the groups its own files fall into, not all history;
 * ``pairs/batch=<id>`` — (key, source_file) pairs first seen by the batch, for
   distinct-file counts;
 * ``snapshot/batch=<id>`` — the whole table after merging batch ``id``: the
@@ -35,15 +37,30 @@ POSITION = ["source_file", "line_no"]
 POSITION_SCHEMA = "source_file string, line_no bigint"
 
 
+def hashed_group(source_file: str = "source_file", buckets: int = 64):
+    """Default position group: a hash bucket of the file name."""
+    return F.pmod(F.xxhash64(F.col(source_file)), F.lit(buckets)).cast("string")
+
+
+def log_file_day(source_file: str = "source_file"):
+    """Position group for log files named '...YYYYMMDD-HH': the day the file was opened."""
+    day = F.regexp_extract(F.col(source_file), r"([0-9]{8})-[0-9]{2}$", 1)
+    return F.when(day != "", day).otherwise(hashed_group(source_file))
+
+
 class MergedTable:
     """One running table and its merge state below ``state_dir``."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, keys: list[str], key_schema: str, snapshot_schema: str):
+    def __init__(
+        self, spark: SparkSession, state_dir: str, keys: list[str], key_schema: str, snapshot_schema: str,
+        group_of=hashed_group,
+    ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.keys = keys
         self.key_schema = key_schema
         self.snapshot_schema = snapshot_schema
+        self.group_of = group_of
 
     def _path(self, part: str) -> str:
         return f"{self.state_dir}/{part}"
@@ -59,8 +76,16 @@ class MergedTable:
         return self.spark.read.schema(self.snapshot_schema).parquet(self._path(f"snapshot/batch={ids[-1]}"))
 
     def new_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Rows of the batch whose file position no earlier batch has merged (copies count once)."""
-        seen = epochs.read_batches(self.spark, self._path("positions"), "batch", POSITION_SCHEMA, below=batch_id)
+        """Rows of the batch whose file position no earlier batch has merged (copies count once).
+
+        Only the position groups of the batch's own files are read back; the
+        group list is small (one value per day or hash bucket).
+        """
+        rows = rows.withColumn("group", self.group_of())
+        groups = [r["group"] for r in rows.select("group").distinct().collect()]
+        seen = epochs.read_batches(
+            self.spark, self._path("positions"), "batch", f"{POSITION_SCHEMA}, group string", below=batch_id
+        ).where(F.col("group").isin(groups))
         return rows.distinct().join(seen.select(*POSITION), POSITION, "left_anti")
 
     def new_pairs(self, pairs: DataFrame, batch_id: int) -> DataFrame:
@@ -72,7 +97,9 @@ class MergedTable:
         return pairs.select(*cols).distinct().join(seen.select(*cols), cols, "left_anti")
 
     def commit(self, batch_id: int, positions: DataFrame, pairs: DataFrame | None, snapshot: DataFrame) -> None:
-        epochs.write_batch(positions.select(*POSITION), self._path("positions"), "batch", batch_id)
+        epochs.write_batch(
+            positions.select(*POSITION, "group"), self._path("positions"), "batch", batch_id, partition_by=["group"]
+        )
         if pairs is not None:
             epochs.write_batch(pairs, self._path("pairs"), "batch", batch_id)
         epochs.write_batch(snapshot, self._path("snapshot"), "batch", batch_id)
@@ -104,7 +131,7 @@ HOST_SNAPSHOT = "host string, first_seen timestamp, last_seen timestamp, request
 
 
 def host_table(spark: SparkSession, state_dir: str) -> MergedTable:
-    return MergedTable(spark, state_dir, ["host"], "host string", HOST_SNAPSHOT)
+    return MergedTable(spark, state_dir, ["host"], "host string", HOST_SNAPSHOT, group_of=log_file_day)
 
 
 def merge_hosts(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
@@ -134,7 +161,10 @@ HOURLY_SNAPSHOT = "server string, hour_start timestamp, n bigint, files bigint"
 
 
 def hourly_table(spark: SparkSession, state_dir: str) -> MergedTable:
-    return MergedTable(spark, state_dir, ["server", "hour_start"], "server string, hour_start timestamp", HOURLY_SNAPSHOT)
+    return MergedTable(
+        spark, state_dir, ["server", "hour_start"], "server string, hour_start timestamp", HOURLY_SNAPSHOT,
+        group_of=log_file_day,
+    )
 
 
 def merge_hourly(table: MergedTable, batch: DataFrame, batch_id: int) -> None:

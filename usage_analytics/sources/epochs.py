@@ -36,9 +36,14 @@ def committed_ids(spark: SparkSession, table: str, key: str) -> list[int]:
     return sorted(out)
 
 
-def write_batch(df: DataFrame, table: str, key: str, batch_id: int) -> None:
-    """Write (or rewrite) one batch of a table."""
-    df.write.mode("overwrite").parquet(f"{table}/{key}={int(batch_id)}")
+def write_batch(
+    df: DataFrame, table: str, key: str, batch_id: int, partition_by: list[str] | None = None
+) -> None:
+    """Write (or rewrite) one batch of a table, optionally partitioned inside the batch."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table}/{key}={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, table: str, key: str, schema: str, below: int | None = None) -> DataFrame:
