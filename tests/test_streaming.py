@@ -45,3 +45,19 @@ def test_late_rows_are_dropped_per_arrival(spark):
     lateness.hourly_counts_stream(spark, src, ck, out, max_files=1).awaitTermination()
     got = {r["hour_start"].hour: (r["n"], r["dropped"]) for r in lateness.hourly_counts_result(spark, out).collect()}
     assert got == {10: (1, 0), 7: (1, 1), 8: (1, 0)}
+
+
+def test_rate_alert_emitted_once(spark):
+    work = fresh_dir(spark, "alert-test")
+    src, ck, out = f"{work}/in", f"{work}/ck", f"{work}/out"
+    t0 = dt.datetime(2026, 6, 15, 12, 0)
+    burst = [(_line("bot", f"15/Jun/2026:10:00:{s:02d}"), "f1", s + 1, t0) for s in range(3)]
+    more = [(_line("bot", "15/Jun/2026:10:00:59"), "f2", 1, t0 + dt.timedelta(minutes=1))]
+    _write(spark, burst, src)
+    lateness.rate_alerts_stream(spark, src, ck, out, threshold=2, max_files=1).awaitTermination()
+    _write(spark, more, src)
+    lateness.rate_alerts_stream(spark, src, ck, out, threshold=2, max_files=1).awaitTermination()
+    final = [(r["host"], r["n"]) for r in lateness.rate_alerts_result(spark, out, threshold=2).collect()]
+    emitted = [(r["host"], r["n"]) for r in lateness.emitted_alerts(spark, out).collect()]
+    assert final == [("bot", 4)]
+    assert emitted == [("bot", 3)]

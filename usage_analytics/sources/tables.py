@@ -39,22 +39,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     """Read ``<data_dir>/<name>.parquet``; known tables are read with their fixed schema.
 
     A scan that yields fewer splits than the cluster has cores (a small table
-    stored as one file with one row group) is spread round-robin over the
-    cores, because the per-line parsing that follows is the expensive part.
-    Large inputs already scan in many splits and are left untouched, so no
-    shuffle is added at scale.
+    stored as one file with one row group, between 1 MiB and 1 GiB) is spread
+    round-robin over the cores, because the per-line parsing that follows is
+    the expensive part. Large inputs already scan in many splits and are left
+    untouched, so no shuffle is added at scale.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < cores and _scan_bytes(df) <= SPREAD_LIMIT_BYTES:
+    if spread and df.rdd.getNumPartitions() < cores and SPREAD_MIN_BYTES <= _scan_bytes(df) <= SPREAD_LIMIT_BYTES:
         df = _spread(df, cores)
     return df
 
 
-# Inputs up to this size that scan in fewer splits than there are cores are spread.
+# Inputs in this size range that scan in fewer splits than there are cores are spread;
+# below it the extra stage costs more than the parsing it parallelises.
+SPREAD_MIN_BYTES = 1 << 20
 SPREAD_LIMIT_BYTES = 1 << 30
 
 

@@ -34,6 +34,8 @@ from usage_analytics.streaming.sinks import summed_values
 
 HOURLY_SCHEMA = "hour_start timestamp, n bigint, dropped bigint"
 MINUTE_SCHEMA = "host string, minute timestamp, n bigint"
+# Deltas of per-minute counts are partitioned by the UTC day (days since the epoch) of the minute.
+MINUTE_DELTA_SCHEMA = f"{MINUTE_SCHEMA}, d bigint"
 ALERT_SCHEMA = "host string, minute timestamp, n bigint"
 
 
@@ -116,15 +118,21 @@ def rate_alerts_stream(
         deltas = marked.select(lf.host("line").alias("host"), lf.utc_floor("event_time", 60).alias("minute")).where(
             F.col("host").isNotNull()
         ).groupBy("host", "minute").agg(F.count(F.lit(1)).alias("n"))
-        epochs.write_batch(deltas, f"{out_dir}/counts", "epoch", epoch_id)
-        touched = epochs.read_batches(spark, f"{out_dir}/counts", "epoch", MINUTE_SCHEMA)
-        now = touched.where(F.col("epoch") <= epoch_id).join(
+        deltas = deltas.withColumn("d", F.floor(F.unix_seconds("minute") / 86400)).persist()
+        epochs.write_batch(deltas, f"{out_dir}/counts", "epoch", epoch_id, partition_by=["d"])
+        # Only the days this batch touched are read back (a short list: late rows are dropped).
+        days = [r["d"] for r in deltas.select("d").distinct().collect()]
+        earlier = epochs.read_batches(spark, f"{out_dir}/counts", "epoch", MINUTE_DELTA_SCHEMA).where(
+            F.col("d").isin(days) & (F.col("epoch") <= epoch_id)
+        )
+        now = earlier.join(
             deltas.select("host", "minute"), ["host", "minute"], "left_semi"
         ).groupBy("host", "minute").agg(
             F.sum("n").alias("n"), F.sum(F.when(F.col("epoch") < epoch_id, F.col("n")).otherwise(0)).alias("before")
         )
         alerts = now.where((F.col("n") > threshold) & (F.col("before") <= threshold)).select("host", "minute", "n")
         epochs.write_batch(alerts, f"{out_dir}/alerts", "epoch", epoch_id)
+        deltas.unpersist()
         batch.unpersist()
 
     return _start(spark, source_dir, checkpoint_dir, handle, "rate_alerts", max_files)
@@ -132,7 +140,8 @@ def rate_alerts_stream(
 
 def rate_alerts_result(spark: SparkSession, out_dir: str, threshold: int = 100) -> DataFrame:
     """Every (host, minute) whose kept lines exceed the threshold, with the final count."""
-    totals = summed_values(spark, f"{out_dir}/counts", MINUTE_SCHEMA, ["host", "minute"])
+    deltas = epochs.read_batches(spark, f"{out_dir}/counts", "epoch", MINUTE_DELTA_SCHEMA)
+    totals = deltas.groupBy("host", "minute").agg(F.sum("n").alias("n"))
     return totals.where(F.col("n") > threshold)
 
 
