@@ -176,3 +176,14 @@ def test_draw_is_reproducible(spark):
     import hashlib
 
     assert u == int(hashlib.md5(b"42:pick:1:2").hexdigest()[:8], 16) / 2**32
+
+
+def test_reports_can_fail_on_malformed_lines(spark):
+    df = spark.createDataFrame(
+        [('h - - [01/Jul/2026:10:00:00 -0400] "GET /a HTTP/1.0" 200 1',), ("no request here 200 1",)], "line string"
+    )
+    assert logs.top_urls(df).collect()[0]["url"] == "/a"
+    with pytest.raises(Exception, match="no url"):
+        logs.top_urls(df, on_error="fail").collect()
+    with pytest.raises(ValueError):
+        logs.top_urls(df, on_error="ignore")
