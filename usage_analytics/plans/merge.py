@@ -7,8 +7,8 @@ State of one merged table lives in a folder with three parts:
   name (the file's day for logs, a hash bucket otherwise); a row whose position
   is already there is skipped, so a re-delivered line never counts twice. A
   batch reads back only the groups its own files fall into, not all history;
-* ``pairs/batch=<id>`` — (key, source_file) pairs first seen by the batch, for
-  distinct-file counts;
+* ``pairs/batch=<id>/group=<g>`` — (key, source_file) pairs first seen by the
+  batch, for distinct-file counts, partitioned and read back like positions;
 * ``snapshot/batch=<id>`` — the whole table after merging batch ``id``: the
   previous snapshot combined with the batch's aggregates (sum, min, max).
 
@@ -89,19 +89,25 @@ class MergedTable:
         return rows.distinct().join(seen.select(*POSITION), POSITION, "left_anti")
 
     def new_pairs(self, pairs: DataFrame, batch_id: int) -> DataFrame:
-        """(key, source_file) pairs that no earlier batch has seen."""
-        seen = epochs.read_batches(
-            self.spark, self._path("pairs"), "batch", f"{self.key_schema}, source_file string", below=batch_id
-        )
+        """(key, source_file) pairs that no earlier batch has seen, with their file's group.
+
+        As for positions, only the groups of the batch's files are read back.
+        """
         cols = [*self.keys, "source_file"]
-        return pairs.select(*cols).distinct().join(seen.select(*cols), cols, "left_anti")
+        pairs = pairs.select(*cols).distinct().withColumn("group", self.group_of())
+        groups = [r["group"] for r in pairs.select("group").distinct().collect()]
+        seen = epochs.read_batches(
+            self.spark, self._path("pairs"), "batch", f"{self.key_schema}, source_file string, group string",
+            below=batch_id,
+        ).where(F.col("group").isin(groups))
+        return pairs.join(seen.select(*cols), cols, "left_anti")
 
     def commit(self, batch_id: int, positions: DataFrame, pairs: DataFrame | None, snapshot: DataFrame) -> None:
         epochs.write_batch(
             positions.select(*POSITION, "group"), self._path("positions"), "batch", batch_id, partition_by=["group"]
         )
         if pairs is not None:
-            epochs.write_batch(pairs, self._path("pairs"), "batch", batch_id)
+            epochs.write_batch(pairs, self._path("pairs"), "batch", batch_id, partition_by=["group"])
         epochs.write_batch(snapshot, self._path("snapshot"), "batch", batch_id)
 
 
