@@ -165,3 +165,11 @@ def test_holdout_rmse_counts(spark, sf001):
     base = np.sqrt(np.mean((known.rating - train.rating.mean()) ** 2))
     assert abs(got["baseline_rmse"] - base) < 1e-6
     assert np.isfinite(got["rmse"])
+
+
+def test_blocked_top_k_uneven_blocks(spark):
+    lids, rids = list(range(30)), list(range(500, 560))
+    left, lmat = _factors(spark, lids, 4, 5)
+    right, rmat = _factors(spark, rids, 4, 6)
+    got = rec.blocked_top_k(left, right, 5, blocks=2, right_blocks=5).orderBy("left_id", "rank").collect()
+    assert [(g["left_id"], g["rank"], g["right_id"]) for g in got] == _brute(lmat, lids, rmat, rids, 5)

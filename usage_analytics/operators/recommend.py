@@ -136,26 +136,32 @@ def blocked_top_k(
     exclude_self: bool = False,
     blocks: int = 8,
     chunk: int = 2048,
+    right_blocks: int | None = None,
 ) -> DataFrame:
     """For every left row, the k right rows with the largest dot product.
 
     ``left`` and ``right`` have (id INT, features ARRAY<FLOAT>). Returns
     (left_id, rank, right_id, score) with rank 1..k by score descending, ties
     by right_id ascending. ``exclude_pairs`` (left_id, right_id) are never
-    returned; ``exclude_self`` drops right_id == left_id.
+    returned; ``exclude_self`` drops right_id == left_id. The left side is cut
+    into ``blocks`` hash blocks and the right side into ``right_blocks``
+    (default: the same); each left row is copied to every right block and
+    vice versa, so choose more blocks for the larger side.
     """
-    lb = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    lblocks, rblocks = blocks, right_blocks or blocks
     lrows = left.select(
-        _block("id", blocks).alias("lb"), lb.alias("rb"), F.lit("L").alias("side"), "id", "features"
+        _block("id", lblocks).alias("lb"), F.explode(F.sequence(F.lit(0), F.lit(rblocks - 1))).alias("rb"),
+        F.lit("L").alias("side"), "id", "features",
     )
     rrows = right.select(
-        lb.alias("lb"), _block("id", blocks).alias("rb"), F.lit("R").alias("side"), "id", "features"
+        F.explode(F.sequence(F.lit(0), F.lit(lblocks - 1))).alias("lb"), _block("id", rblocks).alias("rb"),
+        F.lit("R").alias("side"), "id", "features",
     )
     grouped = lrows.unionByName(rrows).groupBy("lb", "rb")
     if exclude_pairs is None:
         exclude_pairs = left.sparkSession.createDataFrame([], "left_id int, right_id int")
     masks = exclude_pairs.select(
-        _block("left_id", blocks).alias("lb"), _block("right_id", blocks).alias("rb"),
+        _block("left_id", lblocks).alias("lb"), _block("right_id", rblocks).alias("rb"),
         F.col("left_id").cast("int"), F.col("right_id").cast("int"),
     ).groupBy("lb", "rb")
     scored = grouped.cogroup(masks).applyInPandas(_score_blocks(k, exclude_self, chunk), _SCORED)
@@ -179,8 +185,7 @@ def recommend(
     """The k best items by dot product for each given user present in the model (rated items allowed)."""
     chosen = _side(model_factors, "user").join(users.select(F.col("user_id").cast("int").alias("id")).distinct(), "id")
     items = _side(model_factors, "item")
-    b = blocks or blocks_for(items)
-    top = blocked_top_k(chosen, items, k, blocks=b)
+    top = blocked_top_k(chosen, items, k, blocks=blocks or blocks_for(chosen), right_blocks=blocks or blocks_for(items))
     return top.select(
         F.col("left_id").alias("user_id"), "rank", F.col("right_id").alias("item_id"),
         F.col("score").cast("float").alias("score"),
@@ -193,8 +198,9 @@ def recommend_all_users(
     """The k best items each user has not rated."""
     users, items = _side(model_factors, "user"), _side(model_factors, "item")
     rated = ratings.select(F.col("user_id").alias("left_id"), F.col("item_id").alias("right_id")).distinct()
-    b = blocks or max(blocks_for(users), blocks_for(items))
-    top = blocked_top_k(users, items, k, exclude_pairs=rated, blocks=b)
+    top = blocked_top_k(
+        users, items, k, exclude_pairs=rated, blocks=blocks or blocks_for(users), right_blocks=blocks or blocks_for(items)
+    )
     return top.select(
         F.col("left_id").alias("user_id"), "rank", F.col("right_id").alias("item_id"),
         F.col("score").cast("float").alias("score"),
@@ -204,8 +210,7 @@ def recommend_all_users(
 def recommend_users_for_items(model_factors: DataFrame, k: int = 10, blocks: int | None = None) -> DataFrame:
     """The k users with the highest score for each item (raters included)."""
     users, items = _side(model_factors, "user"), _side(model_factors, "item")
-    b = blocks or max(blocks_for(users), blocks_for(items))
-    top = blocked_top_k(items, users, k, blocks=b)
+    top = blocked_top_k(items, users, k, blocks=blocks or blocks_for(items), right_blocks=blocks or blocks_for(users))
     return top.select(
         F.col("left_id").alias("item_id"), "rank", F.col("right_id").alias("user_id"),
         F.col("score").cast("float").alias("score"),
