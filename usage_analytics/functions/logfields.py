@@ -2,7 +2,8 @@
 
 Each field has its own expression, so a query that needs only the host never
 evaluates the URL or status patterns: Catalyst prunes unused projections.
-A single final carriage return is removed before any rule is applied.
+Each field costs one pattern match; a single final carriage return is ignored
+by the line-ending pattern.
 """
 
 from __future__ import annotations
@@ -35,11 +36,6 @@ def _nonempty(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def clean_line(line: str | Column = "line") -> Column:
-    """The line without one final carriage return."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
-
-
 def host(line: str | Column = "line") -> Column:
     """First run of non-white-space characters, case kept; NULL if there is none."""
     return _nonempty(F.regexp_extract(_col(line), HOST_PATTERN, 0))
