@@ -1,4 +1,4 @@
-"""Field rules on small hand-made lines, including the odd ones."""
+"""Field rules on small lines made up for the tests, some of them deliberately malformed."""
 
 from __future__ import annotations
 
