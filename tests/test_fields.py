@@ -187,3 +187,17 @@ def test_reports_can_fail_on_malformed_lines(spark):
         logs.top_urls(df, on_error="fail").collect()
     with pytest.raises(ValueError):
         logs.top_urls(df, on_error="ignore")
+
+
+@pytest.mark.parametrize(
+    "line, expected",
+    [
+        ('h - - [x] "GET / HTTP/1.0" 200 5 "http://www.Site.example/a?b" "agent"', "www.site.example"),
+        ('h - - [x] "GET / HTTP/1.0" 200 5 "https://x.example:8080/" "agent"\r', "x.example"),
+        ('h - - [x] "GET / HTTP/1.0" 200 5 "-" "agent"', None),
+        ('h - - [x] "GET / HTTP/1.0" 200 5', None),
+        ('h - - [x] "GET / HTTP/1.0" 200 5 "/relative" "agent"', None),
+    ],
+)
+def test_referrer_host(spark, line, expected):
+    assert _one(spark, line, lf.referrer_host(lf.referrer("line"))) == expected

@@ -22,6 +22,10 @@ HOUR_KEY_PATTERN = r"[0-9]{2}/[A-z]{3}/[0-9]{4}:[0-9]{2}"
 # Line ending: three status digits, one space and a size of digits or '-'; one final
 # carriage return is ignored.
 ENDING_PATTERN = r"([0-9]{3}) ([0-9-]+)\r?\z"
+# Combined Log Format ending: status, size, then the quoted referrer and user agent.
+COMBINED_ENDING_PATTERN = r'([0-9]{3}) ([0-9-]+) "([^"]*)" "([^"]*)"\r?\z'
+# Host part of an absolute referrer URL.
+REFERRER_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)"
 # Bracketed local time with its UTC offset: [dd/Mon/yyyy:HH:mm:ss +hhmm] (fixed width).
 EVENT_TIME_PATTERN = r"\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\]"
 # English month abbreviations, exact case, in calendar order.
@@ -86,6 +90,16 @@ def size_bytes(line: str | Column = "line") -> Column:
     return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
 
 
+def referrer(line: str | Column = "line") -> Column:
+    """The quoted referrer of a Combined Log Format line; NULL for plain Common Log Format lines."""
+    return F.when(_col(line).rlike(COMBINED_ENDING_PATTERN), F.regexp_extract(_col(line), COMBINED_ENDING_PATTERN, 3))
+
+
+def referrer_host(ref: str | Column) -> Column:
+    """Lower-cased host of an absolute referrer URL, or NULL ('-', relative or empty referrers)."""
+    return _nonempty(F.lower(F.regexp_extract(_col(ref), REFERRER_HOST_PATTERN, 1)))
+
+
 def event_time(line: str | Column = "line") -> Column:
     """Bracketed local time converted to UTC, or NULL when absent or not a real date and time.
 

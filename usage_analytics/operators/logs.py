@@ -270,6 +270,20 @@ def bytes_by_url(access_log: DataFrame) -> DataFrame:
     )
 
 
+def referrer_hosts(access_log: DataFrame) -> DataFrame:
+    """Requests per referring site, from Combined Log Format lines with an absolute referrer.
+
+    ``requests`` counts every such line (repeated rows included); ``urls`` the
+    distinct URL paths those lines asked for.
+    """
+    df = access_log.select(
+        lf.referrer_host(lf.referrer("line")).alias("referrer_host"), lf.url("line").alias("url")
+    ).where(F.col("referrer_host").isNotNull())
+    return df.groupBy("referrer_host").agg(
+        F.count(F.lit(1)).alias("requests"), F.countDistinct("url").alias("urls")
+    )
+
+
 # ---------------------------------------------------------------- rollups
 
 

@@ -84,6 +84,10 @@ def top_urls_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.top_urls_per_day(_log(spark, data_dir))
 
 
+def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.referrer_hosts(_log(spark, data_dir))
+
+
 def url_directory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.url_directory_rollup(_log(spark, data_dir))
 
