@@ -59,20 +59,22 @@ def host_sessions(access_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """One row per visit: host, first and last UTC time, lines and distinct URL paths.
 
     The (host, bucket, url) summaries are joined once with their bucket's visit
-    start, and one aggregate yields end, lines and distinct URLs per visit.
+    start; aggregates then yield end, lines and distinct URLs per visit.
     """
     gap = gap_minutes * 60
     per_url = _bucketed(access_log, gap)
     visit_of_bucket = _bucket_sessions(per_url, gap).select("host", "bucket", "session_start")
-    return (
+    # Two plain aggregates instead of a distinct count: first per (visit, url), then per visit,
+    # where each non-NULL url is then counted once.
+    by_url = (
         per_url.join(visit_of_bucket, ["host", "bucket"])
-        .groupBy("host", "session_start")
-        .agg(
-            F.max("last_t").alias("session_end"),
-            F.sum("requests").alias("requests"),
-            F.countDistinct("url").alias("urls"),
-        )
-        .select("host", "session_start", "session_end", "requests", "urls")
+        .groupBy("host", "session_start", "url")
+        .agg(F.max("last_t").alias("last_t"), F.sum("requests").alias("requests"))
+    )
+    return by_url.groupBy("host", "session_start").agg(
+        F.max("last_t").alias("session_end"),
+        F.sum("requests").alias("requests"),
+        F.count("url").alias("urls"),
     )
 
 
