@@ -61,3 +61,27 @@ def test_rate_alert_emitted_once(spark):
     emitted = [(r["host"], r["n"]) for r in lateness.emitted_alerts(spark, out).collect()]
     assert final == [("bot", 4)]
     assert emitted == [("bot", 3)]
+
+
+def test_snapshot_keeps_results(spark):
+    from usage_analytics.streaming import sinks
+
+    work = fresh_dir(spark, "snapshot-test")
+    src, ck, out = f"{work}/in", f"{work}/ck", f"{work}/out"
+    t = dt.datetime(2026, 6, 15, 1, 0)
+    _write(spark, [(_line("a", "15/Jun/2026:00:00:00"), "f1", 1, t)], src)
+    counts.status_counts_stream(spark, src, ck, out, max_files=1).awaitTermination()
+    assert sinks.snapshot(spark, out, counts.STATUS_SCHEMA, ["status"]) is not None
+    _write(spark, [(_line("b", "15/Jun/2026:00:01:00", 404), "f2", 1, t), (_line("c", "x"), "f2", 2, t)], src)
+    counts.status_counts_stream(spark, src, ck, out, max_files=1).awaitTermination()
+    got = sorted(tuple(r) for r in counts.status_counts_result(spark, out).collect())
+    assert got == [(200, 2), (404, 1)]
+    work2 = fresh_dir(spark, "late-snapshot")
+    src2, ck2, out2 = f"{work2}/in", f"{work2}/ck", f"{work2}/out"
+    _write(spark, [(_line("a", "15/Jun/2026:10:00:00"), "f1", 1, t)], src2)
+    lateness.hourly_counts_stream(spark, src2, ck2, out2, max_files=1).awaitTermination()
+    sinks.snapshot(spark, f"{out2}/counts", lateness.HOURLY_SCHEMA, ["hour_start"], additive=True)
+    _write(spark, [(_line("a", "15/Jun/2026:10:30:00"), "f2", 1, t + dt.timedelta(minutes=1))], src2)
+    lateness.hourly_counts_stream(spark, src2, ck2, out2, max_files=1).awaitTermination()
+    got = [(r["hour_start"].hour, r["n"], r["dropped"]) for r in lateness.hourly_counts_result(spark, out2).collect()]
+    assert got == [(10, 2, 0)]

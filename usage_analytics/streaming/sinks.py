@@ -25,19 +25,50 @@ def changelog(sink_dir: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_changelog(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
-    return epochs.read_batches(spark, sink_dir, "epoch", schema)
+    """The changelog rows still needed: the newest snapshot (as epoch S) plus the epochs after S."""
+    snaps = epochs.committed_ids(spark, sink_dir, "snapshot")
+    if not snaps:
+        return epochs.read_batches(spark, sink_dir, "epoch", schema)
+    last = snaps[-1]
+    later = epochs.read_batches(spark, sink_dir, "epoch", schema).where(F.col("epoch") > last)
+    snap = spark.read.schema(schema).parquet(f"{sink_dir}/snapshot={last}").withColumn(
+        "epoch", F.lit(last).cast("bigint")
+    )
+    return snap.unionByName(later)
 
 
-def latest_values(spark: SparkSession, sink_dir: str, schema: str, keys: list[str]) -> DataFrame:
-    """Current table of an update-mode changelog: each key's row from its latest epoch."""
-    log = read_changelog(spark, sink_dir, schema)
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "epoch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def summed_values(spark: SparkSession, sink_dir: str, schema: str, keys: list[str]) -> DataFrame:
-    """Current table of a changelog of additive deltas: the per-key sums."""
-    log = read_changelog(spark, sink_dir, schema)
+def _summed(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "epoch"]
     return log.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+def latest_values(spark: SparkSession, sink_dir: str, schema: str, keys: list[str]) -> DataFrame:
+    """Current table of an update-mode changelog: each key's row from its latest epoch."""
+    return _latest(read_changelog(spark, sink_dir, schema), keys)
+
+
+def summed_values(spark: SparkSession, sink_dir: str, schema: str, keys: list[str]) -> DataFrame:
+    """Current table of a changelog of additive deltas: the per-key sums."""
+    return _summed(read_changelog(spark, sink_dir, schema), keys)
+
+
+def snapshot(spark: SparkSession, sink_dir: str, schema: str, keys: list[str], additive: bool = False) -> int | None:
+    """Write the current table as ``<sink>/snapshot=<S>`` (S = newest committed epoch); return S.
+
+    Later reads start from it and skip every epoch up to S. Safe to run while
+    the stream writes: epochs after S are still read from the log.
+    """
+    ids = epochs.committed_ids(spark, sink_dir, "epoch")
+    if not ids:
+        return None
+    upto = ids[-1]
+    log = read_changelog(spark, sink_dir, schema).where(F.col("epoch") <= upto)
+    table = _summed(log, keys) if additive else _latest(log, keys)
+    epochs.write_batch(table, sink_dir, "snapshot", upto)
+    return upto
