@@ -1,6 +1,6 @@
 """Licence scan: ordered signature rules over the words of a text.
 
-A text is lowered (A-Z only) and reduced to its words with one space between them. Texts
+A text is lowered and reduced to its words with one space between them. Texts
 without any licence keyword are done after that. For the rest, a rule's pattern is tried
 only if its keyword occurs; where detections overlap, the better rank stays, and of equal
 ranks the one that contains the other.
@@ -8,21 +8,29 @@ ranks the one that contains the other.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usage_analytics.llm.license_rules import Rule, rules
 from usage_analytics.llm.shared import text_of
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Phrases that are always reported, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+ABBREVIATIONS = {"gpl", "lgpl", "agpl", "bsd", "cc0", "0bsd"}
+#: Every text that any rule matches has one of these.
+HINTS = ["licens", "licenc", "gpl", "spdx", " cc ", "cc0", " bsd", " mit no ", " apache 2", " org ", "public domain", "rights reserved", " mpl ", " mplv2", "wtfpl", "eupl", "odbl", "cddl", " under ", " net "]
+
 
 def words_of(text: Column) -> Column:
-    """' w0 w1 ... ' in lower case: one space around every word, a single space if there is none."""
-    lower = F.translate(text, UPPER, LOWER)
-    return F.regexp_replace(F.concat(F.lit(" "), lower, F.lit(" ")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
+    """' w0 w1 ... ' in lower case: one space around every word, a single space if there is none.
+
+    Lowering letters beyond A-Z too makes no difference: they are word characters either way.
+    """
+    return F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
 
 
 def _words(padded: Column) -> Column:
@@ -30,11 +38,16 @@ def _words(padded: Column) -> Column:
     return F.length(padded) - F.length(F.replace(padded, F.lit(" "), F.lit("")))
 
 
+def _gate(keyword: str) -> str:
+    """A rule's keyword as it stands in the spaced words; abbreviations may have a version attached."""
+    return f" {keyword}" if keyword in ABBREVIATIONS else f" {keyword} "
+
+
 def _detections(words: Column, table: list[Rule]) -> Column:
     """Every place where a rule's pattern matches, as (start, negative end, rank, label, sure) by start."""
     listed = F.array(*[
         F.struct(
-            F.lit(f" {r.keyword}").alias("keyword"), F.lit(f"(?<= )(?={r.pattern} )").alias("starts"), F.lit(f"^{r.pattern}(?= )").alias("whole"),
+            F.lit(_gate(r.keyword)).alias("keyword"), F.lit(f"(?<= )(?={r.pattern} )").alias("starts"), F.lit(f"^{r.pattern}(?= )").alias("whole"),
             F.lit(r.rank).alias("rank"), F.lit(r.label).alias("label"), F.lit(r.sure).alias("sure"),
         )
         for r in table
@@ -50,7 +63,11 @@ def _detections(words: Column, table: list[Rule]) -> Column:
 
         return F.aggregate(F.split(words, rule["starts"]), F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])
 
-    return F.array_sort(F.flatten(F.transform(F.filter(listed, lambda r: F.contains(words, r["keyword"])), places)))
+    # Each keyword is looked for once; the one-element array hands the finds to the filter as a value.
+    keywords = F.array(*[F.lit(k) for k in sorted({_gate(r.keyword) for r in table})])
+    present = F.array(F.filter(keywords, lambda k: F.contains(words, k)))
+    tried = F.flatten(F.transform(present, lambda found: F.filter(listed, lambda r: F.array_contains(found, r["keyword"]))))
+    return F.array_sort(F.flatten(F.transform(tried, places)))
 
 
 def _resolve(found: Column) -> Column:
@@ -74,7 +91,7 @@ def scan(docs: DataFrame, table: list[Rule] | None = None) -> DataFrame:
     empty; repeated rows repeat their result; other columns are ignored.
     """
     table = rules() if table is None else table
-    gate = F.rlike("words", F.lit(r"licen[sc]|gpl|spdx| cc |cc0|public domain|rights reserved|creativecommons|wtfpl|eupl|odbl|cddl| mpl "))
+    gate = reduce(operator.or_, [F.contains("words", F.lit(hint)) for hint in HINTS])
     phrase = f"(?<= )(?=(?:{'|'.join(PHRASES)}) )"
     words = docs.select("doc_id", words_of(text_of()).alias("words"))
     staged = words.withColumn("gated", gate).select(

@@ -50,6 +50,19 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class _WordHashes(dict):
+    """64-bit hashes of recent words."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 300_000:
+            self.clear()
+        value = self[word] = xxhash.xxh3_64_intdigest(word) - (1 << 63)
+        return value
+
+
+WORD_HASHES = _WordHashes()
+
+
 def shingles(text: bytes) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the runs of five words; of all words together if there are fewer.
 
@@ -58,7 +71,7 @@ def shingles(text: bytes) -> np.ndarray:
     words = text.lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes = np.fromiter(map(WORD_HASHES.__getitem__, words), np.int64, len(words)).view(np.uint64)
     size = min(WORDS, len(words))
     count = len(words) - size + 1
     total = np.full(count, size, np.uint64)

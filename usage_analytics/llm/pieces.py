@@ -3,8 +3,8 @@
 The models served here merge pieces bottom-up: of all neighbouring pieces whose
 concatenation is a piece, the best-scored pair is joined first. A sequence of pieces is
 what those merges produce exactly if every two neighbours on their own would be left
-apart. The search therefore walks over the text and keeps, for every boundary of the last
-``longest`` characters, the one path that ends there. As soon as all these paths run
+apart. The search therefore walks over the text and keeps, for every boundary that a
+later piece can still reach back to, the one path that ends there. As soon as all these paths run
 through a common boundary, the ids up to it are final and leave the window.
 
 No piece holds a space after another character, so a word always starts at such a
@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +28,7 @@ from usage_analytics.llm.shared import text_of
 
 SPACE = "▁"
 #: Words, and pairs of neighbouring pieces, that a worker remembers at most.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Characters between two looks for a common boundary.
 STRIDE = 32
 
@@ -41,13 +43,15 @@ class Pieces:
         self.byte_ids = byte_ids
         self.leading_space = leading_space
         self.longest = max(map(len, self.ids), default=1)
+        self.finder = None
         self.bytes = [p.encode() for p in pieces]
         for value, number in enumerate(byte_ids):
             self.bytes[number] = bytes([value])
         words_end = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids)
         self.words = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n" if words_end else r"(?s).+")
         self.known: dict[str, bytes] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[str, dict[str, bool]] = {}
+        self.pairs = 0
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -74,50 +78,65 @@ class Pieces:
                 return parts
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging leaves exactly these two pieces side by side."""
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) >= REMEMBERED:
-                self.apart.clear()
-            known = self.apart[left, right] = self.merged(left + right) == [left, right]
-        return known
+    def follows(self, before: str, piece: str) -> bool:
+        """Whether merging leaves exactly these two pieces side by side; before '' stands for the start."""
+        return self.merged(before + piece) == ([before, piece] if before else [piece])
 
     def search(self, text: str) -> Iterator[list[str]]:
         """Yield the pieces of ``text`` in groups, each as soon as it is certain."""
-        last, done = {0: ""}, 0
-        for end in range(1, len(text) + 1):
-            for size in range(min(self.longest, end - done), 0, -1):
-                before, piece = last.get(end - size), text[end - size : end]
-                if before is None or not (size == 1 or piece in self.ids):
-                    continue
-                if self.stay_apart(before, piece) if before else self.merged(piece) == [piece]:
-                    last[end] = piece
-                    break
-            if end % STRIDE == 0 or end == len(text):
-                common = self._common(last, done, end, end == len(text))
-                if common > done:
-                    yield self._path(last, done, common)
-                    last = {at: piece for at, piece in last.items() if at >= common}
-                    done = common
+        if self.finder is None:
+            self.finder = ahocorasick.Automaton()
+            for piece in self.ids:
+                self.finder.add_word(piece, piece)
+            self.finder.make_automaton()
+        known, last, done, reached = self.apart, {0: ""}, 0, 0  # last: the last piece of the path to each boundary
+        for at, piece in self.finder.iter(text):
+            if at < reached:
+                continue
+            while reached < at:  # characters without a piece stand alone
+                last[reached + 1] = text[reached]
+                reached += 1
+            before = last.get(at + 1 - len(piece))
+            if before is None:
+                continue
+            after = known.get(before)
+            if after is None:
+                after = known[before] = {}
+            fits = after.get(piece)
+            if fits is None:
+                fits = after[piece] = self.follows(before, piece)
+                self.pairs += 1
+            if fits:
+                reached += 1
+                last[reached] = piece
+                if reached - done >= STRIDE:
+                    common = self._common(last, reached)
+                    if common > done:
+                        yield self._path(last, done, common)
+                        last, done = {i: p for i, p in last.items() if i >= common}, common
+        last.update((i + 1, text[i]) for i in range(reached, len(text)))
+        yield self._path(last, done, len(text))
+        if self.pairs > REMEMBERED:
+            known.clear()
+            self.pairs = 0
+
+    def _common(self, last: dict[int, str], reached: int) -> int:
+        """The last boundary on the paths of all boundaries from which a later piece can begin."""
+        paths = {at for at in last if at > reached - self.longest}
+        while len(paths) > 1:
+            top = max(paths)
+            paths.remove(top)
+            paths.add(top - len(last[top]))
+        return paths.pop()
 
     def _path(self, last: dict[int, str], start: int, end: int) -> list[str]:
+        """The pieces on the path between two boundaries."""
         pieces = []
         while end > start:
             pieces.append(last[end])
             end -= len(last[end])
         return pieces[::-1]
 
-    def _common(self, last: dict[int, str], start: int, end: int, final: bool) -> int:
-        """The last boundary on the paths of all boundaries from which a later piece can start."""
-        paths = [at for at in range(max(start, end - self.longest + 1), end + 1) if at in last]
-        if final:
-            return end
-        while len(set(paths)) > 1:
-            top = max(paths)
-            paths = [at - len(last[at]) if at == top else at for at in paths]
-        return paths[0] if paths else start
-
     def encode_word(self, word: str) -> bytes:
         """Ids of a stretch of text as 32-bit numbers; characters without a piece become their bytes."""
         ids = []
@@ -125,7 +144,7 @@ class Pieces:
             for piece in group:
                 number = self.ids.get(piece)
                 ids += [number] if number is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as 32-bit numbers."""

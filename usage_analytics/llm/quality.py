@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from usage_analytics.llm.shared import text_of
 
 WORD_BUCKETS = 1 << 15
-PUNCTUATION = str.maketrans("", "", "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+#: What is no mark, and a table that turns marks to '!' and white space to ' '.
+LETTERS = bytes(set(range(256)) - set(MARKS))
+MARKED = bytes.maketrans(MARKS + b"\t\n\r", b"!" * len(MARKS) + b"   ")
 FIGURES = 12
 #: Texts scored at once; bounds the memory of a task.
 SLICE = 256
@@ -34,36 +37,34 @@ class Machine:
     vectors: np.ndarray
 
 
-def figures(text: str, words: list[str], n_chars: float) -> list[float]:
+def figures(text: bytes, words: list[bytes], distinct: int, n_chars: float) -> list[float]:
     """Structure of a text and its recorded length, each figure between 0 and about 1."""
-    chars, count = max(1, len(text)), max(1, len(words))
-    bare = text.translate(PUNCTUATION)
-    lines = text.split("\n")
-    repeats = sum(map(str.__eq__, words, words[1:]))
-    marked = sum(not w[-2:].isalnum() and not w[-2:-1].isalnum() for w in words)
+    size, count = max(1, len(text)), max(1, len(words))
+    lines = text.split(b"\n")
     return [
         1.0 if words else 0.0,
-        (len(text) - len(bare)) / chars,
-        sum(map(str.isupper, words)) / count,
-        marked / count,
-        words.count("|") / count,
-        repeats / count,
-        len(set(words)) / count,
+        len(text.translate(None, LETTERS)) / size,
+        sum(map(bytes.isupper, words)) / count,
+        (text.translate(MARKED) + b" ").count(b"!! ") / count,
+        words.count(b"|") / count,
+        sum(map(bytes.__eq__, words, words[1:])) / count,
+        distinct / count,
         len(set(lines)) / len(lines),
-        sum(map(str.isdigit, words)) / count,
-        min(2.0, chars / count / 10),
+        sum(map(bytes.isdigit, words)) / count,
+        min(2.0, size / count / 10),
         np.log1p(count) / 10,
         np.log1p(max(0.0, n_chars)) / 12,
     ]
 
 
-def features(text: str, n_chars: float) -> tuple[np.ndarray, np.ndarray]:
+def features(text: bytes, n_chars: float) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers and values: the structure figures, then the hashed distinct words at unit length."""
     words = text.split()
-    distinct = {zlib.crc32(w.encode("utf-8", "replace")) % WORD_BUCKETS + FIGURES for w in set(words)}
-    ids = np.fromiter((*range(FIGURES), *distinct), np.int32, FIGURES + len(distinct))
-    values = np.full(len(ids), 1 / np.sqrt(max(1, len(distinct))), np.float32)
-    values[:FIGURES] = figures(text, words, n_chars)
+    distinct = set(words)
+    hashed = np.unique(np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct)) % WORD_BUCKETS)
+    ids = np.concatenate([np.arange(FIGURES), hashed + FIGURES]).astype(np.int32)
+    values = np.full(len(ids), 1 / np.sqrt(max(1, len(hashed))), np.float32)
+    values[:FIGURES] = figures(text, words, len(distinct), n_chars)
     return ids, values
 
 
@@ -81,7 +82,7 @@ def _joined(rows: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return ids, values, np.cumsum([0] + [len(i) for i, _ in rows[:-1]])
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rank: int = 4, epochs: int = 8, seed: int = 7) -> Machine:
+def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rank: int = 4, epochs: int = 6, seed: int = 7) -> Machine:
     """Fit by stochastic gradient descent with per-feature step sizes.
 
     With fewer than two different labels the model is constant at their smoothed mean.
@@ -103,9 +104,9 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rank: int
             error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[batch]).astype(np.float32)
             per_value = np.repeat(error, np.diff(np.append(starts, len(ids)))) * values
             pull = per_value[:, None] * (np.repeat(sums, np.diff(np.append(starts, len(ids))), axis=0) - vectors[ids] * values[:, None])
-            used, place = np.unique(ids, return_inverse=True)
-            slope, slopes = np.bincount(place, per_value), np.zeros((len(used), rank), np.float32)
-            np.add.at(slopes, place, pull)
+            order_ids = np.argsort(ids, kind="stable")
+            used, first = np.unique(ids[order_ids], return_index=True)
+            slope, slopes = np.add.reduceat(per_value[order_ids], first), np.add.reduceat(pull[order_ids], first, axis=0)
             slope = slope / len(batch) + 1e-5 * weights[used]
             slopes = slopes / len(batch) + 1e-4 * vectors[used]
             weight_steps[used] += slope**2
@@ -118,7 +119,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rank: int
 
 def _inputs(docs: DataFrame) -> DataFrame:
     length = F.col("n_chars").cast("double") if "n_chars" in docs.columns else F.lit(None).cast("double")
-    return docs.select(F.col("doc_id"), text_of().alias("text"), F.coalesce(length, F.length(text_of()).cast("double")).alias("n_chars"))
+    return docs.select(F.col("doc_id"), text_of().cast("binary").alias("text"), F.coalesce(length, F.length(text_of()).cast("double")).alias("n_chars"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -163,7 +164,7 @@ def _scorer(model: Machine) -> Callable[[Iterator[tuple[pd.Series, pd.Series]]],
 
 
 def score(model: Machine, text: Column, n_chars: Column) -> Column:
-    """Probability (0 to 1) that a text is good."""
+    """Probability (0 to 1) that a text, given as UTF-8 bytes, is good."""
     apply = F.pandas_udf(_scorer(model), "double")
     return apply(text, n_chars)
 
@@ -182,5 +183,5 @@ def keep_good(docs: DataFrame, model: Machine, threshold: float = 0.3) -> DataFr
     """The rows of ``docs`` that score at least ``threshold``, with all their columns."""
     length = F.col("n_chars").cast("double") if "n_chars" in docs.columns else F.lit(None).cast("double")
     length = F.coalesce(length, F.length(text_of()).cast("double"))
-    rows = docs.select(F.struct("*").alias("_row"), score(model, text_of(), length).alias("_score"))
+    rows = docs.select(F.struct("*").alias("_row"), score(model, text_of().cast("binary"), length).alias("_score"))
     return rows.filter(F.col("_score") >= threshold).select("_row.*")
