@@ -1,13 +1,13 @@
 """Near duplicates by Jaccard similarity of word shingles, with filters under several token orders.
 
 If two sets are at least 80 % alike, then under *any* order of all shingles their first
-fifths share a shingle. Orders that put rare shingles first make such meetings rare for
-unrelated texts, however many texts share a passage.
+parts (a fifth and a little more) share some. Orders that put rare shingles first make such
+meetings rare for unrelated texts, however many texts share a passage.
 
 1. A fixed-size table estimates how common each shingle is; it only shapes the orders.
-2. Under the first order, texts that share a shingle of their first fifths are joined to
-   candidate groups. Each shingle only links its texts to one of them, never all pairs.
-3. Within a group, a pair is compared in full only if its first fifths meet under every
+2. Under the first order, texts that share enough shingles of their first parts are joined
+   to candidate groups. A shingle of many texts links them to one of them, not to each other.
+3. Within a group, a pair is compared in full only if its first parts meet under every
    order. A text that is already linked is not compared with its own group again.
 4. Groups too large for one task are cut into blocks that share a few texts. Texts that did
    not join the group's main component there are then compared with every block.
@@ -18,6 +18,7 @@ Copies with equal shingle sets count as one text until the end.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -80,22 +81,45 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(_mix(total))
 
 
+def least_shared(size: np.ndarray | int) -> np.ndarray | int:
+    """How many shingles of their first parts two similar sets must share, by the size of the smaller one."""
+    return 1 + size // 20
+
+
 def first_part(tokens: np.ndarray, common: np.ndarray, order: int) -> np.ndarray:
-    """The shingles that must meet those of any similar set, under one of the orders (rare first, ties by hash)."""
-    size = len(tokens) + (PERCENT * len(tokens) // -100) + 1
+    """The shingles that must meet those of any similar set, under one of the orders (rare first, ties by hash).
+
+    A set may lack a fifth of another's shingles; so many and ``least_shared`` more are taken.
+    """
+    size = len(tokens) + (PERCENT * len(tokens) // -100) + least_shared(len(tokens))
     rank = (common[tokens % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(56)) | (_mix(tokens + SALTS[order]) >> np.uint64(8))
     return tokens[np.argpartition(rank, size - 1)[:size]] if size < len(tokens) else tokens
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+MEASURED = "doc_id bigint, text_key bigint, n_shingles bigint, vertex bigint, segment int, counts binary"
+
+
+def _batch(schema: str, columns: list) -> pa.RecordBatch:
+    """A record batch of the given schema; columns that are None are null throughout."""
+    kinds = {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "boolean": pa.bool_()}
+    fields = [field.split() for field in schema.split(", ")]
+    rows = next(len(c) for c in columns if c is not None)
+    arrays = [pa.nulls(rows, kinds[kind]) if c is None else pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields, strict=True)]
+    return pa.record_batch(arrays, names=[name for name, _ in fields])
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and hash of every document's set, and at the end how often each hash class occurred."""
     counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
-            found = [shingles(t) for t in batch["text"][at : at + 1000].to_pylist()]
-            counts += np.bincount((np.concatenate(found) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            part = batch.slice(at, 1000)
+            sets = [shingles(t) for t in part["text"].to_pylist()]
+            counts += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            yield _batch(MEASURED, [part["doc_id"], part["text_key"], [len(s) for s in sets], [_vertex(s) for s in sets], None, None])
     if counts.any():
         parts = [c.astype(np.uint32).tobytes() for c in counts.reshape(-1, SEGMENT)]
-        yield pa.record_batch([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], names=["segment", "counts"])
+        yield _batch(MEASURED, [None, None, None, None, range(len(parts)), parts])
 
 
 def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,76 +131,97 @@ def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(totals, pa.int32()), pa.array(levels, pa.binary())], names=["segment", "counts"])
 
 
-def commonness(texts: DataFrame) -> np.ndarray:
+def commonness(measured: DataFrame) -> np.ndarray:
     """How common the shingles of each hash class are, on a logarithmic scale: one byte per class, whatever the input."""
-    kind = "segment int, counts binary"
-    rows = texts.mapInArrow(_count, kind).repartition("segment").mapInArrow(_sum, kind).collect()
+    counts = measured.filter("segment is not null").select("segment", "counts")
     common = np.zeros(COUNTERS, np.uint8)
-    for segment, levels in rows:
+    for segment, levels in counts.repartition("segment").mapInArrow(_sum, "segment int, counts binary").collect():
         common[segment * SEGMENT : (segment + 1) * SEGMENT] = np.frombuffer(levels, np.uint8)
     return common
 
 
-SIGNED = "doc_id bigint, n_shingles bigint, vertex bigint, part int, tokens binary, vertices binary"
+#: A shingle shared by more sets than this links them to one of them instead of to each other.
+FEW = 16
+POSTED = "part int, hub boolean, tokens binary, vertices binary, sizes binary"
+MET = "a bigint, b bigint, shared bigint, least bigint"
 
 
-def _meet(tokens: np.ndarray, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One posting per token, and a link to its vertex for every other vertex of the token."""
-    order = np.lexsort((vertices, tokens))
-    tokens, vertices = tokens[order], vertices[order]
-    first = np.append(True, tokens[1:] != tokens[:-1]) if len(tokens) else np.zeros(0, bool)
-    pivots = vertices[first][np.cumsum(first) - 1] if len(tokens) else vertices
-    apart = vertices != pivots
-    links = np.unique(np.stack([vertices[apart], pivots[apart]]), axis=1)
-    return tokens[first], vertices[first], links[0], links[1]
+def _runs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of sorted tokens: where each entry's run starts, and how long that run is."""
+    first = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+    lengths = np.diff(np.append(first, len(tokens)))
+    return np.repeat(first, lengths), np.repeat(lengths, lengths)
 
 
-def _sign(common, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For every document its set's size and hash (vertex); for every batch its postings by part, and links as part -1."""
-    names = [c.split()[0] for c in SIGNED.split(", ")]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+def _post(common, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The first parts of all sets, as postings (token, vertex, size) by part of the token space.
+
+    A token that a batch holds more than FEW times is sent on once, as a hub, and its other
+    sets are sent as hubs of a token of their own that they share with it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, own, prefixes = [], [], []
-            for text in batch["text"].to_pylist():
-                tokens = shingles(text)
-                sizes.append(len(tokens))
-                own.append(_vertex(tokens))
-                prefixes.append(first_part(tokens, common.value, 0) if len(tokens) else tokens)
-            blank = [None] * len(sizes)
-            columns = [batch["doc_id"], sizes, own, blank, blank, blank]
-            yield pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
-            vertices = np.repeat(np.array(own, np.int64), [len(p) for p in prefixes])
-            tokens, vertices, a, b = _meet(np.concatenate([*prefixes, np.zeros(0, np.uint64)]), vertices)
+            sets = {_vertex(s): s for s in map(shingles, batch["text"].to_pylist()) if len(s)}
+            if not sets:
+                continue
+            firsts = [first_part(s, common.value, 0) for s in sets.values()]
+            lengths = [len(f) for f in firsts]
+            tokens, vertices = np.concatenate(firsts), np.repeat(np.fromiter(sets, np.int64, len(sets)), lengths)
+            sizes = np.repeat(np.array([len(s) for s in sets.values()], np.uint32), lengths)
+            order = np.lexsort((vertices, tokens))
+            tokens, vertices, sizes = tokens[order], vertices[order], sizes[order]
+            start, length = _runs(tokens)
+            hub = length > FEW
+            pivot = vertices[start]
+            linked = np.unique(np.stack([vertices, pivot])[:, hub & (vertices != pivot)], axis=1)
+            own = _mix(linked[1].view(np.uint64))  # a token that stands for the pivot itself
+            pivots = np.unique(linked[1])
+            keep = ~hub | (start == np.arange(len(tokens)))
+            tokens = np.concatenate([tokens[keep], own, _mix(pivots.view(np.uint64))])
+            vertices = np.concatenate([vertices[keep], linked[0], pivots])
+            hubs = np.concatenate([hub[keep], np.ones(len(own) + len(pivots), bool)])
+            sizes = np.concatenate([sizes[keep], np.zeros(len(own) + len(pivots), np.uint32)])
             # A part and 32 more bits tell tokens apart; the odd false meeting only costs a comparison.
-            part = (_mix(tokens) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            bounds = np.searchsorted(part[order], np.arange(parts + 1))
-            short = (tokens >> np.uint64(32)).astype(np.uint32)
-            rows = [(p, short[order[s:e]].tobytes(), vertices[order[s:e]].tobytes()) for p, (s, e) in enumerate(zip(bounds, bounds[1:], strict=False)) if e > s]
-            rows.append((-1, a.tobytes(), b.tobytes()))
-            blank = [None] * len(rows)
-            yield pa.record_batch([pa.array(c, t) for c, t in zip([blank, blank, blank, *zip(*rows, strict=True)], types, strict=True)], names=names)
+            place = 2 * (_mix(tokens) % np.uint64(parts)).astype(np.int64) + hubs
+            order = np.argsort(place, kind="stable")
+            bounds = np.searchsorted(place[order], np.arange(2 * parts + 1))
+            short, rows = (tokens >> np.uint64(32)).astype(np.uint32), []
+            for number, (low, high) in enumerate(zip(bounds, bounds[1:], strict=False)):
+                if high > low:
+                    own = order[low:high]
+                    rows.append((number // 2, bool(number % 2), short[own].tobytes(), vertices[own].tobytes(), np.minimum(255, 8 * np.log2(1 + sizes[own])).astype(np.uint8).tobytes()))
+            yield _batch(POSTED, list(zip(*rows, strict=True)))
 
     return run
 
 
-def _vertex(tokens: np.ndarray) -> int:
-    """One number for a whole set."""
-    return xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
-
-
 def _match(part: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of sets that share tokens, with how many and how many similar sets share at least; hubs always count."""
     tokens = np.frombuffer(b"".join(part["tokens"]), np.uint32)
-    _, _, a, b = _meet(tokens, np.frombuffer(b"".join(part["vertices"]), np.int64))
-    return pd.DataFrame({"a": a, "b": b})
+    vertices = np.frombuffer(b"".join(part["vertices"]), np.int64)
+    levels = np.frombuffer(b"".join(part["sizes"]), np.uint8)
+    hubs = np.repeat(part["hub"].to_numpy(bool), [len(t) // 4 for t in part["tokens"]])
+    order = np.lexsort((vertices, tokens))
+    tokens, vertices, levels, hubs = tokens[order], vertices[order], levels[order], hubs[order]
+    start, length = _runs(tokens)
+    star = np.maximum.reduceat(hubs, np.unique(start))[np.searchsorted(np.unique(start), start)] | (length > FEW)
+    least = least_shared(np.maximum(0, np.exp2(levels / 8.0) - 1).astype(np.int64))  # rounded down
+    found = [(vertices[star], vertices[start[star]], np.zeros(star.sum(), np.int64))]
+    entry = np.arange(len(tokens))
+    for step in range(1, FEW):
+        near = np.flatnonzero(~star & (entry + step < start + length))
+        if not len(near):
+            break
+        found.append((vertices[near], vertices[near + step], np.minimum(least[near], least[near + step])))
+    a, b, least = (np.concatenate(c) for c in zip(*found, strict=True))
+    pairs = pd.DataFrame({"a": a, "b": b, "least": least})[a != b]
+    return pairs.groupby(["a", "b"], as_index=False).agg(shared=("least", "size"), least=("least", "min"))[["a", "b", "shared", "least"]]
 
 
-def _unpack(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in rows:
-        a, b = (np.frombuffer(b"".join(batch[c]), np.int64) for c in ("tokens", "vertices"))
-        yield pd.DataFrame({"a": a, "b": b})
+def _vertex(tokens: np.ndarray) -> int:
+    """One number for a whole set."""
+    return xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
 
 
 def link_sets(sets: list[np.ndarray], common: np.ndarray) -> np.ndarray:
@@ -228,7 +273,7 @@ def _link(common) -> Callable[[pd.DataFrame], pd.DataFrame]:
         found = []
         for _, block in task.groupby(["candidate", "block"], sort=False):
             vertices = block["vertex"].to_numpy()
-            roots = link_sets([np.frombuffer(t, np.uint64) for t in block["tokens"]], common.value)
+            roots = link_sets([shingles(zlib.decompress(t)) for t in block["packed"]], common.value)
             found.append(pd.DataFrame({"a": vertices, "b": vertices[roots]}))
         return pd.concat(found)
 
@@ -236,14 +281,13 @@ def _link(common) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 
 def _reread(wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The shingle sets of the documents whose bit is set."""
+    """The texts of the documents whose bit is set, packed for the way to their task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen = batch.filter(pa.array(wanted.value[batch["bit"].to_numpy()]))
-            sets = [shingles(t) for t in chosen["text"].to_pylist()]
-            columns = [chosen["doc_id"], pa.array([_vertex(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-            yield pa.record_batch(columns, names=["doc_id", "vertex", "tokens"])
+            packed = pa.array([zlib.compress(t, 1) for t in chosen["text"].to_pylist()], pa.binary())
+            yield pa.record_batch([chosen["doc_id"], chosen["text_key"], packed], names=["doc_id", "text_key", "packed"])
 
     return run
 
@@ -261,39 +305,44 @@ def _doc_bits(docs: DataFrame) -> np.ndarray:
     return bits
 
 
-def _links(sets: DataFrame, common, tasks: int, block_shingles: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets of the candidate groups."""
+def _links(chosen: DataFrame, texts: DataFrame, common, tasks: int, block_shingles: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets of the candidate groups.
+
+    ``chosen`` has one document per set with its group, ``texts`` at least their packed texts.
+    """
     kind = "a bigint, b bigint"
-    sizes = sets.groupBy("candidate").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("texts"))
+    sizes = chosen.groupBy("candidate").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("texts"))
     blocks = F.ceil(F.col("total") / block_shingles).cast("int")
     large = stored(sizes.filter(F.col("total") > block_shingles).withColumn("blocks", blocks), "large-groups")
-    placed = sets.join(large, "candidate", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    same = (F.col("t.text_key") == F.col("c.text_key")) & F.col("t.doc_id").eqNullSafe(F.col("c.doc_id"))
+    grouped = chosen.join(large, "candidate", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    placed = texts.alias("t").join(grouped.alias("c"), same).select("c.vertex", "candidate", "n_shingles", "blocks", "texts", "packed")
     own = F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int")
     # About eight texts of a large group stand in each of its blocks and tie them together.
     everywhere = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("vertex", F.lit(1)), F.ceil(F.col("texts") / 8)) == 0)
     block = F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own)))
     task = F.pmod(F.xxhash64("candidate", "block"), F.lit(tasks))
-    rows = placed.withColumn("block", block).select("candidate", "block", "vertex", "tokens", task.alias("task"))
+    rows = placed.withColumn("block", block).select("candidate", "block", "vertex", "packed", task.alias("task"))
     links = stored(rows.groupBy("task").applyInPandas(_link(common), kind), "links")
     if large.isEmpty():
         return links
     # Texts outside the main component of a large group still have to meet all of its blocks.
     labels = connected_components(links).withColumnRenamed("node", "vertex")
     spread = stored(
-        placed.filter("blocks > 1").select("candidate", "vertex", "blocks", "tokens", own.alias("own"))
+        placed.filter("blocks > 1").select("candidate", "vertex", "blocks", "packed", "n_shingles", own.alias("own"))
         .join(labels, "vertex", "left").withColumn("component", F.coalesce("component", "vertex")),
         "large-sets",
     )
     main = spread.groupBy("candidate", "component").count().groupBy("candidate").agg(F.max_by("component", "count").alias("main"))
     split = spread.join(main, "candidate")
     rest = split.filter("component != main")
-    rest_blocks = rest.groupBy("candidate").agg(F.ceil(F.sum(F.octet_length("tokens")) / (8 * block_shingles)).cast("int").alias("rests"))
+    rest_blocks = rest.groupBy("candidate").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("rests"))
     every = lambda n, name: F.explode(F.sequence(F.lit(0), F.col(n) - 1)).alias(name)
     rest_own = F.pmod(F.xxhash64("vertex", F.lit(2)), F.col("rests")).cast("int")
-    met = rest.join(rest_blocks, "candidate").select("candidate", "vertex", "tokens", rest_own.alias("r"), every("blocks", "b"))
-    against = split.join(rest_blocks, "candidate").select("candidate", "vertex", "tokens", every("rests", "r"), F.col("own").alias("b"))
-    pairs = met.union(against.select(met.columns)).select("candidate", F.struct("r", "b").alias("block"), "vertex", "tokens")
-    numbered = pairs.select("candidate", F.xxhash64("block.r", "block.b").alias("block"), "vertex", "tokens")
+    met = rest.join(rest_blocks, "candidate").select("candidate", "vertex", "packed", rest_own.alias("r"), every("blocks", "b"))
+    against = split.join(rest_blocks, "candidate").select("candidate", "vertex", "packed", every("rests", "r"), F.col("own").alias("b"))
+    pairs = met.union(against.select(met.columns)).select("candidate", F.struct("r", "b").alias("block"), "vertex", "packed")
+    numbered = pairs.select("candidate", F.xxhash64("block.r", "block.b").alias("block"), "vertex", "packed")
     task = F.xxhash64("candidate", "block").alias("task")
     return links.union(numbered.select("*", task).groupBy("task").applyInPandas(_link(common), kind))
 
@@ -307,23 +356,22 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Da
     Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().cast("binary").alias("text"))
-    common = context.broadcast(commonness(texts.select("text")))
-    words = docs.select(F.sum(F.octet_length(text_of()).cast("bigint"))).first()[0] or 0
-    parts = math.ceil(words / 6 * (100 - PERCENT) / 100 / PART_POSTINGS) or 1
-    signed = stored(texts.mapInArrow(_sign(common, parts), SIGNED), "signatures")
-    own = signed.filter("part is null").select("doc_id", "n_shingles", "vertex")
-    local = signed.filter("part = -1").select("tokens", "vertices").mapInPandas(_unpack, "a bigint, b bigint")
-    postings = signed.filter("part >= 0").select("part", "tokens", "vertices")
-    met = postings.groupBy("part").applyInPandas(_match, "a bigint, b bigint")
-    candidates = stored(connected_components(local.union(met)), "candidates").select(F.col("node").alias("vertex"), F.col("component").alias("candidate"))
-    chosen = stored(own.join(candidates, "vertex").groupBy("vertex", "candidate", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "chosen")
+    text = text_of().cast("binary")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    measured = stored(texts.mapInArrow(_measure, MEASURED), "sets")
+    common = context.broadcast(commonness(measured))
+    own = measured.filter("segment is null").select("doc_id", "text_key", "n_shingles", "vertex")
+    size = own.agg(F.sum("n_shingles")).first()[0] or 0
+    parts = math.ceil(size * (100 - PERCENT + 5) / 100 / PART_POSTINGS) or 1
+    met = texts.select("text").mapInArrow(_post(common, parts), POSTED).groupBy("part").applyInPandas(_match, MET)
+    links = met.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least")).filter("shared >= least")
+    candidates = connected_components(links).select(F.col("node").alias("vertex"), F.col("component").alias("candidate"))
+    one = own.join(candidates, "vertex").groupBy("vertex", "candidate", "n_shingles").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"))
+    chosen = stored(one.select("vertex", "candidate", "n_shingles", "doc.*"), "chosen")
     wanted = context.broadcast(_doc_bits(chosen))
-    read = texts.withColumn("bit", _bit()).mapInArrow(_reread(wanted), "doc_id bigint, vertex bigint, tokens binary")
-    same = (F.col("r.vertex") == F.col("c.vertex")) & F.col("r.doc_id").eqNullSafe(F.col("c.doc_id"))
-    sets = stored(read.alias("r").join(chosen.alias("c"), same).select("c.vertex", "candidate", "n_shingles", "tokens"), "sets")
+    read = texts.withColumn("bit", _bit()).mapInArrow(_reread(wanted), "doc_id bigint, text_key bigint, packed binary")
     total = chosen.agg(F.sum("n_shingles")).first()[0] or 0
-    links = _links(sets, common, math.ceil(total / BLOCK_SHINGLES * 4) + 8, block_shingles)
+    links = _links(chosen, read, common, math.ceil(total / BLOCK_SHINGLES * 4) + 8, block_shingles)
     component = stored(connected_components(links), "near-components").withColumnRenamed("node", "vertex")
     smallest = own.groupBy("vertex").agg(F.min("doc_id").alias("least")).join(component, "vertex", "left")
     smallest = smallest.select("vertex", F.coalesce("component", "vertex").alias("component"), "least")
