@@ -10,18 +10,13 @@ import pytest
 
 from tests.compare import assert_same, duck
 from usage_analytics.operators import sql
-from usage_analytics.plans import logs
+from usage_analytics.plans import ingest, logs, merge, ratings, recommend, words
 
-MODULES = [logs]
-for _name in ("words", "ratings", "recommend", "ingest", "merge", "streams"):
-    try:
-        MODULES.append(__import__(f"usage_analytics.plans.{_name}", fromlist=[_name]))
-    except ImportError:
-        pass
+MODULES = [logs, words, ratings, recommend, ingest, merge]
 
 
 def job(name):
-    for candidate in (f"{name}_job", name):
+    for candidate in (f"{name}_job", f"{name}_merged", name):
         for module in MODULES:
             if hasattr(module, candidate):
                 return getattr(module, candidate)

@@ -167,7 +167,8 @@ def test_items_keep_greatest_title(spark):
 
 def test_next_user_id_of_nothing(spark):
     empty = spark.createDataFrame([], "user_id int, item_id int, rating float")
-    assert ratings.next_user_id(empty).collect() == []
+    with pytest.raises(Exception, match="no ratings"):
+        ratings.next_user_id(empty).collect()
 
 
 def test_draw_is_reproducible(spark):

@@ -66,16 +66,9 @@ def test_word_count_plan_stays_in_the_jvm(spark, sf001):
     assert "ReadSchema: struct<line:string>" in plan
 
 
-def test_spread_only_small_single_split_inputs(spark, data_root):
-    from usage_analytics.functions import logfields as lf
-    from usage_analytics.sources import tables
-
-    tiny = tables.read_table(spark, f"{data_root}/sf0.001", "access_log")
-    assert "MapInArrow" not in _plan(tiny) and "PythonMapInArrow" not in _plan(tiny)
-    spread = tables.read_table(spark, f"{data_root}/sf0.1", "access_log")
-    filtered = spread.where(lf.url("line").isNotNull()).select(lf.url("line").alias("url"))
-    plan = _plan(filtered)
-    assert "RoundRobinPartitioning" in plan
-    # The parsing filter stays above the exchange, so it runs on every core.
-    scan_side = plan.split("RoundRobinPartitioning")[1]
-    assert "regexp_extract" not in scan_side
+def test_registered_jobs_scan_without_extra_stages(spark, sf001):
+    from usage_analytics.plans import logs as log_jobs
+
+    for job in (log_jobs.top_urls, log_jobs.status_counts, log_jobs.host_counts):
+        plan = _plan(job(spark, sf001))
+        assert "Python" not in plan and "MapInArrow" not in plan and "RoundRobin" not in plan

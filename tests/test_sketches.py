@@ -28,21 +28,6 @@ def test_heavy_hitter_bounds(spark, sf001):
         assert exact[url] <= est <= exact[url] + 0.005 * total
 
 
-def test_heavy_hitters_with_many_partitions(spark):
-    from pyspark.sql import functions as F
-
-    from usage_analytics.operators.sketches import heavy_hitters
-
-    # A skewed key stream spread over many partitions forces the two-level merge.
-    keys = spark.range(0, 200000, numPartitions=80).select(
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 5000).cast("string")).alias("key")
-    )
-    got = heavy_hitters(keys, k=100, support=0.01, fan_in=8).toPandas().set_index("key")["count"]
-    exact = keys.groupBy("key").count().toPandas().set_index("key")["count"]
-    assert list(got.index) == ["hot"]
-    assert exact["hot"] <= got["hot"] <= exact["hot"] + 200000 / 101 + 1
-
-
 def test_count_min_bounds(spark, sf001):
     exact = duck(sf001, "word_counts").set_index("word")["n"]
     total = int(exact.sum())

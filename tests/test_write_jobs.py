@@ -27,6 +27,30 @@ def test_ingest_rerun_and_resume(spark, odd):
     assert all(len(f) > 0 for f in q.failed)
 
 
+LINE = 'h - - [15/Jun/2026:{}:00:00 +0000] "GET /a HTTP/1.0" 200 5'
+
+
+def test_loads_of_one_day_add_up(spark):
+    """Two halves of one day, a repeated load, and a feed without any bad line; all rows are made up."""
+    schema = "line string, source_file string, line_no bigint, received_at timestamp"
+    hours = [spark.createDataFrame([(LINE.format(h), "f", n, None)], schema) for n, h in enumerate((10, 11))]
+    out = fresh_dir(spark, "ingest-test")
+    for part in (*hours, hours[0], hours[0].union(hours[1])):
+        table, quarantine = ingest.ingest_access_log(part, out)
+    assert sorted(r.hour for r in table.collect()) == ["10", "11"]
+    assert quarantine.count() == 0
+    bad, rejected = ingest.ingest_access_log(spark.createDataFrame([("", "f", 1, None)], schema), fresh_dir(spark, "ingest-test"))
+    assert (bad.count(), rejected.count()) == (0, 1)
+
+
+def test_rating_times_out_of_range(spark):
+    feed = spark.createDataFrame([("1::2::3::1700000000000000", "f", 1), ("1::3::3::1700000000", "f", 2)], "line string, source_file string, line_no bigint")
+    out = fresh_dir(spark, "ingest-ratings-test")
+    ingest.ingest_ratings(feed.limit(1), out)
+    table, _ = ingest.ingest_ratings(feed, out)
+    assert sorted((r.item_id, r.rated_at is None) for r in table.collect()) == [(2, True), (3, False)]
+
+
 def test_ingest_ratings_rerun(spark, odd):
     raw = read_table(spark, odd, "rating_lines")
     out = fresh_dir(spark, "ingest-ratings-test")

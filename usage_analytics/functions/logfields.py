@@ -27,9 +27,9 @@ COMBINED_ENDING_PATTERN = r'([0-9]{3}) ([0-9-]+) "([^"]*)" "([^"]*)"\r?\z'
 # Host part of an absolute referrer URL.
 REFERRER_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)"
 # Bracketed local time with its UTC offset: [dd/Mon/yyyy:HH:mm:ss +hhmm] (fixed width).
-EVENT_TIME_PATTERN = r"\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\]"
 # English month abbreviations, exact case, in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+EVENT_TIME_PATTERN = rf"\[([0-9]{{2}}/(?:{'|'.join(MONTHS)})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}})\]"
 
 
 def _col(c: str | Column) -> Column:
@@ -103,26 +103,10 @@ def referrer_host(ref: str | Column) -> Column:
 def event_time(line: str | Column = "line") -> Column:
     """Bracketed local time converted to UTC, or NULL when absent or not a real date and time.
 
-    One pattern match finds the fixed-width stamp; its parts are then taken by
-    position. The month must be an exact English abbreviation and the date and
-    time must exist (no 31 June, no hour 24, no second 60).
+    One pattern match finds the stamp. The month must be an exact English abbreviation and
+    the date and time must exist (no 31 June, no hour 24, no second 60).
     """
-    stamp = _nonempty(F.regexp_extract(_col(line), EVENT_TIME_PATTERN, 0))
-
-    def num(pos: int, length: int) -> Column:
-        return F.substring(stamp, pos, length).try_cast("int")
-
-    month = F.element_at(
-        F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))]),
-        F.substring(stamp, 5, 3),
-    )
-    second = num(20, 2)
-    local = F.try_make_timestamp(
-        num(9, 4), month, num(2, 2), num(14, 2), num(17, 2), F.when(second <= 59, second), F.lit("UTC")
-    )
-    sign = F.when(F.substring(stamp, 23, 1) == "-", -1).otherwise(1)
-    offset_seconds = (num(24, 2) * 3600 + num(26, 2) * 60) * sign
-    return F.timestamp_seconds(F.unix_seconds(local) - offset_seconds)
+    return F.try_to_timestamp(F.regexp_extract(_col(line), EVENT_TIME_PATTERN, 1), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
 
 
 # Calendar arithmetic on instants, independent of the session time zone.

@@ -76,15 +76,13 @@ def new_hosts_per_day(access_log: DataFrame) -> DataFrame:
     return out.select("day", "hosts", "new_hosts", (F.col("hosts") - F.col("new_hosts")).alias("returning"))
 
 
-def host_first_last_seen(access_log: DataFrame) -> DataFrame:
-    """First and last UTC time, distinct lines and files per host (whole table at once)."""
-    df = timed_lines(access_log)
-    return df.groupBy("host").agg(
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
-        F.count(F.lit(1)).alias("requests"),
-        F.countDistinct("source_file").alias("files"),
-    )
+def host_retention(access_log: DataFrame) -> DataFrame:
+    """How many of the hosts first seen on a day have requests again so many days later."""
+    host_days = timed_lines(access_log, distinct=False).select("host", lf.utc_date("event_time").alias("day")).distinct()
+    first = host_days.groupBy("host").agg(F.min("day").alias("first_day"))
+    later = host_days.join(first, "host").groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count(F.lit(1)).alias("hosts"))
+    sizes = first.groupBy("first_day").agg(F.count(F.lit(1)).alias("all_hosts"))
+    return later.join(sizes, "first_day").select("first_day", "days_later", "hosts", (F.col("hosts") / F.col("all_hosts")).alias("share"))
 
 
 def hourly_event_counts(access_log: DataFrame) -> DataFrame:

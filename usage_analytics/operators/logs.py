@@ -8,7 +8,7 @@ resulting keys keeps the expensive per-row work to one regular expression.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usage_analytics.functions import logfields as lf
@@ -148,34 +148,20 @@ def top_urls_per_day(access_log: DataFrame, k: int = 3) -> DataFrame:
 def report_lines(access_log: DataFrame) -> DataFrame:
     """The five classic reports rendered as the text lines they print, numbered per report.
 
-    One scan feeds all reports: every line yields one (report, key) row per
-    field it has, a single aggregate counts them, and a per-report top-k
-    (``WindowGroupLimit``) keeps what each report prints.
+    Each report scans the log with its own pattern only and counts its keys in every task.
     """
-    keys = F.array(
-        F.struct(F.lit("top_urls").alias("report"), lf.url("line").alias("key")),
-        F.struct(F.lit("top_hosts").alias("report"), lf.host("line").alias("key")),
-        F.struct(F.lit("hours").alias("report"), lf.hour_key("line").alias("key")),
-        F.struct(F.lit("status_counts").alias("report"), lf.status("line").cast("string").alias("key")),
-    )
-    counts = (
-        access_log.select(F.explode(keys).alias("k"))
-        .where(F.col("k.key").isNotNull())
-        .groupBy(F.col("k.report").alias("report"), F.col("k.key").alias("key"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    hours = counts.where(F.col("report") == "hours")
+    def counts(report: str, key: Column) -> DataFrame:
+        keys = access_log.select(key.cast("string").alias("key")).where(F.col("key").isNotNull())
+        return count_by(keys, "key").withColumn("report", F.lit(report))
+
     busiest = [F.desc("n"), F.asc("key")]
+    every_status = Window.partitionBy("report").orderBy(F.desc("n"), F.col("key").cast("int"))
     ranked = [
-        top_k_per_group(counts.where(F.col("report") == "top_urls"), ["report"], busiest, 10),
-        top_k_per_group(counts.where(F.col("report") == "top_hosts"), ["report"], busiest, 5),
-        top_k_per_group(hours.withColumn("report", F.lit("peak_hours")), ["report"], busiest, 5),
-        top_k_per_group(hours.withColumn("report", F.lit("quiet_hours")), ["report"], [F.asc("n"), F.asc("key")], 5),
-        # A status has three digits, so at most 1000 exist: this keeps every one of them.
-        top_k_per_group(
-            counts.where(F.col("report") == "status_counts"), ["report"],
-            [F.desc("n"), F.asc(F.col("key").cast("int"))], 1000,
-        ),
+        top_k_per_group(counts("top_urls", lf.url("line")), ["report"], busiest, 10),
+        top_k_per_group(counts("top_hosts", lf.host("line")), ["report"], busiest, 5),
+        top_k_per_group(counts("peak_hours", lf.hour_key("line")), ["report"], busiest, 5),
+        top_k_per_group(counts("quiet_hours", lf.hour_key("line")), ["report"], [F.asc("n"), F.asc("key")], 5),
+        counts("status_counts", lf.status("line")).withColumn("pos", F.row_number().over(every_status)),
     ]
     out = ranked[0]
     for part in ranked[1:]:
@@ -206,9 +192,8 @@ def logged_date(day: str = "day"):
         F.create_map(*[x for i, m in enumerate(lf.MONTHS) for x in (F.lit(m), F.lit(i + 1))]),
         F.get(parts, 1),
     )
-    return F.try_make_timestamp(
-        F.get(parts, 2).try_cast("int"), month, F.get(parts, 0).try_cast("int"),
-        F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"),
+    return F.try_make_timestamp_ntz(
+        F.get(parts, 2).try_cast("int"), month, F.get(parts, 0).try_cast("int"), F.lit(0), F.lit(0), F.lit(0)
     ).cast("date")
 
 
@@ -284,6 +269,19 @@ def referrer_hosts(access_log: DataFrame) -> DataFrame:
     )
 
 
+#: File types by the end of the path; anything else is 'other'.
+FILE_TYPES = {"html": r"(/|\.html?)$", "images": r"\.(gif|jpe?g|png|ico)$", "scripts": r"\.js$", "cgi": r"\.cgi$"}
+
+
+def status_by_url_class(access_log: DataFrame) -> DataFrame:
+    """Responses per file type of the requested path and status class ('2xx'), query strings left out."""
+    path = F.lower(F.regexp_extract(lf.request("line"), "/[^ ?#]*", 0))
+    file_type = F.coalesce(*[F.when(path.rlike(ending), name) for name, ending in FILE_TYPES.items()], F.lit("other"))
+    status_class = F.concat(F.substring(F.lpad(lf.status("line").cast("string"), 3, "0"), 1, 1), F.lit("xx"))
+    rows = access_log.where(lf.request("line").isNotNull() & lf.status("line").isNotNull())
+    return count_by(rows.select(file_type.alias("file_type"), status_class.alias("status_class")), "file_type", "status_class")
+
+
 # ---------------------------------------------------------------- rollups
 
 

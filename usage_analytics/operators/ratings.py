@@ -18,18 +18,21 @@ from usage_analytics.operators.ranking import numbered, top_k
 
 POSITION = ["source_file", "line_no"]
 RATING_COLUMNS = ["user_id", "item_id", "rating"]
+#: Unix seconds of the years 1 to 9999; times outside are no times.
+SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
 def parse_ratings(rating_lines: DataFrame) -> DataFrame:
     """Add parsed fields: field_count, user_id, item_id, rating and rated_at (whole Unix seconds)."""
     parts = rf.fields("line")
+    seconds = rf.parse_long(rf.field(parts, 4))
     return rating_lines.select(
         "*",
         F.size(parts).alias("field_count"),
         rf.parse_int(rf.field(parts, 1)).alias("user_id"),
         rf.parse_int(rf.field(parts, 2)).alias("item_id"),
         rf.parse_float(rf.field(parts, 3)).alias("rating"),
-        F.timestamp_seconds(rf.parse_long(rf.field(parts, 4))).alias("rated_at"),
+        F.timestamp_seconds(F.when(seconds.between(*SECONDS), seconds)).alias("rated_at"),
     )
 
 
@@ -111,13 +114,14 @@ def item_genres(item_lines: DataFrame) -> DataFrame:
 
 
 def next_user_id(ratings: DataFrame) -> DataFrame:
-    """One row with the largest user id plus one; no row when there are no ratings."""
+    """One row with the largest user id plus one; the job fails when there are no ratings."""
     top = ratings.agg(F.max("user_id").alias("m"))
-    return top.where(F.col("m").isNotNull()).select((F.col("m") + 1).cast("int").alias("user_id"))
+    missing = F.raise_error(F.lit("no ratings to derive the new user id from")).cast("int")
+    return top.select(F.coalesce((F.col("m") + 1).cast("int"), missing).alias("user_id"))
 
 
 def _new_id(ratings: DataFrame) -> Column:
-    return next_user_id(ratings).scalar()
+    return ratings.agg((F.max("user_id") + 1).cast("int")).scalar()
 
 
 def given_profile(new_user_ratings: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -264,3 +268,15 @@ def popularity_recommend(
     return ranked.select(
         _new_id(ratings).alias("user_id"), F.col("rank").cast("int"), "item_id", "title", "raters"
     )
+
+
+def rating_time_decay_stats(latest: DataFrame, half_life_days: float = 365.0) -> DataFrame:
+    """Mean rating per item in which a rating counts half for every ``half_life_days`` before the item's newest."""
+    timed = latest.where(F.col("rated_at").isNotNull())
+    newest = timed.groupBy("item_id").agg(F.max("rated_at").alias("last_rated_at"))
+    age = (F.unix_micros("last_rated_at") - F.unix_micros("rated_at")) / F.lit(86_400e6)
+    weighted = timed.join(newest, "item_id").withColumn("weight", F.pow(F.lit(2.0), -age / F.lit(half_life_days)))
+    return weighted.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.max("last_rated_at").alias("last_rated_at"),
+        (F.sum(F.col("weight") * F.col("rating")) / F.sum("weight")).alias("decayed_mean"),
+    )

@@ -41,17 +41,12 @@ def als(implicit: bool = False, seed: int = 42, num_blocks: int | None = None, *
     return estimator
 
 
-def default_blocks(spark, most: int = 1000) -> int:
-    """One factor block per core of the cluster (at most ``most``), so every core takes part in each half-iteration."""
-    return max(1, min(most, spark.sparkContext.defaultParallelism))
-
-
 def fit(ratings: DataFrame, implicit: bool = False, seed: int = 42, **params) -> ALSModel:
     """Fit explicit (stars) or implicit (confidence 1 + alpha |r|) factors; every row is an observation."""
     rows = ratings.select(
         F.col("user_id").cast("int"), F.col("item_id").cast("int"), F.col("rating").cast("float")
     )
-    params.setdefault("num_blocks", default_blocks(ratings.sparkSession))
+    params.setdefault("num_blocks", 10)
     return als(implicit, seed, **params).fit(rows)
 
 
@@ -169,10 +164,10 @@ def blocked_top_k(
     return ranked.select("left_id", F.col("rank").cast("int"), "right_id", "score")
 
 
-def blocks_for(df: DataFrame, rows_per_block: int = 4096, most: int = 256) -> int:
+def blocks_for(df: DataFrame, rows_per_block: int = 4096) -> int:
     """Number of hash blocks so that a block holds about ``rows_per_block`` factor rows."""
     n = df.count()
-    return max(1, min(most, math.ceil(n / rows_per_block)))
+    return max(1, math.ceil(n / rows_per_block))
 
 
 def _side(model_factors: DataFrame, side: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Bounded-memory summaries: distinct-count, heavy-hitter, frequency and quantile sketches.
 
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
-* Heavy hitters use mergeable Misra-Gries summaries built per partition from
-  Arrow batches (``mapInPandas``), merged in a two-level tree, so no task
-  holds more than ``fan_in * k`` counters.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), partly
+  aggregated in every task.
 * Word frequencies use a count-min sketch expressed as a DataFrame aggregate
   over (row, cell): at most ``depth * width`` groups, so the sketch is the one
   side that may be broadcast — its size is fixed by the parameters, not the data.
@@ -14,95 +13,22 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from usage_analytics.functions import logfields as lf
 
-SUMMARY_SCHEMA = T.StructType(
-    [T.StructField("key", T.StringType()), T.StructField("count", T.LongType())]
-)
 
+def approx_top_urls(access_log: DataFrame, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """URL paths holding at least ``support`` of the requests, with estimated counts.
 
-# ---------------------------------------------------------------- Misra-Gries
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters: subtract the (k+1)-th largest and drop the non-positive."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _summarise(k: int):
-    """Per partition: a Misra-Gries summary of the keys plus one row (key NULL) with the total."""
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            keys = pdf["key"]
-            total += len(keys)
-            summary = _reduce(summary.add(keys.value_counts(), fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"key": summary.index.astype(object), "count": summary.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"key": [None], "count": [total]})], ignore_index=True)
-
-    return run
-
-
-def _merge(k: int):
-    """Merge summaries (and add up the totals) into one summary of at most k counters."""
-
-    def run(batches):
-        parts = list(batches)
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        totals = pdf["key"].isna()
-        total = int(pdf.loc[totals, "count"].sum())
-        summary = _reduce(pdf.loc[~totals].groupby("key")["count"].sum().astype("int64"), k)
-        out = pd.DataFrame({"key": summary.index.astype(object), "count": summary.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"key": [None], "count": [total]})], ignore_index=True)
-
-    return run
-
-
-def heavy_hitters(keys: DataFrame, k: int = 1000, support: float = 0.01, fan_in: int = 64) -> DataFrame:
-    """Keys whose share of rows may reach ``support``, with over-estimated counts.
-
-    ``keys`` has one string column ``key``. For every key,
-    ``n <= estimate <= n + N / (k + 1)`` where N is the number of rows; every
-    key with ``n >= support * N`` is returned.
+    No more than 1 / support paths can hold that share, so as many are asked for. Each task
+    keeps ``tracked`` counters at most; estimates never fall below the true count.
     """
-    partial = keys.mapInPandas(_summarise(k), SUMMARY_SCHEMA)
-    parts = keys.rdd.getNumPartitions()
-    if parts > fan_in:
-        partial = partial.coalesce(max(1, math.ceil(parts / fan_in))).mapInPandas(_merge(k), SUMMARY_SCHEMA)
-    final = partial.coalesce(1).mapInPandas(_merge(k), SUMMARY_SCHEMA)
-
-    def finish(batches):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        totals = pdf["key"].isna()
-        total = int(pdf.loc[totals, "count"].sum())
-        summary = pdf.loc[~totals]
-        slack = -(-(total - int(summary["count"].sum())) // (k + 1))
-        est = summary["count"] + slack
-        keep = est >= support * total
-        yield pd.DataFrame({"key": summary.loc[keep, "key"], "count": est[keep].astype("int64")})
-
-    return final.mapInPandas(finish, SUMMARY_SCHEMA)
-
-
-def approx_top_urls(access_log: DataFrame, k: int = 1000, support: float = 0.01) -> DataFrame:
-    """URL paths holding at least ``support`` of the requests, with estimated counts."""
-    keys = access_log.select(lf.url("line").alias("key")).where(F.col("key").isNotNull())
-    return heavy_hitters(keys, k=k, support=support).select(
-        F.col("key").alias("url"), F.col("count").alias("estimate")
-    )
+    urls = access_log.select(lf.url("line").alias("url")).where(F.col("url").isNotNull())
+    top = urls.agg(F.call_function("approx_top_k", F.col("url"), F.lit(math.ceil(1 / support)), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("total"))
+    found = top.select(F.explode("top").alias("t"), "total").where(F.col("t.count") >= support * F.col("total"))
+    return found.select(F.col("t.item").alias("url"), F.col("t.count").alias("estimate"))
 
 
 # ---------------------------------------------------------------- count-min

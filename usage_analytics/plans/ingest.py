@@ -1,22 +1,24 @@
 """Loading raw feeds into parsed tables with a quarantine for bad lines.
 
-Each load is one scan and one write: parsed and rejected rows go to the same
-dataset partitioned by ``kind`` (and the log table also by ``day``) with
-dynamic partition overwrite. Spark's commit protocol publishes a write only
-when every task has finished, so a load stopped midway leaves nothing
-visible, and running it again (or after a stop) replaces exactly the
-partitions it produces: no duplicates and no gaps. Re-delivered copies of a
-file position are removed before the write.
+Each load appends one folder of its own: parsed and rejected rows partitioned by
+``kind`` (and the log table also by ``day``). File positions that an earlier
+load has written are left out first, so loading the same rows again, in full or
+in part, adds nothing twice, and no load touches the rows of another. Readers see
+a load only once Spark has committed it, so one that stopped midway is simply run
+again.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usage_analytics.functions import logfields as lf
 from usage_analytics.operators import ratings as r
 from usage_analytics.session import fresh_dir
+from usage_analytics.sources.epochs import read_batches
 from usage_analytics.sources.tables import read_table
 
 POSITION = ["source_file", "line_no"]
@@ -52,28 +54,30 @@ def parse_access_log(raw: DataFrame) -> DataFrame:
     ).withColumn("kind", F.when(F.size("failed") == 0, "parsed").otherwise("quarantine"))
 
 
+QUARANTINE = "line string, failed array<string>, kind string"
+LOG_SCHEMA = f"source_file string, line_no bigint, host string, url string, hour string, status int, size bigint, received_at timestamp, {QUARANTINE}, day string"
+RATING_SCHEMA = f"source_file string, line_no bigint, user_id int, item_id int, rating float, rated_at timestamp, {QUARANTINE}"
+
+
+def _append(rows: DataFrame, out_path: str, schema: str, by: list[str]) -> DataFrame:
+    """Add the rows whose file position is new as one load, and return all committed loads."""
+    spark = rows.sparkSession
+    loaded = read_batches(spark, out_path, "load", schema).select(*POSITION)
+    # Rebalancing gives each partition few files, and splits a hot day over several tasks.
+    new = rows.join(loaded, POSITION, "left_anti").hint("rebalance", *by)
+    new.write.partitionBy(*by).parquet(f"{out_path}/load={time.time_ns()}")
+    return read_batches(spark, out_path, "load", schema)
+
+
 def ingest_access_log(raw: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write ``<out>/kind=parsed/day=...`` and ``<out>/kind=quarantine``; return both tables.
+    """Load raw lines into the table at ``out_path``; return its parsed rows and its quarantine.
 
-    Safe to run again: the same input always rewrites the same partitions.
+    Safe to run again, and with any mix of new and already loaded rows.
     """
-    parsed = parse_access_log(raw)
-    out = parsed.select(
-        *LOG_COLUMNS, "line", "failed", "kind",
-        F.when(F.col("kind") == "parsed", F.col("day")).alias("part_day"),
-    ).drop("day").withColumnRenamed("part_day", "day")
-    # No repartition by day: a hot day would become one writing task. Each task
-    # writes the partitions its own input rows fall into.
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("kind", "day")
-        .parquet(out_path)
-    )
-    spark = raw.sparkSession
-    table = spark.read.parquet(f"{out_path}/kind=parsed").select(*LOG_COLUMNS)
-    quarantine = spark.read.parquet(f"{out_path}/kind=quarantine").select(*POSITION, "line", "failed")
-    return table, quarantine
+    rows = parse_access_log(raw).select(*LOG_COLUMNS, "line", "failed", "kind")
+    table = _append(rows, out_path, LOG_SCHEMA, ["kind", "day"])
+    quarantine = table.where("kind = 'quarantine'").select(*POSITION, "line", "failed")
+    return table.where("kind = 'parsed'").select(*LOG_COLUMNS), quarantine
 
 
 def parse_rating_feed(raw: DataFrame) -> DataFrame:
@@ -96,18 +100,11 @@ def parse_rating_feed(raw: DataFrame) -> DataFrame:
 
 
 def ingest_ratings(raw: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write ``<out>/kind=parsed`` (ratings with times) and ``<out>/kind=quarantine``; return both."""
-    parsed = parse_rating_feed(raw).select(*RATING_COLUMNS, "line", "failed", "kind")
-    (
-        parsed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("kind")
-        .parquet(out_path)
-    )
-    spark = raw.sparkSession
-    table = spark.read.parquet(f"{out_path}/kind=parsed").select(*RATING_COLUMNS)
-    quarantine = spark.read.parquet(f"{out_path}/kind=quarantine").select(*POSITION, "line", "failed")
-    return table, quarantine
+    """Load rating feed lines into the table at ``out_path``; return its ratings and its quarantine."""
+    rows = parse_rating_feed(raw).select(*RATING_COLUMNS, "line", "failed", "kind")
+    table = _append(rows, out_path, RATING_SCHEMA, ["kind"])
+    quarantine = table.where("kind = 'quarantine'").select(*POSITION, "line", "failed")
+    return table.where("kind = 'parsed'").select(*RATING_COLUMNS), quarantine
 
 
 def ingest_access_log_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,3 +146,11 @@ def approx_top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_size_quantiles(_log(spark, data_dir))
+
+
+def status_by_url_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.status_by_url_class(_log(spark, data_dir))
+
+
+def host_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_events.host_retention(_log(spark, data_dir))

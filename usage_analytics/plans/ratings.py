@@ -75,8 +75,8 @@ def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.attach_titles(profile, _items(spark, data_dir)).select("user_id", "item_id", "rating", "title")
 
 
-def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _latest(spark, data_dir)
+def rating_time_decay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return r.rating_time_decay_stats(_latest(spark, data_dir))
 
 
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,3 +104,13 @@ def als_rank_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.rank_search(_ratings(spark, data_dir))
 
 
+
+
+def recommendation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both recommendation jobs as text lines: 'Movie Id : <item_id> -> <title>', by rank."""
+    line = F.concat(F.lit("Movie Id : "), F.col("item_id").cast("string"), F.lit(" -> "), F.coalesce("title", F.lit("")))
+    reports = [
+        job(spark, data_dir).select(F.lit(job.__name__).alias("report"), F.col("rank").alias("pos"), line.alias("line"))
+        for job in (recommend_explicit, recommend_implicit)
+    ]
+    return reports[0].union(reports[1])

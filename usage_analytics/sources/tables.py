@@ -35,48 +35,11 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; known tables are read with their fixed schema.
-
-    A scan that yields fewer splits than the cluster has cores (a small table
-    stored as one file with one row group, between 1 MiB and 1 GiB) is spread
-    round-robin over the cores, because the per-line parsing that follows is
-    the expensive part. Large inputs already scan in many splits and are left
-    untouched, so no shuffle is added at scale.
-    """
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``; known tables are read with their fixed schema."""
     schema = SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < cores and SPREAD_MIN_BYTES <= _scan_bytes(df) <= SPREAD_LIMIT_BYTES:
-        df = _spread(df, cores)
-    return df
-
-
-# Inputs in this size range that scan in fewer splits than there are cores are spread;
-# below it the extra stage costs more than the parsing it parallelises.
-SPREAD_MIN_BYTES = 1 << 20
-SPREAD_LIMIT_BYTES = 1 << 30
-
-
-def _scan_bytes(df: DataFrame) -> int:
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _pass_through(batches):
-    yield from batches
-
-
-def _spread(df: DataFrame, parts: int) -> DataFrame:
-    """Round-robin the rows over ``parts`` tasks behind an identity Arrow stage.
-
-    Round-robin keeps the plan deterministic, so branches of one query that read
-    the same table share the exchange. The identity stage stops Catalyst from
-    pushing the callers' parsing filters below the exchange, where they would
-    run in the single scan task.
-    """
-    return df.repartition(parts).mapInArrow(_pass_through, df.schema)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
