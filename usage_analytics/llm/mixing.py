@@ -76,11 +76,11 @@ def reading_plan(docs: DataFrame, entropy: float | None = None, most_repeats: fl
     tokens = (F.regexp_count(text_of(), F.lit(r"\S+")) + 1).cast("bigint").alias("tokens")
     slim = stored(docs.select(F.col("doc_id"), F.col("source"), tokens), "mixing-tokens")
     sources = slim.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("docs"))
-    total = sources.agg(F.sum("tokens").alias("total"), F.max("tokens").alias("largest"))
-    shares = stored(sources.crossJoin(F.broadcast(total)).withColumn("share", F.col("tokens") / F.col("total")), "mixing-shares")
+    total, largest = sources.agg(F.sum("tokens"), F.max("tokens")).first()
+    shares = stored(sources.withColumn("share", F.col("tokens") / F.lit(total or 1)), "mixing-shares")
     exponent = fit_exponent(shares, entropy, most_repeats)
     mass = shares.agg(F.sum(F.pow("share", F.lit(exponent)))).first()[0]
-    repeats = F.pow(F.col("tokens") / F.col("largest"), F.lit(exponent - 1.0))
+    repeats = F.pow(F.col("tokens") / F.lit(largest or 1), F.lit(exponent - 1.0))
     plan = shares.select(
         "source", "tokens",
         (F.pow("share", F.lit(exponent)) / F.lit(mass)).alias("weight"),
