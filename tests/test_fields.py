@@ -202,3 +202,12 @@ def test_reports_can_fail_on_malformed_lines(spark):
 )
 def test_referrer_host(spark, line, expected):
     assert _one(spark, line, lf.referrer_host(lf.referrer("line"))) == expected
+
+
+def test_referring_site_of_a_request_without_a_path(spark):
+    from usage_analytics.operators.logs import referrer_hosts
+
+    ending = ' 200 5 "http://x.example/y" "agent/1.0"'
+    lines = [(f'a - - [-] "{request}"{ending}',) for request in ("GET", "GET /b HTTP/1.0", "GET /b")]
+    got = referrer_hosts(spark.createDataFrame(lines, "line string")).collect()
+    assert [tuple(r) for r in got] == [("x.example", 3, 1)]

@@ -173,3 +173,19 @@ def test_blocked_top_k_uneven_blocks(spark):
     right, rmat = _factors(spark, rids, 4, 6)
     got = rec.blocked_top_k(left, right, 5, blocks=2, right_blocks=5).orderBy("left_id", "rank").collect()
     assert [(g["left_id"], g["rank"], g["right_id"]) for g in got] == _brute(lmat, lids, rmat, rids, 5)
+
+
+def test_rank_search_chooses_the_smallest_error(spark):
+    rows = [(u, i, float(1 + (u * i) % 5)) for u in range(1, 25) for i in range(1, 13) if (u + i) % 3]
+    ratings = spark.createDataFrame(rows, "user_id int, item_id int, rating float")
+    found = rec.rank_search(ratings, ranks=(1, 3), reg_params=(0.1,), folds=2, max_iter=2, num_blocks=2).collect()
+    assert [(r["rank"], round(r["reg_param"], 6)) for r in found] == [(1, 0.1), (3, 0.1)]
+    assert [r["cv_rmse"] for r in found if r["chosen"]] == [min(r["cv_rmse"] for r in found)]
+
+
+def test_masked_pairs_are_never_returned(spark):
+    """Pairs of unknown ids and repeated pairs do no harm, in any chunk."""
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(1, 8)], "id int, features array<float>")
+    masks = spark.createDataFrame([(1, 7), (1, 7), (5, 6), (7, 7), (99, 1), (2, 99)], "left_id int, right_id int")
+    top = rec.blocked_top_k(rows, rows, 1, exclude_pairs=masks, blocks=1, chunk=2).collect()
+    assert {r["left_id"]: r["right_id"] for r in top} == {1: 6, 2: 7, 3: 7, 4: 7, 5: 7, 6: 7, 7: 6}

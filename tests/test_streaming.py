@@ -85,3 +85,21 @@ def test_snapshot_keeps_results(spark):
     lateness.hourly_counts_stream(spark, src2, ck2, out2, max_files=1).awaitTermination()
     got = [(r["hour_start"].hour, r["n"], r["dropped"]) for r in lateness.hourly_counts_result(spark, out2).collect()]
     assert got == [(10, 2, 0)]
+
+
+def test_hours_are_appended_once_when_they_close(spark):
+    work = fresh_dir(spark, "closed-hours")
+    src, ck, out = f"{work}/in", f"{work}/ck", f"{work}/out"
+    t0 = dt.datetime(2026, 6, 15, 12, 0)
+    batches = [["10:00:00", "10:59:00"], ["10:59:59", "11:20:00"], ["11:30:00"], ["10:58:00", "13:00:00"]]
+    appended = []
+    for i, times in enumerate(batches):
+        rows = [(_line("a", f"15/Jun/2026:{t}"), f"f{i}", n, t0 + dt.timedelta(days=i)) for n, t in enumerate(times)]
+        _write(spark, rows, src)
+        lateness.hourly_counts_stream(spark, src, ck, out, delay_seconds=1800, max_files=1).awaitTermination()
+        log = spark.read.schema(f"{lateness.HOURLY_SCHEMA}, epoch int").parquet(f"{out}/counts")
+        appended.append(sorted((r["hour_start"].hour, r["n"]) for r in log.where("n > 0").collect()))
+    # Half an hour late is allowed: 10 o'clock closes at 11:30, 11 o'clock at 12:30.
+    assert appended == [[], [], [(10, 3)], [(10, 3), (11, 2)]]
+    got = sorted((r["hour_start"].hour, r["n"], r["dropped"]) for r in lateness.hourly_counts_result(spark, out).collect())
+    assert got == [(10, 3, 1), (11, 2, 0), (13, 1, 0)]

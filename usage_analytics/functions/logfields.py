@@ -24,6 +24,8 @@ HOUR_KEY_PATTERN = r"[0-9]{2}/[A-z]{3}/[0-9]{4}:[0-9]{2}"
 ENDING_PATTERN = r"([0-9]{3}) ([0-9-]+)\r?\z"
 # Combined Log Format ending: status, size, then the quoted referrer and user agent.
 COMBINED_ENDING_PATTERN = r'([0-9]{3}) ([0-9-]+) "([^"]*)" "([^"]*)"\r?\z'
+# The request of such a line: up to its own closing quote, not that of the agent.
+COMBINED_REQUEST_PATTERN = r'(?s)"(.+)" [0-9]{3} [0-9-]+ "[^"]*" "[^"]*"\r?\z'
 # Host part of an absolute referrer URL.
 REFERRER_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)"
 # Bracketed local time with its UTC offset: [dd/Mon/yyyy:HH:mm:ss +hhmm] (fixed width).
@@ -95,6 +97,11 @@ def referrer(line: str | Column = "line") -> Column:
     return F.when(_col(line).rlike(COMBINED_ENDING_PATTERN), F.regexp_extract(_col(line), COMBINED_ENDING_PATTERN, 3))
 
 
+def combined_request(line: str | Column = "line") -> Column:
+    """The request of a Combined Log Format line; NULL for others and for an empty request."""
+    return _nonempty(F.regexp_extract(_col(line), COMBINED_REQUEST_PATTERN, 1))
+
+
 def referrer_host(ref: str | Column) -> Column:
     """Lower-cased host of an absolute referrer URL, or NULL ('-', relative or empty referrers)."""
     return _nonempty(F.lower(F.regexp_extract(_col(ref), REFERRER_HOST_PATTERN, 1)))

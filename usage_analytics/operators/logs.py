@@ -262,7 +262,8 @@ def referrer_hosts(access_log: DataFrame) -> DataFrame:
     distinct URL paths those lines asked for.
     """
     df = access_log.select(
-        lf.referrer_host(lf.referrer("line")).alias("referrer_host"), lf.url("line").alias("url")
+        lf.referrer_host(lf.referrer("line")).alias("referrer_host"),
+        F.nullif(lf.url_of_request(lf.combined_request("line")), F.lit("")).alias("url"),
     ).where(F.col("referrer_host").isNotNull())
     return df.groupBy("referrer_host").agg(
         F.count(F.lit(1)).alias("requests"), F.countDistinct("url").alias("urls")

@@ -96,10 +96,13 @@ def _score_blocks(k: int, exclude_self: bool, chunk: int):
         rid, rmat = rid[order], rmat[order]
         lid_all = left["id"].to_numpy(dtype=np.int64)
         lmat_all = np.vstack(left["features"].to_numpy()).astype(np.float64)
-        pos_of = pd.Series(np.arange(len(rid)), index=rid)
-        mask_pairs = None
-        if masked is not None and not masked.empty:
-            mask_pairs = masked.groupby("left_id")["right_id"].apply(list).to_dict()
+        # Places of the masked pairs in the score matrix, by row.
+        mask_row = pd.Index(lid_all).get_indexer(masked["left_id"].to_numpy(dtype=np.int64))
+        mask_col = pd.Index(rid).get_indexer(masked["right_id"].to_numpy(dtype=np.int64))
+        known = (mask_row >= 0) & (mask_col >= 0)
+        mask_row, mask_col = mask_row[known], mask_col[known]
+        by_row = np.argsort(mask_row, kind="stable")
+        mask_row, mask_col = mask_row[by_row], mask_col[by_row]
         out = []
         kk = min(k + (1 if exclude_self else 0), len(rid))
         for start in range(0, len(lid_all), chunk):
@@ -108,11 +111,8 @@ def _score_blocks(k: int, exclude_self: bool, chunk: int):
             if exclude_self:
                 same = lid[:, None] == rid[None, :]
                 scores[same] = -np.inf
-            if mask_pairs:
-                for row, user in enumerate(lid):
-                    hit = mask_pairs.get(int(user))
-                    if hit:
-                        scores[row, pos_of.reindex(hit).dropna().astype(int).to_numpy()] = -np.inf
+            low, high = np.searchsorted(mask_row, [start, start + chunk])
+            scores[mask_row[low:high] - start, mask_col[low:high]] = -np.inf
             top = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
             vals = np.take_along_axis(scores, top, axis=1)
             keep = np.isfinite(vals)
@@ -256,6 +256,7 @@ def rank_search(
     folds: int = 3,
     seed: int = 42,
     max_iter: int = 10,
+    num_blocks: int = 10,
 ) -> DataFrame:
     """Cross-validated RMSE for every (rank, regParam); the best pair is flagged ``chosen``.
 
@@ -271,7 +272,7 @@ def rank_search(
     )
     estimator = ALS(
         userCol="user_id", itemCol="item_id", ratingCol="rating", maxIter=max_iter, seed=seed,
-        coldStartStrategy="drop", nonnegative=False,
+        coldStartStrategy="drop", nonnegative=False, numUserBlocks=num_blocks, numItemBlocks=num_blocks,
     )
     grid = ParamGridBuilder().addGrid(estimator.rank, list(ranks)).addGrid(estimator.regParam, list(reg_params)).build()
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")

@@ -50,12 +50,12 @@ def minhash_signatures(latest: DataFrame, hashes: int, seed: int = 42) -> DataFr
 
 
 def approx_similar_items(
-    latest: DataFrame, bands: int = 16, rows: int = 2, min_jaccard: float = 0.5, seed: int = 42
+    latest: DataFrame, bands: int = 20, rows: int = 3, min_jaccard: float = 0.5, seed: int = 42
 ) -> DataFrame:
     """Item pairs with Jaccard index of rater sets >= ``min_jaccard``, found by MinHash LSH.
 
     A pair with index J becomes a candidate with probability
-    1 - (1 - J^rows)^bands (0.999 at J = 0.6 with the defaults); every
+    1 - (1 - J^rows)^bands (0.99 at J = 0.6 with the defaults, 0.02 at J = 0.1); every
     returned pair carries its exact index.
     """
     pairs = _raters(latest)

@@ -61,6 +61,13 @@ class MergedTable:
         self.key_schema = key_schema
         self.snapshot_schema = snapshot_schema
         self.group_of = group_of
+        self.groups: list[str] = []
+        self.cached: list[DataFrame] = []
+
+    def _hold(self, df: DataFrame) -> DataFrame:
+        """Cache ``df`` until the batch is committed."""
+        self.cached.append(df.persist())
+        return self.cached[-1]
 
     def _path(self, part: str) -> str:
         return f"{self.state_dir}/{part}"
@@ -79,28 +86,28 @@ class MergedTable:
         """Rows of the batch whose file position no earlier batch has merged (copies count once).
 
         Only the position groups of the batch's own files are read back; the
-        group list is small (one value per day or hash bucket).
+        group list is small (one value per day or hash bucket). The parsed rows are
+        held until ``commit``, so a batch reads and parses its input once.
         """
-        rows = rows.withColumn("group", self.group_of())
-        groups = [r["group"] for r in rows.select("group").distinct().collect()]
+        rows = self._hold(rows.distinct().withColumn("group", self.group_of()))
+        self.groups = [r["group"] for r in rows.select("group").distinct().collect()]
         seen = epochs.read_batches(
             self.spark, self._path("positions"), "batch", f"{POSITION_SCHEMA}, group string", below=batch_id
-        ).where(F.col("group").isin(groups))
-        return rows.distinct().join(seen.select(*POSITION), POSITION, "left_anti")
+        ).where(F.col("group").isin(self.groups))
+        return self._hold(rows.join(seen.select(*POSITION), POSITION, "left_anti"))
 
     def new_pairs(self, pairs: DataFrame, batch_id: int) -> DataFrame:
         """(key, source_file) pairs that no earlier batch has seen, with their file's group.
 
-        As for positions, only the groups of the batch's files are read back.
+        Only the groups that ``new_rows`` found for the batch are read back.
         """
         cols = [*self.keys, "source_file"]
         pairs = pairs.select(*cols).distinct().withColumn("group", self.group_of())
-        groups = [r["group"] for r in pairs.select("group").distinct().collect()]
         seen = epochs.read_batches(
             self.spark, self._path("pairs"), "batch", f"{self.key_schema}, source_file string, group string",
             below=batch_id,
-        ).where(F.col("group").isin(groups))
-        return pairs.join(seen.select(*cols), cols, "left_anti")
+        ).where(F.col("group").isin(self.groups))
+        return self._hold(pairs.join(seen.select(*cols), cols, "left_anti"))
 
     def commit(self, batch_id: int, positions: DataFrame, pairs: DataFrame | None, snapshot: DataFrame) -> None:
         epochs.write_batch(
@@ -109,6 +116,8 @@ class MergedTable:
         if pairs is not None:
             epochs.write_batch(pairs, self._path("pairs"), "batch", batch_id, partition_by=["group"])
         epochs.write_batch(snapshot, self._path("snapshot"), "batch", batch_id)
+        while self.cached:
+            self.cached.pop().unpersist()
 
 
 def _combine(prev: DataFrame, delta: DataFrame, keys: list[str], rules: dict[str, str]) -> DataFrame:
@@ -262,10 +271,16 @@ def backfill(
     batches: int = 3,
     first_id: int = 0,
 ) -> DataFrame:
-    """Merge a large input in ``batches`` bounded batches split by file; return the final table."""
-    part = F.pmod(F.xxhash64("source_file"), F.lit(batches))
+    """Merge a large input in ``batches`` bounded batches split by file; return the final table.
+
+    One pass writes the input split by batch, so that no batch scans the others' rows.
+    """
+    split = rows.withColumn("part", F.pmod(F.xxhash64("source_file"), F.lit(batches)))
+    path = fresh_dir(table.spark, "backfill")
+    split.write.partitionBy("part").parquet(path)
+    parts = table.spark.read.schema(split.schema).parquet(path)
     for i in range(batches):
-        merge(table, rows.where(part == i), first_id + i)
+        merge(table, parts.where(F.col("part") == i).drop("part"), first_id + i)
     return table.snapshot()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 
 from usage_analytics.operators import ratings as r
@@ -17,6 +18,11 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.load_items(read_table(spark, data_dir, "item_lines"))
 
 
+def _written_factors(model: ALSModel) -> DataFrame:
+    """Factors in the shared checkpoint folder: scoring reads them more than once, and nothing stays cached."""
+    return rec.factors(model).checkpoint()
+
+
 def fit_explicit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explicit factors (rank 15, 10 iterations, regularisation 0.01) as (side, id, features)."""
     return rec.factors(rec.fit(_ratings(spark, data_dir)))
@@ -30,7 +36,7 @@ def fit_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty best items of every rated user from the explicit model, rated items allowed."""
     ratings = _ratings(spark, data_dir)
-    model_factors = rec.factors(rec.fit(ratings))
+    model_factors = _written_factors(rec.fit(ratings))
     return rec.recommend(model_factors, ratings.select("user_id"), k=20)
 
 
@@ -38,13 +44,13 @@ def _new_user_recommendations(ratings: DataFrame, profile: DataFrame, items: Dat
     """Fit on ratings plus the profile and rank items for the profile's user.
 
     ``ratings`` is cached while the profile is derived and the model fitted,
-    then released; the model's factors stay cached for the scoring.
+    then released.
     """
     try:
         model = rec.fit(r.add_profile(ratings, profile), implicit=implicit)
     finally:
         ratings.unpersist()
-    model_factors = rec.factors(model).persist()
+    model_factors = _written_factors(model)
     top = rec.recommend(model_factors, profile.select("user_id").distinct(), k=20)
     titled = r.attach_titles(top, items)
     return titled.select("user_id", "rank", "item_id", "title", "score")
@@ -77,19 +83,19 @@ def recommend_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated items for every user from the explicit model."""
     ratings = _ratings(spark, data_dir)
-    model_factors = rec.factors(rec.fit(ratings)).persist()
+    model_factors = _written_factors(rec.fit(ratings))
     return rec.recommend_all_users(model_factors, ratings, k=10)
 
 
 def recommend_users_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best users for every item from the explicit model."""
-    model_factors = rec.factors(rec.fit(_ratings(spark, data_dir))).persist()
+    model_factors = _written_factors(rec.fit(_ratings(spark, data_dir)))
     return rec.recommend_users_for_items(model_factors, k=10)
 
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most cosine-similar items of every item, from explicit item factors."""
-    model_factors = rec.factors(rec.fit(_ratings(spark, data_dir))).persist()
+    model_factors = _written_factors(rec.fit(_ratings(spark, data_dir)))
     return rec.similar_items(model_factors, k=10)
 
 
@@ -104,8 +110,6 @@ def als_rank_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.rank_search(_ratings(spark, data_dir))
 
 
-
-
 def recommendation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both recommendation jobs as text lines: 'Movie Id : <item_id> -> <title>', by rank."""
     line = F.concat(F.lit("Movie Id : "), F.col("item_id").cast("string"), F.lit(" -> "), F.coalesce("title", F.lit("")))

@@ -53,3 +53,11 @@ def read_batches(spark: SparkSession, table: str, key: str, schema: str, below:
         return spark.createDataFrame([], f"{schema}, {key} bigint")
     paths = [f"{table}/{key}={i}" for i in ids]
     return spark.read.option("basePath", table).schema(f"{schema}, {key} bigint").parquet(*paths)
+
+
+def read_batch(spark: SparkSession, table: str, key: str, batch_id: int, schema: str) -> DataFrame:
+    """The rows of one batch; none if it was not committed."""
+    path = f"{table}/{key}={batch_id}"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

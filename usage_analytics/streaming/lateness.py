@@ -7,30 +7,32 @@ between micro-batches and also drops rows that sit exactly on it, so the rule
 is applied in ``foreachBatch`` instead:
 
 * the micro-batch is reduced to one row per arrival time with its largest
-  event time (bounded by the number of files per trigger, hence broadcast);
-* a running maximum over earlier arrivals of the batch, combined with the
-  largest event time of all earlier batches (persisted per epoch), gives each
-  arrival its watermark;
-* kept and late rows are counted per key and written as additive deltas to an
-  epoch-keyed changelog.
-
-The state carried between batches is one timestamp per epoch. Every write is
-keyed by the epoch id, so a replayed batch replaces its own earlier output.
+  event time;
+* a running maximum over earlier arrivals of the batch (within each day, and
+  over the days before), combined with the largest event time of all earlier
+  batches, gives each arrival its watermark;
+* hourly counts are appended once their hour can no longer change, and only
+  the hours still open are carried to the next batch; minute counts are
+  written as additive deltas.
+
+Every write is keyed by the epoch id, so a replayed batch replaces its own
+earlier output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import WindowSpec
 
 from usage_analytics.functions import logfields as lf
 from usage_analytics.sources import epochs
 from usage_analytics.sources.tables import ACCESS_LOG_SCHEMA
 from usage_analytics.streaming.counts import read_files
-from usage_analytics.streaming.sinks import summed_values
+from usage_analytics.streaming.sinks import read_changelog
 
 HOURLY_SCHEMA = "hour_start timestamp, n bigint, dropped bigint"
 MINUTE_SCHEMA = "host string, minute timestamp, n bigint"
@@ -39,21 +41,34 @@ MINUTE_DELTA_SCHEMA = f"{MINUTE_SCHEMA}, d bigint"
 ALERT_SCHEMA = "host string, minute timestamp, n bigint"
 
 
+def _seconds(count: int) -> Column:
+    return F.expr(f"INTERVAL {int(count)} SECONDS")
+
+
 def mark_late(batch: DataFrame, state_dir: str, epoch_id: int, delay_seconds: int) -> DataFrame:
     """Rows of one micro-batch with ``late`` set by the per-arrival watermark; records the new maximum."""
     spark = batch.sparkSession
     rows = batch.where(F.col("received_at").isNotNull()).select(
         "received_at", "line", lf.event_time("line").alias("event_time")
     ).where(F.col("event_time").isNotNull())
-    prior = epochs.read_batches(spark, f"{state_dir}/max_event", "epoch", "max_event timestamp", below=epoch_id)
+    prior = epochs.read_batch(spark, f"{state_dir}/max_event", "epoch", epoch_id - 1, "max_event timestamp")
     prior_max = prior.select(F.max("max_event")).scalar()
-    arrivals = rows.groupBy("received_at").agg(F.max("event_time").alias("arrival_max"))
-    before = F.max("arrival_max").over(Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1))
-    marks = arrivals.select(
+    arrivals = rows.groupBy("received_at").agg(F.max("event_time").alias("arrival_max")).withColumn(
+        "day", F.floor(F.unix_seconds("received_at") / 86400)
+    )
+
+    def before(window: WindowSpec) -> Column:
+        return F.max("arrival_max").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    # Only this window, over one row per day, is not partitioned.
+    days = arrivals.groupBy("day").agg(F.max("arrival_max").alias("arrival_max"))
+    days = days.select("day", before(Window.orderBy("day")).alias("earlier_days"))
+    same_day = arrivals.withColumn("same_day", before(Window.partitionBy("day").orderBy("received_at")))
+    marks = same_day.join(days, "day").select(
         "received_at",
-        (F.greatest(prior_max, before) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("watermark"),
+        (F.greatest(prior_max, F.col("earlier_days"), F.col("same_day")) - _seconds(delay_seconds)).alias("watermark"),
     )
-    marked = rows.join(F.broadcast(marks), "received_at").withColumn(
+    marked = rows.join(marks, "received_at").withColumn(
         "late", F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False))
     )
     new_max = rows.agg(F.max("event_time").alias("m")).select(F.greatest(prior_max, F.col("m")).alias("max_event"))
@@ -79,31 +94,45 @@ def hourly_counts_stream(
     spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
     delay_seconds: int = 7200, max_files: int | None = None,
 ) -> StreamingQuery:
-    """Kept and late lines per UTC event-time hour, as additive deltas in ``<out>/counts``."""
+    """Kept and late lines per UTC event-time hour.
+
+    ``<out>/counts`` gets an hour's kept lines once, when the watermark has passed its end, and
+    late lines as they come. ``<out>/open`` carries the hours that can still change.
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         marked = mark_late(batch, out_dir, epoch_id, delay_seconds)
-        deltas = marked.groupBy(lf.utc_floor("event_time", 3600).alias("hour_start")).agg(
+        arrived = marked.groupBy(lf.utc_floor("event_time", 3600).alias("hour_start")).agg(
             F.count(F.when(~F.col("late"), 1)).alias("n"),
             F.count(F.when(F.col("late"), 1)).alias("dropped"),
         )
-        epochs.write_batch(deltas, f"{out_dir}/counts", "epoch", epoch_id)
+        carried = epochs.read_batch(spark, f"{out_dir}/open", "epoch", epoch_id - 1, HOURLY_SCHEMA)
+        newest = epochs.read_batch(spark, f"{out_dir}/max_event", "epoch", epoch_id, "max_event timestamp")
+        watermark = newest.select(F.max("max_event") - _seconds(delay_seconds)).scalar()
+        closed = F.coalesce(F.col("hour_start") + _seconds(3600) <= watermark, F.lit(False))
+        hours = _summed_hours(arrived.unionByName(carried)).withColumn("closed", closed).persist()
+        still_open = hours.where(~F.col("closed")).select("hour_start", "n", F.lit(0).cast("bigint").alias("dropped"))
+        final = hours.select("hour_start", F.when(F.col("closed"), F.col("n")).otherwise(0).alias("n"), "dropped")
+        # The counts come last: readers take the open hours of the newest epoch that has counts.
+        epochs.write_batch(still_open, f"{out_dir}/open", "epoch", epoch_id)
+        epochs.write_batch(final.where("n > 0 or dropped > 0"), f"{out_dir}/counts", "epoch", epoch_id)
+        hours.unpersist()
         batch.unpersist()
 
     return _start(spark, source_dir, checkpoint_dir, handle, "hourly_counts", max_files)
 
 
-def hourly_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return summed_values(spark, f"{out_dir}/counts", HOURLY_SCHEMA, ["hour_start"])
+def _summed_hours(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("hour_start").agg(F.sum("n").alias("n"), F.sum("dropped").alias("dropped"))
 
 
-def final_hours(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Hours that can no longer change: they end before the current watermark."""
-    current = epochs.read_batches(spark, f"{out_dir}/max_event", "epoch", "max_event timestamp")
-    limit = current.select(F.max("max_event") - F.expr("INTERVAL 2 HOURS")).scalar()
-    result = hourly_counts_result(spark, out_dir)
-    return result.where(F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= limit)
+def hourly_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every hour so far: those appended when they closed and those still open."""
+    done = epochs.committed_ids(spark, f"{out_dir}/counts", "epoch")
+    still_open = epochs.read_batch(spark, f"{out_dir}/open", "epoch", done[-1] if done else -1, HOURLY_SCHEMA)
+    appended = read_changelog(spark, f"{out_dir}/counts", HOURLY_SCHEMA).drop("epoch")
+    return _summed_hours(appended.unionByName(still_open))
 
 
 def rate_alerts_stream(
