@@ -142,13 +142,15 @@ def commonness(measured: DataFrame) -> np.ndarray:
 
 #: A shingle shared by more sets than this links them to one of them instead of to each other.
 FEW = 16
+#: Sizes travel as whole eighths of powers of two; those of similar sets are no further apart.
+LEVELS_APART = math.floor(8 * math.log2(100 / PERCENT)) + 1
 POSTED = "part int, hub boolean, tokens binary, vertices binary, sizes binary"
 MET = "a bigint, b bigint, shared bigint, least bigint"
 
 
-def _runs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of sorted tokens: where each entry's run starts, and how long that run is."""
-    first = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+def _runs(tokens: np.ndarray, gaps: np.ndarray | bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Of sorted tokens: where each entry's run starts, and how long that run is; ``gaps`` start runs as well."""
+    first = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]) | gaps)
     lengths = np.diff(np.append(first, len(tokens)))
     return np.repeat(first, lengths), np.repeat(lengths, lengths)
 
@@ -197,23 +199,32 @@ def _post(common, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
 
 def _match(part: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of sets that share tokens, with how many and how many similar sets share at least; hubs always count."""
+    """Pairs of sets that share tokens, with how many and how many similar sets share at least; hubs always count.
+
+    Sets whose sizes lie too far apart to be similar don't meet, unless one stands for others as a hub.
+    """
     tokens = np.frombuffer(b"".join(part["tokens"]), np.uint32)
     vertices = np.frombuffer(b"".join(part["vertices"]), np.int64)
-    levels = np.frombuffer(b"".join(part["sizes"]), np.uint8)
+    levels = np.frombuffer(b"".join(part["sizes"]), np.uint8).astype(np.int64)
     hubs = np.repeat(part["hub"].to_numpy(bool), [len(t) // 4 for t in part["tokens"]])
-    order = np.lexsort((vertices, tokens))
+    order = np.lexsort((vertices, levels, tokens))
     tokens, vertices, levels, hubs = tokens[order], vertices[order], levels[order], hubs[order]
-    start, length = _runs(tokens)
-    star = np.maximum.reduceat(hubs, np.unique(start))[np.searchsorted(np.unique(start), start)] | (length > FEW)
+    starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+    hubs = np.repeat(np.maximum.reduceat(hubs, starts), np.diff(np.append(starts, len(tokens))))
+    gaps = np.append(False, np.diff(levels) > LEVELS_APART) & ~hubs
+    start, length = _runs(tokens, gaps)
+    star = hubs | (length > FEW)
     least = least_shared(np.maximum(0, np.exp2(levels / 8.0) - 1).astype(np.int64))  # rounded down
-    found = [(vertices[star], vertices[start[star]], np.zeros(star.sum(), np.int64))]
+    pivots = vertices[start[star]]
+    found = [(np.minimum(vertices[star], pivots), np.maximum(vertices[star], pivots), np.zeros(len(pivots), np.int64))]
     entry = np.arange(len(tokens))
     for step in range(1, FEW):
         near = np.flatnonzero(~star & (entry + step < start + length))
         if not len(near):
             break
-        found.append((vertices[near], vertices[near + step], np.minimum(least[near], least[near + step])))
+        near = near[levels[near + step] - levels[near] <= LEVELS_APART]
+        a, b = vertices[near], vertices[near + step]
+        found.append((np.minimum(a, b), np.maximum(a, b), least[near]))
     a, b, least = (np.concatenate(c) for c in zip(*found, strict=True))
     pairs = pd.DataFrame({"a": a, "b": b, "least": least})[a != b]
     return pairs.groupby(["a", "b"], as_index=False).agg(shared=("least", "size"), least=("least", "min"))[["a", "b", "shared", "least"]]
