@@ -242,10 +242,10 @@ def link_sets(sets: list[np.ndarray], common: np.ndarray) -> np.ndarray:
     sets = [sets[i] for i in by_size]
     sizes = np.array([len(s) for s in sets])
     parts = [[first_part(s, common, order) for s in sets] for order in range(ORDERS)]
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    codes, marked = codes.reshape(-1), np.zeros(len(codes), bool)
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes, marked = codes.reshape(-1), np.zeros(len(values), bool)
     ends = np.append(0, np.cumsum(sizes))
-    flat = [np.concatenate(p) for p in parts]
+    flat = [np.searchsorted(values, np.concatenate(p)) for p in parts]
     starts = [np.append(0, np.cumsum([len(s) for s in p])) for p in parts]
     label, waiting = np.full(count, -1), np.arange(count)
     while len(waiting):
@@ -259,13 +259,16 @@ def link_sets(sets: list[np.ndarray], common: np.ndarray) -> np.ndarray:
             for order in range(ORDERS):
                 if not len(near):
                     break
-                own, begin = parts[order][one], starts[order]
+                first, begin = flat[order], starts[order]
+                own = first[begin[one] : begin[one + 1]]
+                marked[own] = True
                 if len(near) * 4 > high - low:
-                    stretch = np.isin(flat[order][begin[low] : begin[high]], own)
-                    met = np.add.reduceat(stretch, begin[low:high] - begin[low], dtype=np.int64) > 0
+                    stretch = marked[first[begin[low] : begin[high]]]
+                    met = np.logical_or.reduceat(stretch, begin[low:high] - begin[low])
                     near = near[met[near - low]]
                 else:
-                    near = near[[np.isin(parts[order][i], own).any() for i in near]]
+                    near = near[[marked[first[begin[i] : begin[i + 1]]].any() for i in near]]
+                marked[own] = False
             if len(near):
                 marked[codes[ends[one] : ends[one + 1]]] = True
                 shared = np.array([np.count_nonzero(marked[codes[ends[i] : ends[i + 1]]]) for i in near])
