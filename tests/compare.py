@@ -61,14 +61,15 @@ def _sort_key(row):
     return tuple(out)
 
 
-def rows(pdf: pd.DataFrame) -> list[tuple]:
+def rows(pdf: pd.DataFrame, ordered: bool = False) -> list[tuple]:
+    """Plain values of all rows, in their own order if ``ordered``, else sorted."""
     recs = [tuple(_norm(v) for v in r) for r in pdf.astype(object).itertuples(index=False, name=None)]
-    return sorted(recs, key=_sort_key)
+    return recs if ordered else sorted(recs, key=_sort_key)
 
 
-def assert_same(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel: float = 1e-6) -> None:
+def assert_same(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel: float = 1e-6, ordered: bool = False) -> None:
     assert list(spark_pdf.columns) == list(duck_pdf.columns), (list(spark_pdf.columns), list(duck_pdf.columns))
-    a, b = rows(spark_pdf), rows(duck_pdf)
+    a, b = rows(spark_pdf, ordered), rows(duck_pdf, ordered)
     assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} expected"
     for x, y in zip(a, b):
         assert len(x) == len(y)

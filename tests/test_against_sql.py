@@ -1,11 +1,14 @@
 """Every query that has a DuckDB statement must return the same rows as that statement.
 
 Runs on the regular sf0.01 tables and on the small 'odd' copy that carries
-NULLs, repeated rows and repeated keys.
+NULLs, repeated rows and repeated keys. Where the statement ends by ordering its rows, their
+order must be the same too.
 """
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.compare import assert_same, duck
@@ -39,4 +42,4 @@ def test_matches_sql(spark, data_root, name, folder):
         # Jobs that need a non-empty input (a sampled profile) fail instead of returning nothing.
         assert expected.empty
         return
-    assert_same(got, expected)
+    assert_same(got, expected, ordered=bool(re.search(r"ORDER BY [^()]*$", sql.load(name))))
