@@ -5,6 +5,7 @@ import pytest
 from usage_analytics.llm.html_text import extract_text, main_text
 
 LONG = "This sentence is long enough to count as the running text of an article, by far."
+CARDS = "<article><h2><a href='/1'>Another story</a></h2><p>What it says.</p></article>" * 12
 
 
 @pytest.mark.parametrize(
@@ -21,6 +22,13 @@ LONG = "This sentence is long enough to count as the running text of an article,
         ("<article>a &lt;b&gt; 1 < 2 <!-- <p>no</p> --> &#233;</article>", "a <b> 1 < 2 é"),
         ('<article><p title="a > b">t</p></article>', "t"),
         ("<nav>only a menu</nav>", ""),
+        (f"{CARDS}<div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p><p>End.</p></div>{CARDS}", f"Title {LONG} {LONG} End."),
+        (f"<div><p>{LONG}</p><p>{LONG}</p></div><aside class=related>{CARDS}</aside>", f"{LONG} {LONG}"),
+        (f"<div><p>{LONG}</p><p>{LONG}</p></div><div id='comments'><article>{LONG * 9}</article><article>no</article></div>", f"{LONG} {LONG}"),
+        (f"<div><p>{LONG}</p></div><aside><ol class='comment-list'><li><article>{LONG * 9}</article></ol></aside>", LONG),
+        (f"<div class='has-comments'><article><p>{LONG}</p><p>x</p></article></div>", f"{LONG} x"),
+        (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><p>{LONG}</p><p>{LONG}</p></article><p>{LONG}</p>", " ".join([LONG] * 5)),
+        (f"<p>A note of one line.</p><article><p>x</p><p>{LONG}</p><p>y</p></article><p>Another note.</p>", f"x {LONG} y"),
     ],
 )
 def test_pages(page, text):

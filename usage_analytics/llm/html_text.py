@@ -2,9 +2,12 @@
 
 A page's markup is stripped so that every block element leaves one line. The text lengths
 of the lines are summed over a sliding window; the text begins where that sum surges and
-ends where it dives for good, and everything between is kept. Lines of menus, notices and
-other parts that are never the article weigh nothing, links outside the article count
-half, and lines inside an article element always count as dense.
+ends where it dives for good, and everything between is kept. Menus, notices, reader
+comments and other parts that are never the article are left out, and links count half.
+
+Article elements only settle the edges: where the densest text is in one of them, their
+lines are kept whatever their length. Where it is outside of them, as on pages that use
+them for teasers, the text neither begins nor ends in an element that is much less dense.
 """
 
 from __future__ import annotations
@@ -42,18 +45,29 @@ ASIDE_WORDS = re.compile(
     r"|social|widget|toolbar|login|signup|complementary|contentinfo|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words that mark a block of reader comments, but not a page that merely has one.
+COMMENTS = re.compile(r"(?:^|\s|(?<!has)(?<!with)(?<!no)[_-])(?:comments?|disqus|replies)(?:$|\s|[_-](?!open|closed))", re.IGNORECASE)
 WINDOW = 3
-#: A window of lines with this much text starts the article where no article element marks it.
+#: A window of lines with this much text starts the article where no article element holds it.
 SURGE = 60
 
 
 @dataclass
 class Line:
-    """One line of stripped markup: its pieces of text, how much of it is links, and whether an article element holds it."""
+    """One line of stripped markup: its pieces of text, how much of it is links, and the number of the outermost article element around it."""
 
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
-    inside: bool = False
+    article: int = 0
+
+
+def _named(words: re.Pattern[str], attributes: str) -> bool:
+    return any(words.search(value.strip("\"'")) for value in NAMED.findall(attributes))
+
+
+def _comments(name: str, attributes: str) -> bool:
+    """Whether the element is a block of reader comments; a paragraph can't hold one."""
+    return name not in ARTICLE | INLINE | VOID | {"body", "html", "p"} and _named(COMMENTS, attributes)
 
 
 def _set_aside(name: str, attributes: str, in_article: bool) -> bool:
@@ -61,21 +75,22 @@ def _set_aside(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in ARTICLE or name in INLINE or name in VOID or name in ("body", "html"):
         return False
-    return any(ASIDE_WORDS.search(value.strip("\"'")) for value in NAMED.findall(attributes))
+    return _named(ASIDE_WORDS, attributes)
 
 
 def strip_markup(page: str) -> list[Line]:
     """The page's lines outside of menus, notices and the like, one per block element."""
     lines, at = [Line()], 0
-    aside, depth, articles, link, begun = "", 0, 0, False, False
+    asides: list[tuple[str, int, bool]] = []  # name, depth, whether it is comments; the innermost comes last
+    articles, begun, link = 0, 0, False
     while True:
         tag = MARKUP.search(page, at)
-        if not aside:
+        if not asides:
             piece = page[at : tag.start() if tag else len(page)]
             if piece:
                 lines[-1].pieces.append(piece)
                 lines[-1].linked += len(piece) * link
-                lines[-1].inside |= articles > 0
+                lines[-1].article = lines[-1].article or begun * (articles > 0)
         if not tag:
             return lines
         at, name = tag.end(), (tag[2] or "").lower()
@@ -85,13 +100,18 @@ def strip_markup(page: str) -> list[Line]:
         if opens and name in RAW:
             closing = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = closing.end() if closing else len(page)
-        elif aside and (begun or not opens or name not in ARTICLE):  # the article ends an unclosed menu
-            depth += (name == aside) * (1 if opens else -1 if tag[1] else 0)
-            aside = aside if depth else ""
+        elif asides and (begun or asides[-1][2] or not opens or name not in ARTICLE):  # the first article ends an unclosed menu
+            aside, depth, comments = asides[-1]
+            if opens and not comments and _comments(name, tag[3]):
+                asides.append((name, 1, True))
+            elif name == aside:
+                depth += 1 if opens else -1 if tag[1] else 0
+                asides[-1:] = [(aside, depth, comments)] if depth else []
         elif opens and _set_aside(name, tag[3], articles > 0):
-            aside, depth = (name, 1)
+            asides = [(name, 1, _comments(name, tag[3]))]
         elif name in ARTICLE:
-            aside, begun, articles = "", True, max(0, articles + (1 if opens else -1))
+            asides, begun = [], begun + (opens and not articles)
+            articles = max(0, articles + (1 if opens else -1))
         elif name == "a":
             link = opens
         if name not in INLINE:
@@ -105,16 +125,23 @@ def main_text(page: str) -> str:
         text = " ".join(html.unescape("".join(line.pieces)).split())
         if text:
             found.append((text, line))
-    # Lines of an article element are dense whatever their length; without one, links count half.
-    marked = any(line.inside for _, line in found)
-    weights = [SURGE * line.inside if marked else max(0, len(text) - line.linked // 2) for text, line in found]
-    sums = [sum(weights[max(0, i - WINDOW + 1) : i + 1]) for i in range(len(weights))]
-    surge = min(SURGE, max(sums, default=0))
-    dense = [i for i, total in enumerate(sums) if total >= surge and weights[i]]
+    held = [line.article for _, line in found]
+    weights = [max(0, len(text) - line.linked // 2) for text, line in found]
+    # A window ends where an article element does, so that teasers gain nothing from the text beside them.
+    sums = [sum(weights[j] for j in range(max(0, i - WINDOW + 1), i + 1) if held[j] == held[i]) for i in range(len(found))]
+    mass, peaks = dict.fromkeys(held, 0), dict.fromkeys(held, 0)
+    for article, weight, total in zip(held, weights, sums, strict=True):
+        mass[article] += weight * total
+        peaks[article] = max(peaks[article], total)
+    if max((mass[article] for article in mass if article), default=-1) >= mass.get(0, 0):
+        return " ".join(text for text, line in found if line.article)
+    surge = min(SURGE, peaks.get(0, 0))
+    region = [weight > 0 and 2 * peaks[article] >= peaks[0] for article, weight in zip(held, weights, strict=True)]
+    dense = [i for i, total in enumerate(sums) if total >= surge and region[i]]
     if not dense:
         return ""
     start = dense[0]
-    while not marked and start and weights[start - 1] and start > dense[0] - WINDOW + 1:
+    while start and region[start - 1] and start > dense[0] - WINDOW + 1:
         start -= 1
     return " ".join(text for (text, _), weight in zip(found[start : dense[-1] + 1], weights[start:], strict=False) if weight)
 
