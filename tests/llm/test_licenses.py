@@ -40,6 +40,8 @@ def test_phrases(spark):
         ("see https://creativecommons.org/licenses/by-sa/4.0/ and the zlib license", "cc-by-sa,zlib"),
         ("GNU Lesser General Public Licence version 2.1 text", "lgpl-2.1"),
         ("released under a licence of our own", "unspecified"),
+        ("Photo: Creative Commons Attribution-ShareAlike 4.0", "cc-by-sa"),
+        ("GNU GFDL", "gfdl"),
         ("nothing to see", ""),
     ],
 )
@@ -48,6 +50,26 @@ def test_rules(spark, text, labels):
     assert row.labels == labels
 
 
+def spelled(pattern):
+    """Every text that a rule's pattern matches."""
+    part = re.search(r"\(\?:([^()]*)\)(\??)|\[([^]]*)\](\??)|([^()])(\?)", pattern)
+    if not part:
+        return {pattern}
+    listed = re.sub("(.)-(.)", lambda m: "".join(map(chr, range(ord(m[1]), ord(m[2]) + 1))), part[3] or part[5] or "")
+    choices = part[1].split("|") if part[1] is not None else list(listed)
+    choices += [""] * bool(part[2] or part[4] or part[6])
+    return {text for choice in choices for text in spelled(pattern[: part.start()] + choice + pattern[part.end() :])}
+
+
+#: Names, tags and addresses with nothing around them; statements of a licence hold its name.
+ALONE = sorted({(text, rule.label) for rule in rules() if rule.rank != 3 for text in spelled(rule.pattern)})
+
+
+def test_every_match_has_a_hint():
+    assert all(re.fullmatch("[a-z0-9 ]+", text) for text, _ in ALONE)
+    assert [text for text, _ in ALONE if not any(hint in f" {text} " for hint in licenses.HINTS)] == []
+
+
 def test_every_pattern_compiles_and_empty_table(spark):
     assert len(rules()) > 200
     for rule in rules():

@@ -22,7 +22,7 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 
 ABBREVIATIONS = {"gpl", "lgpl", "agpl", "bsd", "cc0", "0bsd"}
 #: Every text that any rule matches has one of these.
-HINTS = ["licens", "licenc", "gpl", "spdx", " cc ", "cc0", " bsd", " mit no ", " apache 2", " org ", "public domain", "rights reserved", " mpl ", " mplv2", "wtfpl", "eupl", "odbl", "cddl", " under ", " net "]
+HINTS = ["licens", "licenc", "gpl", "gfdl", "creative commons", "spdx", " cc ", "cc0", " bsd", " mit no ", " apache 2", " org ", "public domain", "rights reserved", " mpl ", " mplv2", "wtfpl", "eupl", "odbl", "cddl", " under ", " net "]
 
 
 def words_of(text: Column) -> Column:
