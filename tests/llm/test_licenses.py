@@ -42,6 +42,7 @@ def test_phrases(spark):
         ("released under a licence of our own", "unspecified"),
         ("Photo: Creative Commons Attribution-ShareAlike 4.0", "cc-by-sa"),
         ("GNU GFDL", "gfdl"),
+        ("released under the FreeBSD License", "bsd-2-clause"),
         ("nothing to see", ""),
     ],
 )
@@ -70,6 +71,12 @@ def test_every_match_has_a_hint():
     assert [text for text, _ in ALONE if not any(hint in f" {text} " for hint in licenses.HINTS)] == []
 
 
+def test_every_name_tag_and_address_alone(spark):
+    found = licenses.scan(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(ALONE)], "doc_id bigint, text string")).collect()
+    assert len(found) == len(ALONE)
+    assert [ALONE[row.doc_id] for row in found if ALONE[row.doc_id][1] not in row.labels.split(",")] == []
+
+
 def test_every_pattern_compiles_and_empty_table(spark):
     assert len(rules()) > 200
     for rule in rules():

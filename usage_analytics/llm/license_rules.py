@@ -11,7 +11,8 @@ from dataclasses import dataclass
 V = r"(?:version |v )?"
 #: label, keyword, name patterns, identifier, address ("" where there is none)
 LICENCES = [
-    ("mit", "mit", ["mit license", "mit licence", "mit x11 license", "expat license"], "mit", "opensource org licenses mit"),
+    ("mit", "mit", ["mit license", "mit licence", "mit x11 license"], "mit", "opensource org licenses mit"),
+    ("mit", "expat", ["expat license"], "", ""),
     ("mit-0", "mit", ["mit no attribution(?: license)?", "mit license no attribution"], "mit 0", "opensource org licenses mit 0"),
     ("apache-2.0", "apache", [f"apache (?:software )?licen[sc]e {V}2(?: 0)?", "apache 2(?: 0)? licen[sc]e"], "apache 2 0", "apache org licenses license 2 0"),
     ("apache-1.1", "apache", [f"apache (?:software )?licen[sc]e {V}1 1"], "apache 1 1", "apache org licenses license 1 1"),
@@ -32,7 +33,8 @@ LICENCES = [
     ("agpl-3.0", "agpl", ["agplv3", "agpl v ?3(?: 0)?"], "agpl 3 0(?: only| or later)?", "gnu org licenses agpl 3 0"),
     ("gfdl", "documentation", ["gnu free documentation licen[sc]e(?: version 1 [123])?"], "", ""),
     ("gfdl", "gfdl", ["gnu gfdl", "gfdl licen[sc]ed?"], "gfdl 1 [123](?: only| or later)?", ""),
-    ("bsd-2-clause", "bsd", ["(?:bsd )?2 clause bsd licen[sc]e", "simplified bsd licen[sc]e", "freebsd licen[sc]e"], "bsd 2 clause", "opensource org licenses bsd 2 clause"),
+    ("bsd-2-clause", "bsd", ["(?:bsd )?2 clause bsd licen[sc]e", "simplified bsd licen[sc]e"], "bsd 2 clause", "opensource org licenses bsd 2 clause"),
+    ("bsd-2-clause", "freebsd", ["freebsd licen[sc]e"], "", ""),
     ("bsd-3-clause", "bsd", ["3 clause bsd licen[sc]e", "new bsd licen[sc]e", "modified bsd licen[sc]e", "revised bsd licen[sc]e"], "bsd 3 clause", "opensource org licenses bsd 3 clause"),
     ("bsd-4-clause", "bsd", ["4 clause bsd licen[sc]e", "original bsd licen[sc]e"], "bsd 4 clause", ""),
     ("0bsd", "bsd", ["zero clause bsd(?: licen[sc]e)?"], "0bsd", "opensource org licenses 0bsd"),
