@@ -58,6 +58,18 @@ def test_redaction(judge):
     assert pii.redact("mail me: anna@mail.example now", judge) == "mail me: [email] now"
 
 
+@pytest.mark.parametrize("size", [60, 199, 400, 900, 100_000])
+@pytest.mark.parametrize("lead", ["token: ", "SESSION_TOKEN="])
+def test_tokens_of_any_length(judge, lead, size):
+    # The tokens are random letters, made up for the test.
+    token = "".join(random.Random(size).choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789+/", k=size))
+    redacted = pii.redact(f"some words {lead}{token} more", judge)
+    assert token not in redacted and redacted.endswith("[secret] more")
+    if size > 200:
+        image = f"see data:image/png;base64,{token} more"
+        assert pii.redact(image, judge) == image
+
+
 def test_whole_table(spark, judge):
     long = "word " * 50_000 + "a@b.example"
     rows = [(1, None, 0), (2, "", 0), (3, "ab +1 (203) 555-0100, a@b.example", 0), (3, "ab", 0), (4, long, 0), (None, "1.2.3.4", 0)]

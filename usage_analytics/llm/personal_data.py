@@ -40,7 +40,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 ADDRESS = re.compile(r"[A-Za-z0-9._-]{1,64}+ ?(?:\(at\)|\[at\]| at |@) ?[A-Za-z0-9-]{1,64}+(?: ?(?:\(dot\)|\[dot\]| dot |\.) ?[A-Za-z0-9-]{1,64}+)+")
 NUMBER = re.compile(r"(?<![0-9A-Za-z])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9A-Za-z])")
-SECRET = re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,200}(?![A-Za-z0-9_+/=-])")
+SECRET = re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,}+")
+#: The name in an unbroken 'name=value'.
+NAME = re.compile(r"[A-Za-z0-9_-]{1,40}+=(?=[^=])")
 #: Words whose presence shortly before a candidate speaks for personal data.
 CUES = [
     re.compile(p, re.IGNORECASE)
@@ -86,7 +88,10 @@ def candidates(text: str) -> list[Span]:
 def describe(text: str, span: Span) -> list[float]:
     """Format and context features of a candidate."""
     start, end, kind = span
-    body, before = text[start:end], text[max(0, start - 30) : start]
+    body = text[start:end]
+    name = NAME.match(body)
+    lead = start + (name.end() if name else 0)
+    before = text[max(0, lead - 30) : lead]
     digits = _digits(body)
     groups = [len(g) for g in re.findall("[0-9]+", body)]
     switches = sum(a.isdigit() != b.isdigit() for a, b in zip(body, body[1:], strict=False))
@@ -119,7 +124,12 @@ def examples(count: int = 3000, seed: int = 11) -> list[tuple[str, Span, bool]]:
             (False, ["", "order ", "number ", "size ", "page "], token("0123456789", 7, 19)),
             (False, ["", f"{word()} "], " ".join(number(*[draw.randint(1, 4) for _ in range(5)]))),
             (True, ['token = "', "api_key=", "secret: ", "password: "], token(draw.choice([hexa, mixed]), 24, 48)),
+            (True, ['session_token = "', "token: ", "secret: ", "SESSION_TOKEN="], token(f"{mixed}+/", 201, 1200)),
+            # Without a cue, random runs of medium length are taken for keys and longer ones for embedded files.
+            (True, ["", f"{word()} "], token(f"{mixed}+/", 50, 200)),
             (False, ["commit ", "sha ", "", "file "], token(hexa, 32, 40)),
+            (False, ["", "image ", "data:image/png;base64,", "font: ", "image="], token(f"{mixed}+/", 201, 1200)),
+            (False, ["", "see ", "path "], "/".join([word(), *number(2), *(word() for _ in range(draw.randint(40, 160)))])),
             (False, ["", "see "], "-".join([word(), *number(2), word(), word(), word(), word()])),
         ]
         label, leads, body = draw.choice(forms)
