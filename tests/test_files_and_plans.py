@@ -72,3 +72,12 @@ def test_registered_jobs_scan_without_extra_stages(spark, sf001):
     for job in (log_jobs.top_urls, log_jobs.status_counts, log_jobs.host_counts):
         plan = _plan(job(spark, sf001))
         assert "Python" not in plan and "MapInArrow" not in plan and "RoundRobin" not in plan
+
+
+def test_word_index_reads_one_shelf(spark, tmp_path):
+    corpus = spark.createDataFrame([("a", 2, "The cat, the dog"), ("a", 1, "the end"), ("b", 1, "Cat")], "source_file string, line_no bigint, line string")
+    path = str(tmp_path / "index")
+    words.write_word_index(words.word_index(corpus), path)
+    found = words.look_up(spark.read.parquet(path), "the")
+    assert [tuple(row) for row in found.collect()] == [("the", "a", [1, 2])]
+    assert "PartitionFilters: [isnotnull(shelf" in found._jdf.queryExecution().toString()

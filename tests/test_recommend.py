@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import duck
 from usage_analytics.operators import ratings as r
 from usage_analytics.operators import recommend as rec
+from usage_analytics.plans import ratings as ratings_plans
 from usage_analytics.plans import recommend as plans
 
 
@@ -189,3 +190,24 @@ def test_masked_pairs_are_never_returned(spark):
     masks = spark.createDataFrame([(1, 7), (1, 7), (5, 6), (7, 7), (99, 1), (2, 99)], "left_id int, right_id int")
     top = rec.blocked_top_k(rows, rows, 1, exclude_pairs=masks, blocks=1, chunk=2).collect()
     assert {r["left_id"]: r["right_id"] for r in top} == {1: 6, 2: 7, 3: 7, 4: 7, 5: 7, 6: 7, 7: 6}
+
+
+def test_recommendation_quality(spark, sf001):
+    found = {row.model: row for row in plans.recommendation_quality(spark, sf001).collect()}
+    rows = ratings_plans.ratings_split(spark, sf001).select("part", "user_id", "item_id").distinct().collect()
+    train, test, raters = {}, {}, {}
+    for row in rows:
+        (train if row.part == "train" else test).setdefault(row.user_id, set()).add(row.item_id)
+        if row.part == "train":
+            raters[row.item_id] = raters.get(row.item_id, 0) + 1
+    ranked, shares = sorted(raters, key=lambda item: (-raters[item], item)), []
+    for user in train:
+        wanted = test.get(user, set()) & raters.keys()
+        if wanted:
+            hits = len(wanted & set([item for item in ranked if item not in train[user]][:20]))
+            shares.append((hits / 20, hits / len(wanted)))
+    exact = found["popularity"]
+    assert exact.users == len(shares) == found["explicit"].users == found["implicit"].users
+    assert exact.precision == pytest.approx(sum(p for p, _ in shares) / len(shares))
+    assert exact.recall == pytest.approx(sum(q for _, q in shares) / len(shares))
+    assert found["implicit"].recall > 20 / len(raters)

@@ -116,6 +116,22 @@ def hourly_traffic_change(access_log: DataFrame) -> DataFrame:
     return out.select("hour_start", "n", "prev_n", (F.col("n") - F.col("prev_n")).alias("change"))
 
 
+def traffic_forecast(access_log: DataFrame) -> DataFrame:
+    """Expected and highest lines in each of the 168 hours after the log, from the same UTC hours of past weeks."""
+    counts = hourly_event_counts(access_log)
+    # Hours a whole number of weeks apart share their weekday and hour of day.
+    slot = F.pmod(F.floor(F.unix_seconds("hour_start") / 3600), F.lit(168)).alias("slot")
+    past = _hour_series(counts).groupBy(slot).agg(
+        F.avg("n").cast("double").alias("expected"), F.max("n").alias("highest"), F.count(F.lit(1)).alias("weeks")
+    )
+    latest = counts.agg(F.max("hour_start").alias("latest")).where(F.col("latest").isNotNull())
+    ahead = latest.select(F.explode(F.sequence(F.lit(1), F.lit(168))).alias("ahead"), "latest")
+    coming = ahead.select(F.timestamp_seconds(F.unix_seconds("latest") + F.col("ahead") * 3600).alias("hour_start"))
+    return coming.select("hour_start", slot).join(past, "slot", "left").select(
+        "hour_start", "expected", "highest", F.coalesce("weeks", F.lit(0).cast("bigint")).alias("weeks")
+    )
+
+
 def traffic_anomaly_hours(access_log: DataFrame, z_limit: float = 3.0) -> DataFrame:
     """UTC hours whose count is more than ``z_limit`` standard deviations from its hour-of-day mean."""
     series = _hour_series(hourly_event_counts(access_log)).withColumn("hod", lf.utc_hour_of_day("hour_start"))

@@ -13,6 +13,7 @@ excluding them needs no cap on candidates.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -249,6 +250,40 @@ def holdout_rmse(split: DataFrame, implicit: bool = False, seed: int = 42, **par
     )
 
 
+def popularity_factors(ratings: DataFrame) -> DataFrame:
+    """Factors whose dot product is an item's number of distinct users, the same for every user.
+
+    The number is split in two, as one 32-bit float doesn't hold large ones exactly.
+    """
+    pairs = ratings.select("user_id", "item_id").distinct()
+    users = pairs.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), F.array(F.lit(65536.0), F.lit(1.0)).cast("array<float>").alias("features"))
+    counts = pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    parts = F.array(F.floor(F.col("n") / 65536), F.col("n") % 65536).cast("array<float>")
+    return users.distinct().union(counts.select(F.lit("item"), "item_id", parts))
+
+
+def recommendation_quality(split: DataFrame, models: dict[str, DataFrame], k: int = 20) -> DataFrame:
+    """Per model, given by its factors from the 'train' rows: how many 'test' items its k recommendations find.
+
+    Only users with a train row and test items that occur in train rows count; precision and recall are means over them.
+    """
+    pairs = split.select("part", "user_id", "item_id").distinct()
+    train = pairs.where(F.col("part") == "train").select("user_id", "item_id")
+    test = pairs.where(F.col("part") == "test").select("user_id", "item_id")
+    test = test.join(train.select("item_id"), "item_id", "left_semi").join(train.select("user_id"), "user_id", "left_semi")
+    sizes = test.groupBy("user_id").agg(F.count(F.lit(1)).alias("wanted"))
+
+    def judged(name: str, model_factors: DataFrame) -> DataFrame:
+        found = recommend_all_users(model_factors, train, k).join(test, ["user_id", "item_id"], "left_semi")
+        hits = found.groupBy("user_id").agg(F.count(F.lit(1)).alias("hits"))
+        users = sizes.join(hits, "user_id", "left").select("wanted", F.coalesce("hits", F.lit(0)).alias("hits"))
+        return users.agg(
+            F.count(F.lit(1)).alias("users"), F.avg(F.col("hits") / k).alias("precision"), F.avg(F.col("hits") / F.col("wanted")).alias("recall")
+        ).select(F.lit(name).alias("model"), "users", "precision", "recall")
+
+    return reduce(DataFrame.union, [judged(name, model_factors) for name, model_factors in models.items()])
+
+
 def rank_search(
     ratings: DataFrame,
     ranks: tuple[int, ...] = (8, 15),

@@ -106,3 +106,22 @@ def entry_pages(access_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
         .groupBy("url")
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
+
+
+def session_url_paths(access_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """The URL path of every request of each visit, numbered from 1 by time, file and line number.
+
+    Lines are numbered within their (host, bucket) and moved on by the requests in the visit's
+    earlier buckets, so a visit that never pauses is not numbered by one task.
+    """
+    gap = gap_minutes * 60
+    per_url = _bucketed(access_log, gap)
+    sizes = per_url.where(F.col("url").isNotNull()).groupBy("host", "bucket").agg(F.sum("requests").alias("n"))
+    earlier = Window.partitionBy("host", "session_start").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = _bucket_sessions(per_url, gap).select("host", "bucket", "session_start").join(sizes, ["host", "bucket"])
+    offsets = buckets.select("host", "bucket", "session_start", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    lines = timed_lines(access_log, "url").where(F.col("url").isNotNull())
+    lines = lines.withColumn("bucket", F.floor(F.unix_seconds("event_time") / gap))
+    order = Window.partitionBy("host", "bucket").orderBy("event_time", "source_file", "line_no")
+    steps = lines.withColumn("place", F.row_number().over(order)).join(offsets, ["host", "bucket"])
+    return steps.select("host", "session_start", (F.col("before") + F.col("place")).cast("bigint").alias("step"), "event_time", "url")

@@ -8,7 +8,7 @@ aggregation folds it to one counter per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usage_analytics.functions import words as wf
@@ -17,6 +17,8 @@ from usage_analytics.operators.ranking import count_by, numbered, top_k
 from usage_analytics.sources.sinks import count_line
 
 POSITION = ["source_file", "line_no"]
+#: Folders of a written word index.
+SHELVES = 64
 
 
 def tokenize(corpus: DataFrame) -> DataFrame:
@@ -64,6 +66,28 @@ def document_frequency(corpus: DataFrame) -> DataFrame:
     return pairs.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
 
 
+def word_index(corpus: DataFrame) -> DataFrame:
+    """Per non-empty word and document containing it: the numbers of the lines with that word, ascending."""
+    places = corpus.select("source_file", F.col("line_no").cast("bigint").alias("line_no"), F.explode(wf.nonempty_words("line")).alias("word"))
+    return places.groupBy("word", "source_file").agg(F.array_sort(F.collect_set("line_no")).alias("lines"))
+
+
+def _shelf(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(SHELVES))
+
+
+def write_word_index(index: DataFrame, path: str) -> None:
+    """Write the index to a new folder, dealt over SHELVES folders by word; common words may fill several files."""
+    order = ["shelf", "word", "source_file"]
+    dealt = index.withColumn("shelf", _shelf(F.col("word"))).repartitionByRange(*order).sortWithinPartitions(*order)
+    dealt.write.partitionBy("shelf").parquet(path)
+
+
+def look_up(index: DataFrame, word: str) -> DataFrame:
+    """The documents and lines of one word in a written index, read from its shelf only."""
+    return index.where((F.col("shelf") == _shelf(F.lit(word))) & (F.col("word") == word)).select("word", "source_file", "lines")
+
+
 def tf_idf(corpus: DataFrame) -> DataFrame:
     """Term frequency times inverse document frequency per (document, non-empty word).
 

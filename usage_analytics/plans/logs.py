@@ -116,6 +116,10 @@ def hourly_traffic_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_events.hourly_traffic_change(_log(spark, data_dir))
 
 
+def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_events.traffic_forecast(_log(spark, data_dir))
+
+
 def traffic_anomaly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_events.traffic_anomaly_hours(_log(spark, data_dir))
 
@@ -136,6 +140,10 @@ def entry_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.entry_pages(_log(spark, data_dir))
 
 
+def session_url_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.session_url_paths(_log(spark, data_dir))
+
+
 def approx_distinct_hosts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_hosts_per_day(_log(spark, data_dir))
 

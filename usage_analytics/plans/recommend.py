@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usage_analytics.operators import ratings as r
 from usage_analytics.operators import recommend as rec
@@ -105,6 +106,17 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.holdout_rmse(split)
 
 
+def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out items found by twenty recommendations of the explicit model, the implicit one and plain popularity."""
+    split = r.ratings_split(_ratings(spark, data_dir), seed=42, train_fraction=0.8)
+    train = split.where(F.col("part") == "train").select("user_id", "item_id", "rating")
+    return rec.recommendation_quality(split, {
+        "explicit": _written_factors(rec.fit(train)),
+        "implicit": _written_factors(rec.fit(train, implicit=True)),
+        "popularity": rec.popularity_factors(train),
+    })
+
+
 def als_rank_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validated RMSE over ranks (8, 15) and regularisation (0.01, 0.1)."""
     return rec.rank_search(_ratings(spark, data_dir))

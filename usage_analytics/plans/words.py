@@ -59,6 +59,13 @@ def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.document_frequency(_corpus(spark, data_dir))
 
 
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word index, written as a table in a new folder and read back."""
+    out = fresh_dir(spark, "word-index")
+    words.write_word_index(words.word_index(_corpus(spark, data_dir)), out)
+    return spark.read.schema("word string, source_file string, lines array<bigint>, shelf int").parquet(out).drop("shelf")
+
+
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.tf_idf(_corpus(spark, data_dir))
 
