@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usage_analytics.llm import (
-    exact_dedup, html_text, licenses, mixing, near_dedup, personal_data, pieces, quality, vector_search, warc,
+    exact_dedup, html_text, lexical_search, licenses, mixing, near_dedup, personal_data, pieces, quality, repeated_text,
+    vector_search, warc,
 )
 from usage_analytics.session import fresh_dir
 
@@ -73,3 +74,13 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(table(spark, data_dir, "pages"), path)
     records = warc.read_archives(spark, path)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", F.col("refers_to"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match every benchmark item best."""
+    return lexical_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def drop_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occur earlier."""
+    return repeated_text.drop_repeated_text(table(spark, data_dir, "documents"))
