@@ -158,9 +158,9 @@ def mine(vectors: DataFrame, positives: int = 5, negatives: int = 10, anchor_eve
     order = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
     nearest = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= positives)
     nearest = nearest.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
-    nearest = stored(nearest, "positives")
+    anchors = stored(anchors.join(nearest, "vec_id"), "anchors")
 
-    found = meet(anchors.join(nearest, "vec_id")).cogroup(index).applyInPandas(_find_negatives(negatives, lowest, highest), NEGATIVES)
+    found = meet(anchors).cogroup(index).applyInPandas(_find_negatives(negatives, lowest, highest), NEGATIVES)
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= negatives)
     return ranked.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
