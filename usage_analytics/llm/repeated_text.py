@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from usage_analytics.llm.shared import stored, text_of
 
 #: Starts hashed at a time, texts in a shard, and shards merged at a time; they bound a task's memory.
-SEGMENT, SHARD, SHARDS = 1 << 18, 2048, 8
+SEGMENT, SHARD, SHARDS = 1 << 18, 1024, 8
+#: Bytes of texts whose runs are found at a time; a longer text is taken alone.
+SLICE = 1 << 22
 #: A gram with more different runs than this is split up by the strings themselves.
 MOST_RUNS = 16_384
 
@@ -106,11 +108,19 @@ def _rows(columns: list, schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [c.split()[0] for c in schema.split(", ")])
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``SLICE`` bytes of text."""
+    for batch in batches:
+        if batch.num_rows:
+            part = _texts(batch, "text")[1][:-1] // SLICE
+            first = np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist()
+            for low, high in zip(first, [*first[1:], batch.num_rows], strict=True):
+                yield batch.slice(low, high - low)
+
+
 def _file_runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches):
             key, same, text, start, n = find_runs(*_texts(batch, "text"), length)
             # A run that its own text has already had, counted among the earlier copies at once.
             mark = key * 31 + same * 17 + text * np.int64(0x2545F4914F6CDD1D)
@@ -145,9 +155,9 @@ def transform(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffix array and Burrows-Wheeler transform of letters that end with a 0 found nowhere else."""
     def ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(keys)
-        new = np.append(0, keys[order[1:]] != keys[order[:-1]])
+        keys = keys[order]
         rank = np.empty(len(keys), dtype=np.int64)
-        rank[order] = np.cumsum(new)
+        rank[order] = np.append(0, np.cumsum(keys[1:] != keys[:-1]))
         return order, rank
 
     padded, known = np.append(data, np.zeros(7, dtype=data.dtype)).astype(np.int64), 7
@@ -175,7 +185,7 @@ def merge_transforms(transforms: list[np.ndarray], length: int) -> list[np.ndarr
     """The place of each transform's suffixes among all suffixes, compared by their first ``length`` letters."""
     letters = [np.sort(t).astype(np.int64) for t in transforms]
     # Where the suffix without its first letter stands.
-    jumps = {1: [np.argsort(t, kind="stable") for t in transforms]}
+    jumps = {1: [np.argsort(t, kind="stable").astype(np.int32) for t in transforms]}
 
     def jump(n: int) -> list[np.ndarray]:
         if n not in jumps:
