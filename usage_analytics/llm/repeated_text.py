@@ -278,10 +278,11 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().cast("binary").alias("text"))
     runs = texts.mapInArrow(_file_runs(length), RUNS)
-    shared = runs.where(~F.col("again")).groupBy("key").count().where("count > 1").select("key", F.lit(True).alias("shared"))
+    # Written before they are joined, so that Spark can split up a gram that very many documents hold.
+    shared = stored(runs.where(~F.col("again")).groupBy("key").count().where("count > 1").select("key", F.lit(True).alias("shared")), "shared-grams")
     runs = stored(runs.join(shared, "key", "left").where("again OR shared").drop("shared"), "runs")
-    kinds = runs.where(~F.col("again")).groupBy("key", "run").agg(F.min("doc_id").alias("first"))
-    sizes = kinds.groupBy("key").agg(F.count("*").alias("kinds"))
+    kinds = stored(runs.where(~F.col("again")).groupBy("key", "run").agg(F.min("doc_id").alias("first")), "run-kinds")
+    sizes = stored(kinds.groupBy("key").agg(F.count("*").alias("kinds")), "gram-kinds")
     copy = F.col("again") | (F.col("doc_id") > F.col("first"))
     marked = runs.join(kinds, ["key", "run"], "left").withColumn("copy", copy).join(sizes, "key", "left").where("copy OR kinds > 1")
     marked = stored(marked.select("doc_id", "start", "n", "copy", F.when(~copy, F.col("key")).alias("key"), (F.col("kinds") > MOST_RUNS).alias("split")), "marked-runs")
