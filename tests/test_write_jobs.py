@@ -43,6 +43,30 @@ def test_loads_of_one_day_add_up(spark):
     assert (bad.count(), rejected.count()) == (0, 1)
 
 
+def test_loads_read_back_their_own_file_groups(spark):
+    """A load looks for earlier positions in the partitions of its files only."""
+    out = fresh_dir(spark, "ingest-test")
+    rows = [(LINE.format(10), f"web/log.202606{day}-10", 1, None) for day in (15, 16)]
+    ingest.ingest_access_log(spark.createDataFrame(rows, "line string, source_file string, line_no bigint, received_at timestamp"), out)
+    seen = ingest.loaded_positions(spark, out, ingest.LOG_SCHEMA, "day", ["20260616"])
+    assert [r.source_file for r in seen.collect()] == ["web/log.20260616-10"]
+    assert "day#" in seen._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1].split("PushedFilters")[0]
+
+
+def test_small_batch_leaves_other_buckets(spark):
+    table = merge.word_table(spark, fresh_dir(spark, "merge-test"))
+    schema = "line string, source_file string, line_no bigint"
+    merge.merge_words(table, spark.createDataFrame([(" ".join(f"w{i}" for i in range(500)), "a", 1)], schema), 0)
+    before, files = table.versions(), set(table.snapshot().inputFiles())
+    merge.merge_words(table, spark.createDataFrame([("w7 w7 w8", "b", 1)], schema), 1)
+    after = table.versions()
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(before) == table.buckets and 1 <= len(changed) <= 2
+    assert {f for f in files if int(f.split("bucket=")[1].split("/")[0]) not in changed} <= set(table.snapshot().inputFiles())
+    counts = {r.word: (r.n, r.files) for r in table.snapshot().collect()}
+    assert (len(counts), counts["w7"], counts["w8"], counts["w9"]) == (500, (3, 2), (2, 2), (1, 1))
+
+
 def test_rating_times_out_of_range(spark):
     feed = spark.createDataFrame([("1::2::3::1700000000000000", "f", 1), ("1::3::3::1700000000", "f", 2)], "line string, source_file string, line_no bigint")
     out = fresh_dir(spark, "ingest-ratings-test")

@@ -1,6 +1,6 @@
 """Upserting batches of newly delivered rows into running tables, idempotently.
 
-State of one merged table lives in a folder with three parts:
+State of one merged table lives in a folder with four parts:
 
 * ``positions/batch=<id>/group=<g>`` — the (source_file, line_no) positions
   first merged by batch ``id``, partitioned by a group derived from the file
@@ -9,11 +9,13 @@ State of one merged table lives in a folder with three parts:
   batch reads back only the groups its own files fall into, not all history;
 * ``pairs/batch=<id>/group=<g>`` — (key, source_file) pairs first seen by the
   batch, for distinct-file counts, partitioned and read back like positions;
-* ``snapshot/batch=<id>`` — the whole table after merging batch ``id``: the
-  previous snapshot combined with the batch's aggregates (sum, min, max).
+* ``snapshot/batch=<id>/bucket=<b>`` — the table itself, cut into buckets by a hash of
+  its key. A batch reads and writes only the buckets its keys fall into: their last
+  version combined with the batch's aggregates (sum, min, max);
+* ``manifest/batch=<id>`` — for every bucket the batch that holds its last version.
 
 Batches get increasing ids. A batch reads only state written by smaller ids,
-and its snapshot is written last, so a batch that failed midway is simply
+and its manifest is written last, so a batch that failed midway is simply
 merged again. All combining functions are commutative, so the final table does
 not depend on which rows came in which batch or in what order.
 """
@@ -31,29 +33,18 @@ from usage_analytics.operators import ratings as r
 from usage_analytics.operators.log_events import timed_lines
 from usage_analytics.session import fresh_dir
 from usage_analytics.sources import epochs
-from usage_analytics.sources.tables import read_table
+from usage_analytics.sources.tables import hashed_group, log_file_day, read_table
 
 POSITION = ["source_file", "line_no"]
 POSITION_SCHEMA = "source_file string, line_no bigint"
 
 
-def hashed_group(source_file: str = "source_file", buckets: int = 64):
-    """Default position group: a hash bucket of the file name."""
-    return F.pmod(F.xxhash64(F.col(source_file)), F.lit(buckets)).cast("string")
-
-
-def log_file_day(source_file: str = "source_file"):
-    """Position group for log files named '...YYYYMMDD-HH': the day the file was opened."""
-    day = F.regexp_extract(F.col(source_file), r"([0-9]{8})-[0-9]{2}$", 1)
-    return F.when(day != "", day).otherwise(hashed_group(source_file))
-
-
 class MergedTable:
     """One running table and its merge state below ``state_dir``."""
 
     def __init__(
         self, spark: SparkSession, state_dir: str, keys: list[str], key_schema: str, snapshot_schema: str,
-        group_of=hashed_group,
+        group_of=hashed_group, buckets: int = 64,
     ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
@@ -61,6 +52,8 @@ class MergedTable:
         self.key_schema = key_schema
         self.snapshot_schema = snapshot_schema
         self.group_of = group_of
+        #: Must stay the same for the life of the table; a large table wants buckets of a few hundred MB.
+        self.buckets = buckets
         self.groups: list[str] = []
         self.cached: list[DataFrame] = []
 
@@ -72,15 +65,25 @@ class MergedTable:
     def _path(self, part: str) -> str:
         return f"{self.state_dir}/{part}"
 
-    def merged_batches(self) -> list[int]:
-        return epochs.committed_ids(self.spark, self._path("snapshot"), "batch")
+    def is_merged(self, batch_id: int) -> bool:
+        return epochs.exists(self.spark, f"{self._path('manifest')}/batch={batch_id}/_SUCCESS")
 
-    def snapshot(self, below: int | None = None) -> DataFrame:
-        """The table after the last committed batch (below ``below`` if given)."""
-        ids = [i for i in self.merged_batches() if below is None or i < below]
-        if not ids:
+    def versions(self, below: int | None = None) -> dict[int, int]:
+        """The batch with the last version of every bucket, after all batches (below ``below`` if given)."""
+        last = epochs.newest_id(self.spark, self._path("manifest"), "batch", below)
+        if last is None:
+            return {}
+        return dict(epochs.read_batch(self.spark, self._path("manifest"), "batch", last, "bucket int, version bigint").collect())
+
+    def _read(self, versions: dict[int, int]) -> DataFrame:
+        if not versions:
             return self.spark.createDataFrame([], self.snapshot_schema)
-        return self.spark.read.schema(self.snapshot_schema).parquet(self._path(f"snapshot/batch={ids[-1]}"))
+        paths = [self._path(f"snapshot/batch={version}/bucket={bucket}") for bucket, version in versions.items()]
+        return self.spark.read.schema(self.snapshot_schema).parquet(*paths)
+
+    def snapshot(self) -> DataFrame:
+        """The whole table after the last committed batch."""
+        return self._read(self.versions())
 
     def new_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Rows of the batch whose file position no earlier batch has merged (copies count once).
@@ -109,13 +112,23 @@ class MergedTable:
         ).where(F.col("group").isin(self.groups))
         return self._hold(pairs.join(seen.select(*cols), cols, "left_anti"))
 
-    def commit(self, batch_id: int, positions: DataFrame, pairs: DataFrame | None, snapshot: DataFrame) -> None:
+    def commit(self, batch_id: int, positions: DataFrame, pairs: DataFrame | None, delta: DataFrame, rules: dict[str, str]) -> None:
+        """Combine the batch's aggregates with the buckets they fall into, and publish the new versions."""
         epochs.write_batch(
             positions.select(*POSITION, "group"), self._path("positions"), "batch", batch_id, partition_by=["group"]
         )
         if pairs is not None:
             epochs.write_batch(pairs, self._path("pairs"), "batch", batch_id, partition_by=["group"])
-        epochs.write_batch(snapshot, self._path("snapshot"), "batch", batch_id)
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        delta = self._hold(delta)
+        touched = [b for b, in delta.select(bucket).distinct().collect()]
+        versions = self.versions(below=batch_id)
+        merged = _combine(self._read({b: v for b, v in versions.items() if b in touched}), delta, self.keys, rules)
+        merged = merged.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        epochs.write_batch(merged, self._path("snapshot"), "batch", batch_id, partition_by=["bucket"])
+        versions |= dict.fromkeys(touched, batch_id)
+        manifest = self.spark.createDataFrame(list(versions.items()), "bucket int, version bigint")
+        epochs.write_batch(manifest.coalesce(1), self._path("manifest"), "batch", batch_id)
         while self.cached:
             self.cached.pop().unpersist()
 
@@ -151,7 +164,7 @@ def host_table(spark: SparkSession, state_dir: str) -> MergedTable:
 
 def merge_hosts(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
     """Upsert a batch of access-log rows into the host dimension."""
-    if batch_id in table.merged_batches():
+    if table.is_merged(batch_id):
         return
     rows = timed_lines(batch, distinct=False)
     new = table.new_rows(rows, batch_id)
@@ -163,11 +176,8 @@ def merge_hosts(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
     )
     files = pairs.groupBy("host").agg(F.count(F.lit(1)).alias("files"))
     delta = delta.join(files, "host", "full_outer")
-    snap = _combine(
-        table.snapshot(below=batch_id), delta, ["host"],
-        {"first_seen": "min", "last_seen": "max", "requests": "sum", "files": "sum"},
-    )
-    table.commit(batch_id, new, pairs, snap)
+    rules = {"first_seen": "min", "last_seen": "max", "requests": "sum", "files": "sum"}
+    table.commit(batch_id, new, pairs, delta, rules)
 
 
 # ---------------------------------------------------------------- per-server hourly counts
@@ -184,7 +194,7 @@ def hourly_table(spark: SparkSession, state_dir: str) -> MergedTable:
 
 def merge_hourly(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
     """Upsert a batch of access-log rows into per-server UTC hourly counts."""
-    if batch_id in table.merged_batches():
+    if table.is_merged(batch_id):
         return
     rows = batch.select(
         *POSITION,
@@ -197,8 +207,7 @@ def merge_hourly(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
         pairs.groupBy("server", "hour_start").agg(F.count(F.lit(1)).alias("files")),
         ["server", "hour_start"], "full_outer",
     )
-    snap = _combine(table.snapshot(below=batch_id), delta, ["server", "hour_start"], {"n": "sum", "files": "sum"})
-    table.commit(batch_id, new, pairs, snap)
+    table.commit(batch_id, new, pairs, delta, {"n": "sum", "files": "sum"})
 
 
 # ---------------------------------------------------------------- running word counts
@@ -212,7 +221,7 @@ def word_table(spark: SparkSession, state_dir: str) -> MergedTable:
 
 def merge_words(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
     """Upsert a batch of corpus lines into running word counts."""
-    if batch_id in table.merged_batches():
+    if table.is_merged(batch_id):
         return
     new = table.new_rows(batch.select(*POSITION, "line"), batch_id)
     tokens = new.select("source_file", F.explode(wf.words("line")).alias("word"))
@@ -220,8 +229,7 @@ def merge_words(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
     delta = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n")).join(
         pairs.groupBy("word").agg(F.count(F.lit(1)).alias("files")), "word", "full_outer"
     )
-    snap = _combine(table.snapshot(below=batch_id), delta, ["word"], {"n": "sum", "files": "sum"})
-    table.commit(batch_id, new, pairs, snap)
+    table.commit(batch_id, new, pairs, delta, {"n": "sum", "files": "sum"})
 
 
 # ---------------------------------------------------------------- latest rating per pair
@@ -239,7 +247,7 @@ def latest_table(spark: SparkSession, state_dir: str) -> MergedTable:
 
 def merge_latest(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
     """Upsert a batch of rating feed lines: newer ratings of a pair replace older ones."""
-    if batch_id in table.merged_batches():
+    if table.is_merged(batch_id):
         return
     rows = r.ingested_ratings(batch)
     new = table.new_rows(rows, batch_id)
@@ -249,10 +257,7 @@ def merge_latest(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
         "source_file", "line_no", "rating", "rated_at",
     )
     delta = new.groupBy("user_id", "item_id").agg(F.max(key).alias("k"), F.count(F.lit(1)).alias("ratings_seen"))
-    snap = _combine(
-        table.snapshot(below=batch_id), delta, ["user_id", "item_id"], {"k": "max", "ratings_seen": "sum"}
-    )
-    table.commit(batch_id, new, None, snap)
+    table.commit(batch_id, new, None, delta, {"k": "max", "ratings_seen": "sum"})
 
 
 def latest_view(snapshot: DataFrame) -> DataFrame:

@@ -23,17 +23,20 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed_ids(spark: SparkSession, table: str, key: str) -> list[int]:
-    """Ids of the batches of ``table`` whose write was committed."""
+    """Ids of the batches of ``table`` whose write was committed, found by one search for their markers."""
+    fs, hpath = _fs(spark, f"{table}/{key}=*/_SUCCESS")
+    paths = "\n".join(str(found.getPath().getParent().getName()) for found in fs.globStatus(hpath) or [])
+    return sorted(int(name.split("=", 1)[1]) for name in paths.split())
+
+
+def newest_id(spark: SparkSession, table: str, key: str, below: int | None = None) -> int | None:
+    """The last committed batch of ``table`` (below ``below`` if given); older ones aren't looked at."""
     if not exists(spark, table):
-        return []
+        return None
     fs, hpath = _fs(spark, table)
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{key}="):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    names = [found.getPath().getName() for found in fs.listStatus(hpath)]
+    ids = sorted((int(n.split("=", 1)[1]) for n in names if n.startswith(f"{key}=")), reverse=True)
+    return next((i for i in ids if (below is None or i < below) and exists(spark, f"{table}/{key}={i}/_SUCCESS")), None)
 
 
 def write_batch(
