@@ -11,7 +11,7 @@ import pandas as pd
 
 from usage_analytics.operators import sql
 
-TABLES = ("access_log", "corpus_lines", "rating_lines", "item_lines", "new_user_ratings")
+TABLES = ("access_log", "corpus_lines", "rating_lines", "item_lines", "new_user_ratings", "documents")
 
 
 def duck(data_dir: str, name: str) -> pd.DataFrame:

@@ -211,3 +211,56 @@ def test_recommendation_quality(spark, sf001):
     assert exact.precision == pytest.approx(sum(p for p, _ in shares) / len(shares))
     assert exact.recall == pytest.approx(sum(q for _, q in shares) / len(shares))
     assert found["implicit"].recall > 20 / len(raters)
+
+
+def test_items_that_cannot_win_are_skipped():
+    """A few long vectors hold all the best products, so most stretches are never multiplied."""
+    draw = np.random.default_rng(8)
+    left, right = draw.normal(size=(30, 6)), draw.normal(size=(20_000, 6)) * 0.01
+    right[5000:5200] *= 500
+    right[5001] = right[5000]
+    ids = draw.permutation(20_000)
+    masked = (np.repeat(np.arange(30), 50), np.tile(np.arange(5000, 5050), 30))
+    rows, found, scores, computed = rec.best_matches(left, right, ids, 8, masked)
+    products = left @ right.T
+    products[masked] = -np.inf
+    expected = [(i, ids[j]) for i, row in enumerate(products) for j in np.lexsort((ids, -row))[:8]]
+    assert list(zip(rows, found)) == expected
+    assert computed <= products.size / 20
+
+
+def test_new_user_solves_the_training_equations(spark):
+    draw = np.random.default_rng(9)
+    factors = draw.normal(0, 0.5, (60, 8)).astype(np.float32)
+    items = spark.createDataFrame([(i, [float(x) for x in row]) for i, row in enumerate(factors)], "id int, features array<float>")
+    rated = {3: 5.0, 10: 2.5, 20: 0.0, 30: -1.0, 99: 4.0}
+    user = rec.solve_user(items, spark.createDataFrame(list(rated.items()), "item_id int, rating double"))
+    confidence = np.array([1 + abs(rated.get(i, 0)) for i in range(60)])
+    preference = np.array([float(rated.get(i, 0) > 0) for i in range(60)])
+    # Ridge regression as plain least squares: one more row for each factor.
+    root = np.sqrt(confidence)[:, None]
+    rows = np.vstack([factors * root, np.eye(8) * np.sqrt(0.01 * 2)])
+    expected = np.linalg.lstsq(rows, np.append(preference * root[:, 0], np.zeros(8)), rcond=None)[0]
+    assert user == pytest.approx(expected, rel=1e-6)
+    best = rec.recommend_from(items, user, 5).orderBy("rank").collect()
+    scores = factors.astype(np.float64) @ expected
+    assert [b.item_id for b in best] == np.argsort(-scores)[:5].tolist()
+    assert rec.solve_user(items, spark.createDataFrame([(99, 4.0), (1, 0.0)], "item_id int, rating double")) is None
+
+
+def test_recommend_new_user(spark, sf001):
+    rows = plans.recommend_new_user(spark, sf001).orderBy("rank").collect()
+    assert [row["rank"] for row in rows] == list(range(1, 21))
+    assert len({row.item_id for row in rows}) == 20
+    assert {row.user_id for row in rows} == {duck(sf001, "next_user_id").user_id[0]}
+
+
+def test_lines_that_no_model_can_use(spark):
+    """A made-up rating beyond the range of FLOAT is a reject, and jobs can be told to stop at one."""
+    lines = spark.createDataFrame([("1::2::1e999::4",), ("1::2::3::4",), ("1::3::4::4",), ("2::2::1::4",)], "line string")
+    assert [x.field for x in r.rating_rejects(lines).collect()] == ["rating"]
+    assert rec.factors(rec.fit(r.load_ratings(lines))).count() == 4
+    with pytest.raises(Exception, match="malformed line: 1::2::1e999"):
+        r.load_ratings(lines, on_error="fail").collect()
+    with pytest.raises(Exception, match="malformed line: x"):
+        r.load_items(spark.createDataFrame([("x",)], "line string"), on_error="fail").collect()

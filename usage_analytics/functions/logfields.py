@@ -26,6 +26,8 @@ ENDING_PATTERN = r"([0-9]{3}) ([0-9-]+)\r?\z"
 COMBINED_ENDING_PATTERN = r'([0-9]{3}) ([0-9-]+) "([^"]*)" "([^"]*)"\r?\z'
 # The request of such a line: up to its own closing quote, not that of the agent.
 COMBINED_REQUEST_PATTERN = r'(?s)"(.+)" [0-9]{3} [0-9-]+ "[^"]*" "[^"]*"\r?\z'
+# The end of a line that names the linking page: request, status, size, referrer and agent, each quote closed.
+LINKED_REQUEST_PATTERN = r'"([^"]*)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)"\r?\z'
 # Host part of an absolute referrer URL.
 REFERRER_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)"
 # Bracketed local time with its UTC offset: [dd/Mon/yyyy:HH:mm:ss +hhmm] (fixed width).

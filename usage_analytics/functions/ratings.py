@@ -57,8 +57,9 @@ def parse_long(text: Column) -> Column:
 
 
 def parse_float(text: Column) -> Column:
-    """A decimal number as FLOAT with white space allowed around it, else NULL."""
-    return _number(text, FLOAT_PATTERN).try_cast("float")
+    """A decimal number as FLOAT with white space allowed around it, else NULL; so are numbers too large for FLOAT."""
+    number = _number(text, FLOAT_PATTERN).try_cast("float")
+    return F.when(F.abs(number) != float("inf"), number)
 
 
 def uniform(seed: int | Column, tag: str, user_id: str | Column, item_id: str | Column) -> Column:

@@ -45,9 +45,19 @@ def _well_formed() -> Column:
     )
 
 
-def load_ratings(rating_lines: DataFrame) -> DataFrame:
+def _good(rows: DataFrame, ok: Column, on_error: str) -> DataFrame:
+    """The well-formed rows; with ``on_error='fail'`` the job ends at the first other one."""
+    if on_error == "drop":
+        return rows.where(ok)
+    if on_error == "fail":
+        bad = F.raise_error(F.concat(F.lit("malformed line: "), F.col("line"))).cast("boolean")
+        return rows.where(F.when(ok, True).otherwise(bad))
+    raise ValueError("on_error must be 'drop' or 'fail'")
+
+
+def load_ratings(rating_lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Typed ratings of every well-formed line; repeated rows and pairs kept, no range check."""
-    return parse_ratings(rating_lines).where(_well_formed()).select(*RATING_COLUMNS)
+    return _good(parse_ratings(rating_lines), _well_formed(), on_error).select(*RATING_COLUMNS)
 
 
 def rating_rejects(rating_lines: DataFrame) -> DataFrame:
@@ -91,9 +101,9 @@ def _item_ok() -> Column:
     return (F.col("field_count") >= 2) & F.col("item_id").isNotNull()
 
 
-def load_items(item_lines: DataFrame) -> DataFrame:
+def load_items(item_lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """One title per item id: the greatest of its catalog lines' titles."""
-    items = parse_items(item_lines).where(_item_ok())
+    items = _good(parse_items(item_lines), _item_ok(), on_error)
     return items.groupBy("item_id").agg(F.max("title").alias("title"))
 
 
@@ -143,6 +153,15 @@ def sample_ratings(ratings: DataFrame, fraction: float = 0.0001, seed: int = 42)
     return ratings.where(rf.uniform(seed, "pick", "user_id", "item_id") < F.lit(fraction))
 
 
+def sample_k_ratings(ratings: DataFrame, k: int = 100, seed: int = 42) -> DataFrame:
+    """The k rating rows with the smallest draw u('pick'), ties by user, item and rating; all rows if there are fewer.
+
+    Every task sends its own k best rows, so the sample doesn't depend on how the rows are spread.
+    """
+    draw = rf.uniform(seed, "pick", "user_id", "item_id")
+    return top_k(ratings.select(*RATING_COLUMNS), k, [draw, F.col("user_id"), F.col("item_id"), F.col("rating")])
+
+
 def sampled_profile(ratings: DataFrame, fraction: float = 0.0001, seed: int = 42) -> DataFrame:
     """The sampled items under the new user id, rated max(1, floor(5 u('rate'))): 1-4 stars, never 5."""
     sample = sample_ratings(ratings, fraction, seed)

@@ -6,7 +6,9 @@ factors are hashed into blocks, every (left block, right block) pair meets in
 one grouped task (an equi-join on the block ids, never a cartesian product of
 rows), the task multiplies the two small matrices with NumPy in bounded
 chunks and keeps its k best per row, and a final per-row top-k merges the
-candidates of all blocks. Already-rated pairs are masked inside the task, so
+candidates of all blocks. Inside a task the right side is taken by falling
+vector length: no product exceeds the product of the lengths, so a row is done
+as soon as that bound is below its k-th score. Already-rated pairs are masked inside the task, so
 excluding them needs no cap on candidates.
 """
 
@@ -23,10 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usage_analytics.functions import ratings as rf
-from usage_analytics.operators.ranking import top_k_per_group
+from usage_analytics.operators.ranking import numbered, top_k, top_k_per_group
 
 EXPLICIT = {"rank": 15, "maxIter": 10, "regParam": 0.01}
 IMPLICIT = {"rank": 8, "maxIter": 10, "regParam": 0.01, "alpha": 1.0}
+#: Ratings in one of the blocks that training cuts the matrix into; a block is held by one task.
+RATINGS_PER_BLOCK = 5_000_000
+#: Factor rows of a scoring task: few on the left, so that many tasks share the work, and on the right,
+#: which is copied to every left block, as many as a task can hold.
+LEFT_ROWS, RIGHT_ROWS = 4096, 131_072
+#: Right rows scored at a time.
+STRETCH = 512
 
 
 def als(implicit: bool = False, seed: int = 42, num_blocks: int | None = None, **params) -> ALS:
@@ -47,7 +56,8 @@ def fit(ratings: DataFrame, implicit: bool = False, seed: int = 42, **params) ->
     rows = ratings.select(
         F.col("user_id").cast("int"), F.col("item_id").cast("int"), F.col("rating").cast("float")
     )
-    params.setdefault("num_blocks", 10)
+    if "num_blocks" not in params:
+        params["num_blocks"] = max(10, math.ceil(rows.count() / RATINGS_PER_BLOCK))
     return als(implicit, seed, **params).fit(rows)
 
 
@@ -84,42 +94,65 @@ def _block(col: str, n: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
 
 
+def best_matches(
+    left: np.ndarray, right: np.ndarray, right_ids: np.ndarray, k: int, masked: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Row, right id and product of each left row's k best right rows, and how many products were computed.
+
+    ``masked`` has the left and right places of pairs that don't count. Equal products go to the smaller id.
+    """
+    length = np.linalg.norm(right, axis=1)
+    order = np.argsort(-length, kind="stable")
+    right, right_ids, length = right[order], right_ids[order], length[order]
+    place = np.empty(len(order), dtype=np.int64)
+    place[order] = np.arange(len(order))
+    mask_row, mask_col = masked[0], place[masked[1]]
+    # Rounding can lift a product a little above the bound.
+    reach = np.linalg.norm(left, axis=1) * (1 + 1e-9)
+    last = np.full(len(left), -np.inf)
+    rows, ids, scores, computed = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0), 0
+    for low in range(0, len(right), STRETCH):
+        active = np.flatnonzero(reach * length[low] >= last)
+        if not len(active):
+            break
+        products = left[active] @ right[low:low + STRETCH].T
+        computed += products.size
+        inside = (mask_col >= low) & (mask_col < low + STRETCH)
+        where = np.searchsorted(active, mask_row[inside])
+        known = np.append(active, -1)[where] == mask_row[inside]
+        products[where[known], mask_col[inside][known] - low] = -np.inf
+        row, col = np.nonzero((products >= last[active][:, None]) & (products > -np.inf))
+        rows, ids, scores = np.append(rows, active[row]), np.append(ids, right_ids[low + col]), np.append(scores, products[row, col])
+        order = np.lexsort((ids, -scores, rows))
+        rows, ids, scores = rows[order], ids[order], scores[order]
+        number = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        rows, ids, scores, number = (a[number < k] for a in (rows, ids, scores, number))
+        last[rows[number == k - 1]] = scores[number == k - 1]
+    return rows, ids, scores, computed
+
+
 def _score_blocks(k: int, exclude_self: bool, chunk: int):
     def run(key, frames: pd.DataFrame, masked: pd.DataFrame) -> pd.DataFrame:
-        left = frames[frames["side"] == "L"]
-        right = frames[frames["side"] == "R"]
-        if left.empty or right.empty:
-            return pd.DataFrame({"left_id": [], "right_id": [], "score": []})
-        rid = right["id"].to_numpy(dtype=np.int64)
-        rmat = np.vstack(right["features"].to_numpy()).astype(np.float64)
-        # Sort the right side by id so that stable sorting breaks score ties by id.
-        order = np.argsort(rid, kind="stable")
-        rid, rmat = rid[order], rmat[order]
-        lid_all = left["id"].to_numpy(dtype=np.int64)
-        lmat_all = np.vstack(left["features"].to_numpy()).astype(np.float64)
-        # Places of the masked pairs in the score matrix, by row.
-        mask_row = pd.Index(lid_all).get_indexer(masked["left_id"].to_numpy(dtype=np.int64))
-        mask_col = pd.Index(rid).get_indexer(masked["right_id"].to_numpy(dtype=np.int64))
-        known = (mask_row >= 0) & (mask_col >= 0)
-        mask_row, mask_col = mask_row[known], mask_col[known]
-        by_row = np.argsort(mask_row, kind="stable")
-        mask_row, mask_col = mask_row[by_row], mask_col[by_row]
-        out = []
-        kk = min(k + (1 if exclude_self else 0), len(rid))
-        for start in range(0, len(lid_all), chunk):
-            lid = lid_all[start:start + chunk]
-            scores = lmat_all[start:start + chunk] @ rmat.T
+        left, right = frames[frames["side"] == "L"], frames[frames["side"] == "R"]
+        out = [pd.DataFrame({"left_id": [], "right_id": [], "score": []})]
+        if not left.empty and not right.empty:
+            left_ids, right_ids = left["id"].to_numpy(dtype=np.int64), right["id"].to_numpy(dtype=np.int64)
+            matrix = np.vstack(right["features"].to_numpy()).astype(np.float64)
+            pairs = masked[["left_id", "right_id"]]
             if exclude_self:
-                same = lid[:, None] == rid[None, :]
-                scores[same] = -np.inf
-            low, high = np.searchsorted(mask_row, [start, start + chunk])
-            scores[mask_row[low:high] - start, mask_col[low:high]] = -np.inf
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
-            vals = np.take_along_axis(scores, top, axis=1)
-            keep = np.isfinite(vals)
-            rows = np.repeat(lid, kk).reshape(len(lid), kk)
-            out.append(pd.DataFrame({"left_id": rows[keep], "right_id": rid[top][keep], "score": vals[keep]}))
-        return pd.concat(out, ignore_index=True) if out else pd.DataFrame({"left_id": [], "right_id": [], "score": []})
+                pairs = pd.concat([pairs, pd.DataFrame({"left_id": left_ids, "right_id": left_ids})])
+            # Places of the masked pairs, by row.
+            row = pd.Index(left_ids).get_indexer(pairs["left_id"].to_numpy(dtype=np.int64))
+            col = pd.Index(right_ids).get_indexer(pairs["right_id"].to_numpy(dtype=np.int64))
+            order = np.argsort(row, kind="stable")
+            order = order[(row[order] >= 0) & (col[order] >= 0)]
+            row, col = row[order], col[order]
+            for start in range(0, len(left_ids), chunk):
+                part = np.vstack(left["features"].iloc[start:start + chunk].to_numpy()).astype(np.float64)
+                low, high = np.searchsorted(row, [start, start + chunk])
+                found, ids, scores, _ = best_matches(part, matrix, right_ids, k, (row[low:high] - start, col[low:high]))
+                out.append(pd.DataFrame({"left_id": left_ids[start + found], "right_id": ids, "score": scores}))
+        return pd.concat(out[1:] or out, ignore_index=True)
 
     return run
 
@@ -165,10 +198,9 @@ def blocked_top_k(
     return ranked.select("left_id", F.col("rank").cast("int"), "right_id", "score")
 
 
-def blocks_for(df: DataFrame, rows_per_block: int = 4096) -> int:
+def blocks_for(df: DataFrame, rows_per_block: int = LEFT_ROWS) -> int:
     """Number of hash blocks so that a block holds about ``rows_per_block`` factor rows."""
-    n = df.count()
-    return max(1, math.ceil(n / rows_per_block))
+    return max(1, math.ceil(df.count() / rows_per_block))
 
 
 def _side(model_factors: DataFrame, side: str) -> DataFrame:
@@ -181,7 +213,7 @@ def recommend(
     """The k best items by dot product for each given user present in the model (rated items allowed)."""
     chosen = _side(model_factors, "user").join(users.select(F.col("user_id").cast("int").alias("id")).distinct(), "id")
     items = _side(model_factors, "item")
-    top = blocked_top_k(chosen, items, k, blocks=blocks or blocks_for(chosen), right_blocks=blocks or blocks_for(items))
+    top = blocked_top_k(chosen, items, k, blocks=blocks or blocks_for(chosen), right_blocks=blocks or blocks_for(items, RIGHT_ROWS))
     return top.select(
         F.col("left_id").alias("user_id"), "rank", F.col("right_id").alias("item_id"),
         F.col("score").cast("float").alias("score"),
@@ -195,7 +227,7 @@ def recommend_all_users(
     users, items = _side(model_factors, "user"), _side(model_factors, "item")
     rated = ratings.select(F.col("user_id").alias("left_id"), F.col("item_id").alias("right_id")).distinct()
     top = blocked_top_k(
-        users, items, k, exclude_pairs=rated, blocks=blocks or blocks_for(users), right_blocks=blocks or blocks_for(items)
+        users, items, k, exclude_pairs=rated, blocks=blocks or blocks_for(users), right_blocks=blocks or blocks_for(items, RIGHT_ROWS)
     )
     return top.select(
         F.col("left_id").alias("user_id"), "rank", F.col("right_id").alias("item_id"),
@@ -206,7 +238,7 @@ def recommend_all_users(
 def recommend_users_for_items(model_factors: DataFrame, k: int = 10, blocks: int | None = None) -> DataFrame:
     """The k users with the highest score for each item (raters included)."""
     users, items = _side(model_factors, "user"), _side(model_factors, "item")
-    top = blocked_top_k(items, users, k, blocks=blocks or blocks_for(items), right_blocks=blocks or blocks_for(users))
+    top = blocked_top_k(items, users, k, blocks=blocks or blocks_for(items), right_blocks=blocks or blocks_for(users, RIGHT_ROWS))
     return top.select(
         F.col("left_id").alias("item_id"), "rank", F.col("right_id").alias("user_id"),
         F.col("score").cast("float").alias("score"),
@@ -220,14 +252,55 @@ def similar_items(model_factors: DataFrame, k: int = 10, blocks: int | None = No
     unit = items.select("id", norm.alias("norm"), "features").where(F.col("norm") > 0).select(
         "id", F.transform("features", lambda x: (x / F.col("norm")).cast("float")).alias("features")
     )
-    b = blocks or blocks_for(unit)
-    top = blocked_top_k(unit, unit, k, exclude_self=True, blocks=b)
+    top = blocked_top_k(unit, unit, k, exclude_self=True, blocks=blocks or blocks_for(unit), right_blocks=blocks or blocks_for(unit, RIGHT_ROWS))
     return top.select(
         F.col("left_id").alias("item_id"), "rank", F.col("right_id").alias("similar_id"),
         F.least(F.greatest(F.col("score"), F.lit(-1.0)), F.lit(1.0)).alias("similarity"),
     )
 
 
+# ---------------------------------------------------------------- a new user without a new fit
+
+
+def solve_user(items: DataFrame, profile: DataFrame, reg: float = IMPLICIT["regParam"], alpha: float = IMPLICIT["alpha"]) -> list[float] | None:
+    """Factors of a user with the given item_id and rating rows that fit fixed implicit item factors best.
+
+    They solve the same least squares as a step of training: every item counts once with preference
+    0, and a rated one ``alpha`` |rating| more, with preference 1 if the rating is positive. All sums
+    are taken in one aggregate; only the small equation system reaches the driver. None if no
+    positively rated item is in the model. An item should be rated once; of several ratings one counts.
+    """
+    rated = profile.select(F.col("item_id").cast("int").alias("id"), F.col("rating").cast("double").alias("rating")).dropDuplicates(["id"])
+    rows = items.join(rated, "id", "left").withColumn("more", alpha * F.abs(F.coalesce("rating", F.lit(0.0))))
+    first = items.select(F.size("features")).first()
+    if first is None:
+        return None
+    size = first[0]
+    part = [F.col("features")[i].cast("double") for i in range(size)]
+    liked = F.col("rating") > 0
+    squares = [(i, j) for i in range(size) for j in range(i, size)]
+    sums = rows.agg(
+        F.count_if(liked), *[F.coalesce(F.sum(F.when(liked, (1 + F.col("more")) * part[i])), F.lit(0.0)) for i in range(size)],
+        *[F.sum((1 + F.col("more")) * part[i] * part[j]) for i, j in squares],
+    ).first()
+    if not sums[0]:
+        return None
+    matrix = np.diag(np.full(size, reg * sums[0]))
+    for (i, j), value in zip(squares, sums[1 + size:], strict=True):
+        matrix[i, j] += value
+        matrix[j, i] = matrix[i, j]
+    return np.linalg.solve(matrix, np.array(sums[1:1 + size])).tolist()
+
+
+def recommend_from(items: DataFrame, user: list[float], k: int = 20) -> DataFrame:
+    """rank, item_id and score of the k items with the highest product with one user's factors."""
+    products = F.zip_with("features", F.lit(user), lambda a, b: a.cast("double") * b)
+    scored = items.select(F.col("id").alias("item_id"), F.aggregate(products, F.lit(0.0), lambda a, b: a + b).alias("score"))
+    order = [F.desc("score"), F.asc("item_id")]
+    best = numbered(top_k(scored, k, order), order, "rank")
+    return best.select(F.col("rank").cast("int").alias("rank"), "item_id", F.col("score").cast("float").alias("score"))
+
+
 # ---------------------------------------------------------------- evaluation
 
 

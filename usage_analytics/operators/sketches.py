@@ -68,6 +68,20 @@ def approx_distinct_hosts_per_day(access_log: DataFrame, rsd: float = 0.01) -> D
     return df.groupBy("day").agg(F.approx_count_distinct("host", rsd).cast("double").alias("hosts"))
 
 
+def daily_host_sketches(access_log: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One mergeable HyperLogLog sketch of the hosts of every UTC date; a sketch takes some 2^lg_k bytes at most."""
+    rows = access_log.select(lf.host("line").alias("host"), lf.utc_date(lf.event_time("line")).alias("day"))
+    return rows.where("host IS NOT NULL AND day IS NOT NULL").groupBy("day").agg(F.hll_sketch_agg("host", lg_k).alias("hosts"))
+
+
+def active_hosts(sketches: DataFrame, lengths: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Estimated distinct hosts of the last ``lengths`` days up to every date that has a sketch."""
+    ranges = sketches.select("day", "hosts", F.explode(F.lit(list(lengths))).alias("days"))
+    ranges = ranges.select("hosts", "days", F.explode(F.sequence("day", F.date_add("day", F.col("days") - 1))).alias("day"))
+    merged = ranges.join(sketches.select("day"), "day", "left_semi").groupBy("day", "days").agg(F.hll_union_agg("hosts").alias("hosts"))
+    return merged.select("day", F.col("days").cast("int").alias("days"), F.hll_sketch_estimate("hosts").cast("double").alias("hosts"))
+
+
 def approx_size_quantiles(access_log: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of numeric response sizes per status."""
     df = access_log.select(lf.status("line").alias("status"), lf.size_bytes("line").alias("size")).where(

@@ -8,6 +8,8 @@ aggregation folds it to one counter per task before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,6 +123,37 @@ def bigram_counts(corpus: DataFrame, min_n: int = 1) -> DataFrame:
     return counted.where(F.col("n") >= min_n) if min_n > 1 else counted
 
 
+def likely_misspellings(counts: DataFrame, min_ratio: float = 10) -> DataFrame:
+    """Pairs of words one letter apart, the suggestion at least ``min_ratio`` times as frequent.
+
+    ``counts`` has word and n; only words of the letters a to z take part. Words that differ in one
+    letter are alike once that letter is blanked out, and a word with one letter too many turns into
+    the other one without it. So equal texts find all pairs, and no text is shared by more than 26
+    words or, as a word itself, by more than those with one letter added.
+    """
+    words = counts.where(F.col("word").rlike("^[a-z]+$")).select("word", "n").checkpoint()
+    places = F.sequence(F.lit(1), F.length("word"))
+    without = lambda blank: F.transform(places, lambda i: F.concat(F.substring(F.col("word"), F.lit(1), i - 1), F.lit(blank), F.substring(F.col("word"), i + 1, F.length("word"))))
+    blanked = words.select("word", "n", F.explode(without("_")).alias("text"))
+    shorter = words.select("word", "n", F.explode(F.array_distinct(without(""))).alias("text"))
+    other = lambda df, text: df.select(F.col("word").alias("suggestion"), F.col("n").alias("suggestion_n"), F.col(text).alias("text"))
+    frequent = F.col("suggestion_n") >= min_ratio * F.col("n")
+    found = [
+        blanked.join(other(blanked, "text"), "text").where(frequent & (F.col("word") != F.col("suggestion"))),
+        shorter.join(other(words, "word"), "text").where(frequent),
+        words.withColumn("text", F.col("word")).join(other(shorter, "text"), "text").where(frequent),
+    ]
+    return reduce(DataFrame.union, [df.select("word", "suggestion", "n", "suggestion_n") for df in found])
+
+
+def source_token_shares(documents: DataFrame) -> DataFrame:
+    """Documents, tokens and share of all tokens per source; tokens are separated by spaces and line feeds."""
+    tokens = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "[ \n]", -1), lambda t: t != ""))
+    sources = documents.groupBy("source").agg(F.count(F.lit(1)).alias("documents"), F.sum(tokens).alias("tokens"))
+    total = F.nullif(sources.agg(F.sum("tokens")).scalar(), F.lit(0))
+    return sources.select("source", "documents", "tokens", (F.col("tokens") / total).alias("token_share"))
+
+
 def corpus_stats(corpus: DataFrame) -> DataFrame:
     """Documents, lines, blank lines, tokens, distinct words and empty words of the corpus."""
     per_line = corpus.select(

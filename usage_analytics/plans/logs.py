@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usage_analytics.operators import log_events, logs, sessions, sketches
+from usage_analytics.operators import log_events, logs, navigation, sessions, sketches
+from usage_analytics.session import fresh_dir
 from usage_analytics.sources.tables import read_table
 
 
@@ -162,3 +163,32 @@ def status_by_url_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_events.host_retention(_log(spark, data_dir))
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return navigation.broken_links(_log(spark, data_dir))
+
+
+def concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return navigation.concurrent_visits(sessions.host_sessions(_log(spark, data_dir)))
+
+
+def url_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every URL path; the steps of all visits are written once to the work folder."""
+    steps = sessions.session_url_paths(_log(spark, data_dir)).select("host", "session_start", "step", "url")
+    written = fresh_dir(spark, "visit-steps")
+    steps.write.parquet(written)
+    steps = spark.read.schema(steps.schema).parquet(written)
+    return navigation.importance(steps.select("url").distinct(), navigation.moves(steps))
+
+
+def write_host_sketches(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Store the daily host sketches of the access log in a new folder."""
+    sketches.daily_host_sketches(_log(spark, data_dir)).write.parquet(out_path)
+
+
+def active_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct hosts of the last day, week and month at every date, from stored daily sketches."""
+    stored = fresh_dir(spark, "host-sketches")
+    write_host_sketches(spark, data_dir, stored)
+    return sketches.active_hosts(spark.read.schema("day date, hosts binary").parquet(stored))

@@ -57,6 +57,10 @@ def sample_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.sample_ratings(_ratings(spark, data_dir))
 
 
+def sample_k_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return r.sample_k_ratings(_ratings(spark, data_dir))
+
+
 def sampled_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sampled profile (fraction 0.0001, seed 42); fails when the sample is empty."""
     profile = r.sampled_profile(_ratings(spark, data_dir))

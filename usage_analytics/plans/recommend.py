@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from usage_analytics.operators import ratings as r
 from usage_analytics.operators import recommend as rec
+from usage_analytics.session import fresh_dir
 from usage_analytics.sources.tables import read_table
 
 
@@ -81,6 +82,30 @@ def recommend_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_user_recommendations(ratings, profile, _items(spark, data_dir), True)
 
 
+def write_item_factors(ratings: DataFrame, out_path: str) -> None:
+    """Fit implicit factors and store those of the items in a new folder, to serve new users from."""
+    items = rec.factors(rec.fit(ratings, implicit=True)).where("side = 'item'")
+    items.select("id", "features").write.parquet(out_path)
+
+
+def serve_new_user(item_factors: DataFrame, profile: DataFrame, items: DataFrame) -> DataFrame:
+    """Twenty titles for the user of ``profile``, from stored item factors and without a new fit."""
+    user = rec.solve_user(item_factors, profile)
+    if user is None:
+        return profile.sparkSession.createDataFrame([], "user_id int, rank int, item_id int, title string, score float")
+    titled = r.attach_titles(rec.recommend_from(item_factors, user), items)
+    return titled.select(profile.select(F.max("user_id")).scalar().alias("user_id"), "rank", "item_id", "title", "score")
+
+
+def recommend_new_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty titles for a user who joins after training."""
+    ratings = _ratings(spark, data_dir)
+    stored = fresh_dir(spark, "item-factors")
+    write_item_factors(ratings, stored)
+    profile = r.given_profile(read_table(spark, data_dir, "new_user_ratings"), ratings).checkpoint()
+    return serve_new_user(spark.read.schema("id int, features array<float>").parquet(stored), profile, _items(spark, data_dir))
+
+
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated items for every user from the explicit model."""
     ratings = _ratings(spark, data_dir)

@@ -74,6 +74,14 @@ def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.bigram_counts(_corpus(spark, data_dir))
 
 
+def likely_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return words.likely_misspellings(words.word_counts(_corpus(spark, data_dir)))
+
+
+def source_token_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return words.source_token_shares(read_table(spark, data_dir, "documents").select("source", "text"))
+
+
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.corpus_stats(_corpus(spark, data_dir))
 
