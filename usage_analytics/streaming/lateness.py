@@ -35,9 +35,6 @@ from usage_analytics.streaming.counts import read_files
 from usage_analytics.streaming.sinks import read_changelog
 
 HOURLY_SCHEMA = "hour_start timestamp, n bigint, dropped bigint"
-MINUTE_SCHEMA = "host string, minute timestamp, n bigint"
-# Deltas of per-minute counts are partitioned by the UTC day (days since the epoch) of the minute.
-MINUTE_DELTA_SCHEMA = f"{MINUTE_SCHEMA}, d bigint"
 ALERT_SCHEMA = "host string, minute timestamp, n bigint"
 
 
@@ -147,20 +144,19 @@ def rate_alerts_stream(
         deltas = marked.select(lf.host("line").alias("host"), lf.utc_floor("event_time", 60).alias("minute")).where(
             F.col("host").isNotNull()
         ).groupBy("host", "minute").agg(F.count(F.lit(1)).alias("n"))
-        deltas = deltas.withColumn("d", F.floor(F.unix_seconds("minute") / 86400)).persist()
-        epochs.write_batch(deltas, f"{out_dir}/counts", "epoch", epoch_id, partition_by=["d"])
-        # Only the days this batch touched are read back (a short list: late rows are dropped).
-        days = [r["d"] for r in deltas.select("d").distinct().collect()]
-        earlier = epochs.read_batches(spark, f"{out_dir}/counts", "epoch", MINUTE_DELTA_SCHEMA).where(
-            F.col("d").isin(days) & (F.col("epoch") <= epoch_id)
-        )
-        now = earlier.join(
-            deltas.select("host", "minute"), ["host", "minute"], "left_semi"
-        ).groupBy("host", "minute").agg(
-            F.sum("n").alias("n"), F.sum(F.when(F.col("epoch") < epoch_id, F.col("n")).otherwise(0)).alias("before")
-        )
+        deltas = deltas.persist()
+        # Only minutes that can still grow are carried from epoch to epoch.
+        carried = epochs.read_batch(spark, f"{out_dir}/open", "epoch", epoch_id - 1, ALERT_SCHEMA)
+        newest = epochs.read_batch(spark, f"{out_dir}/max_event", "epoch", epoch_id, "max_event timestamp")
+        watermark = newest.select(F.max("max_event") - _seconds(delay_seconds)).scalar()
+        both = carried.withColumn("before", F.col("n")).unionByName(deltas.withColumn("before", F.lit(0).cast("bigint")))
+        now = both.groupBy("host", "minute").agg(F.sum("n").alias("n"), F.sum("before").alias("before")).persist()
+        closed = F.coalesce(F.col("minute") + _seconds(60) <= watermark, F.lit(False))
         alerts = now.where((F.col("n") > threshold) & (F.col("before") <= threshold)).select("host", "minute", "n")
+        epochs.write_batch(now.where(~closed).select("host", "minute", "n"), f"{out_dir}/open", "epoch", epoch_id)
+        epochs.write_batch(deltas, f"{out_dir}/counts", "epoch", epoch_id)
         epochs.write_batch(alerts, f"{out_dir}/alerts", "epoch", epoch_id)
+        now.unpersist()
         deltas.unpersist()
         batch.unpersist()
 
@@ -169,7 +165,7 @@ def rate_alerts_stream(
 
 def rate_alerts_result(spark: SparkSession, out_dir: str, threshold: int = 100) -> DataFrame:
     """Every (host, minute) whose kept lines exceed the threshold, with the final count."""
-    deltas = epochs.read_batches(spark, f"{out_dir}/counts", "epoch", MINUTE_DELTA_SCHEMA)
+    deltas = epochs.read_batches(spark, f"{out_dir}/counts", "epoch", ALERT_SCHEMA)
     totals = deltas.groupBy("host", "minute").agg(F.sum("n").alias("n"))
     return totals.where(F.col("n") > threshold)
 
