@@ -43,6 +43,11 @@ def test_phrases(spark):
         ("Photo: Creative Commons Attribution-ShareAlike 4.0", "cc-by-sa"),
         ("GNU GFDL", "gfdl"),
         ("released under the FreeBSD License", "bsd-2-clause"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and", "mit"),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
+        ("Apache License Version 2.0, January 2004", "apache,apache-2.0"),
+        ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "gpl,gpl-3.0"),
+        ("GPL licensed under the MIT license", "gpl,mit"),
         ("nothing to see", ""),
     ],
 )
@@ -51,6 +56,24 @@ def test_rules(spark, text, labels):
     assert row.labels == labels
 
 
+def test_containment_on_random_texts(spark):
+    """A plain version of the rule: nothing stays that the same or a better rank contains."""
+    draw = random.Random(8)
+    parts = ["gpl", "licensed", "under", "the", "mit", "license", "apache", "version", "2", "0", "gnu", "general public", "bsd", "style", "released", "lesser"]
+    texts = [" ".join(draw.choices(parts, k=25)) for _ in range(300)]
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    for row in found:
+        words, hits = f" {texts[row.doc_id]} ", []
+        for rule in rules():
+            starts = [m.start() for m in re.finditer(rf"(?<= )(?={rule.pattern} )", words)]
+            for start, following in zip(starts, [*starts[1:], len(words)]):
+                # A match that holds the start of another one, as with an optional first word, leaves it to that one.
+                whole = re.match(f"{rule.pattern}(?= )", words[start:following])
+                hits += [(start, -start - len(whole[0]), rule.rank, rule.label)] if whole else []
+        inside = lambda a, b: b[0] <= a[0] and b[1] <= a[1] and b[2] <= a[2] and (b[:3] != a[:3] or b[3] < a[3])
+        assert {tuple(d)[:4] for d in row.detections} == {a for a in hits if not any(inside(a, b) for b in hits)}
+
+
 def spelled(pattern):
     """Every text that a rule's pattern matches."""
     part = re.search(r"\(\?:([^()]*)\)(\??)|\[([^]]*)\](\??)|([^()])(\?)", pattern)

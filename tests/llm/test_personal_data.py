@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 import re
 
 import pytest
@@ -70,6 +71,22 @@ def test_tokens_of_any_length(judge, lead, size):
         assert pii.redact(image, judge) == image
 
 
+def test_long_names_are_redacted_whole(judge):
+    name = "averylongname" * 9
+    assert pii.redact(f"mail {name} (at) host (dot) example now", judge) == "mail [address] now"
+
+
+def test_many_numbers_in_one_text(judge):
+    """A made-up directory page; its time must not grow with the square of its numbers."""
+    draw = random.Random(5)
+    text = "\n".join(f"phone: ({draw.randint(200, 999)}) {draw.randint(200, 999)}-{draw.randint(1000, 9999)}" for _ in range(100_000))
+    began = time.process_time()
+    spans = pii.all_spans(text, judge)[1]
+    assert time.process_time() - began < 60
+    assert len(spans) >= 99_000
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_whole_table(spark, judge):
     long = "word " * 50_000 + "a@b.example"
     rows = [(1, None, 0), (2, "", 0), (3, "ab +1 (203) 555-0100, a@b.example", 0), (3, "ab", 0), (4, long, 0), (None, "1.2.3.4", 0)]

@@ -4,6 +4,8 @@ import gzip
 import hashlib
 from pathlib import Path
 
+import pytest
+
 from usage_analytics.llm import warc
 from usage_analytics.session import fresh_dir
 
@@ -34,6 +36,28 @@ def test_round_trip(spark):
     assert stored.count(long.encode()) == 1
 
 
+def test_archive_cut_short(spark, tmp_path):
+    """Whatever is missing at the end, no record is lost without an error."""
+    path = fresh_dir(spark, "archives")
+    pages = spark.createDataFrame([(i, "u", f"page {i} " * 300) for i in range(6)], "page_id bigint, url string, html string")
+    warc.write_archives(pages.coalesce(1), path)
+    whole = b"".join(gzip.decompress(p.read_bytes()) for p in Path(path.removeprefix("file:")).glob("part-*"))
+    for i, cut in enumerate((40, 2500, 2800)):
+        (tmp_path / str(i)).mkdir()
+        (tmp_path / str(i) / "cut.gz").write_bytes(gzip.compress(whole[:-cut]))
+        with pytest.raises(Exception, match="an archive is damaged"):
+            warc.read_archives(spark, str(tmp_path / str(i))).collect()
+
+
+def test_payloads_of_other_pages_are_not_shuffled(spark):
+    rows = [(i, "u", "same " * 300 if i < 5 else f"page {i} " * 300) for i in range(400)]
+    resolved = warc.resolve_revisits(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert resolved.where("refers_to = 4 AND payload IS NULL").count() == 4
+    assert resolved.where("refers_to IS NULL AND payload IS NOT NULL").count() == 396
+    plan = resolved._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "BroadcastExchange" in plan
+
+
 def test_empty_table(spark):
     path = fresh_dir(spark, "archives")
     warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), path)

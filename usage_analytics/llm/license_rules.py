@@ -1,7 +1,8 @@
 """Signature rules for licence texts, over words in lower case with one space between them.
 
 Each licence has a keyword that any of its signatures contains, hand-written patterns of
-its name, its identifier as used in SPDX tags, and the end of its usual address.
+its name, its identifier as used in SPDX tags, and the end of its usual address. Common licences
+are also known by the opening words of their text.
 """
 
 from __future__ import annotations
@@ -92,9 +93,28 @@ LICENCES = [
 ]
 
 
+#: label, keyword and the words with which the licence's own text, or its usual notice, opens
+WORDINGS = [
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsl-1.0", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("apache-2.0", "apache", "apache license version 2 0 january 2004"),
+    ("gpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("agpl-3.0", "redistribute", "you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("gpl-3.0", "general", "gnu general public license version 3 29 june 2007"),
+    ("gpl-2.0", "general", "gnu general public license version 2 june 1991"),
+    ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
+]
+
+
 @dataclass(frozen=True)
 class Rule:
-    """A signature: lower ranks win where detections overlap; ``sure`` is the confidence of a hit."""
+    """A signature: lower ranks win where one detection contains another; ``sure`` is the confidence of a hit."""
 
     label: str
     keyword: str
@@ -105,7 +125,7 @@ class Rule:
 
 def rules() -> list[Rule]:
     """All rules: identifier tags first, then addresses, licence statements, bare names, and hints."""
-    out = []
+    out = [Rule(label, keyword, wording, 2, 0.95) for label, keyword, wording in WORDINGS]
     for label, keyword, names, tag, address in LICENCES:
         weak = label in ("unspecified", "all-rights-reserved")
         if tag:

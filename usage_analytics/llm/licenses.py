@@ -2,8 +2,8 @@
 
 A text is lowered and reduced to its words with one space between them. Texts
 without any licence keyword are done after that. For the rest, a rule's pattern is tried
-only if its keyword occurs; where detections overlap, the better rank stays, and of equal
-ranks the one that contains the other.
+only if its keyword occurs. A detection is dropped if another of the same or a better rank
+contains it; those that merely overlap both stay.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from usage_analytics.llm.shared import text_of
 #: Phrases that are always reported, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+#: Ranks of the rules, from 1.
+RANKS = 5
 ABBREVIATIONS = {"gpl", "lgpl", "agpl", "bsd", "cc0", "0bsd"}
 #: Every text that any rule matches has one of these.
-HINTS = ["licens", "licenc", "gpl", "gfdl", "creative commons", "spdx", " cc ", "cc0", " bsd", " mit no ", " apache 2", " org ", "public domain", "rights reserved", " mpl ", " mplv2", "wtfpl", "eupl", "odbl", "cddl", " under ", " net "]
+HINTS = ["licens", "licenc", "gpl", "gfdl", "creative commons", "spdx", " cc ", "cc0", " bsd", " mit no ", " apache 2", " org ", "public domain", "rights reserved", " mpl ", " mplv2", "wtfpl", "eupl", "odbl", "cddl", " under ", " net ", " hereby ", " redistribution ", " redistribute ", " endorse ", " unencumbered ", " misrepresented "]
 
 
 def words_of(text: Column) -> Column:
@@ -44,7 +46,10 @@ def _gate(keyword: str) -> str:
 
 
 def _detections(words: Column, table: list[Rule]) -> Column:
-    """Every place where a rule's pattern matches, as (start, negative end, rank, label, sure) by start."""
+    """Every place where a rule's pattern matches, as (start, negative end, rank, label, sure) by start.
+
+    Of matches of one rule inside each other, as with an optional first word, the inner one counts.
+    """
     listed = F.array(*[
         F.struct(
             F.lit(_gate(r.keyword)).alias("keyword"), F.lit(f"(?<= )(?={r.pattern} )").alias("starts"), F.lit(f"^{r.pattern}(?= )").alias("whole"),
@@ -71,14 +76,21 @@ def _detections(words: Column, table: list[Rule]) -> Column:
 
 
 def _resolve(found: Column) -> Column:
-    """Of overlapping detections the better rank stays; of equal ranks the earlier and longer one."""
-    def step(kept: Column, hit: Column) -> Column:
-        last = F.element_at(kept, -1)
-        apart = (F.size(kept) == 0) | (hit["start"] >= -last["stop"])
-        better = F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(hit))
-        return F.when(apart, F.concat(kept, F.array(hit))).when(hit["rank"] < last["rank"], better).otherwise(kept)
-
-    return F.aggregate(found, F.filter(found, lambda _: F.lit(False)), step)
+    """Drop every detection that one of the same or a better rank contains.
+
+    Detections come by start, longer ones first, so only earlier ones can contain a later one. It is
+    enough to know how far those of each rank have reached.
+    """
+    none = F.filter(found, lambda _: F.lit(False))
+
+    def step(state: Column, hit: Column) -> Column:
+        end = -hit["stop"]
+        better = F.array_max(F.slice(state["reach"], 1, hit["rank"]))
+        reach = F.transform(state["reach"], lambda r, i: F.when(i == hit["rank"] - 1, F.greatest(r, end)).otherwise(r))
+        return F.struct(reach.alias("reach"), F.when(better >= end, state["kept"]).otherwise(F.concat(state["kept"], F.array(hit))).alias("kept"))
+
+    start = F.struct(F.array_repeat(F.lit(0), RANKS).alias("reach"), none.alias("kept"))
+    return F.aggregate(found, start, step, lambda state: state["kept"])
 
 
 def scan(docs: DataFrame, table: list[Rule] | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ no labelled personal data is needed.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import random
 import re
@@ -38,7 +39,7 @@ IP = re.compile(r"([0-9]++)(?:\.([0-9]+)\.([0-9]+)\.([0-9]+))?")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-ADDRESS = re.compile(r"[A-Za-z0-9._-]{1,64}+ ?(?:\(at\)|\[at\]| at |@) ?[A-Za-z0-9-]{1,64}+(?: ?(?:\(dot\)|\[dot\]| dot |\.) ?[A-Za-z0-9-]{1,64}+)+")
+ADDRESS = re.compile(r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++ ?(?:\(at\)|\[at\]| at |@) ?[A-Za-z0-9-]++(?: ?(?:\(dot\)|\[dot\]| dot |\.) ?[A-Za-z0-9-]++)+")
 NUMBER = re.compile(r"(?<![0-9A-Za-z])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9A-Za-z])")
 SECRET = re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,}+")
 #: The name in an unbroken 'name=value'.
@@ -170,11 +171,18 @@ def all_spans(text: str, judge: Judge) -> tuple[list[Span], list[Span]]:
         return fixed, fixed
     margins = judge.trees.margin(np.array([describe(text, span) for span in proposed], dtype=float))
     sure = sorted((-m, span) for m, span in zip(margins.tolist(), proposed, strict=True) if m >= judge.thresholds[span[2]])
-    taken = sorted((start, end) for start, end, _ in fixed)
+    # Stretches that are taken, apart from each other, so only the two neighbours of a span can overlap it.
+    taken: list[tuple[int, int]] = []
+    for start, end, _ in fixed:
+        if taken and start < taken[-1][1]:
+            taken[-1] = (taken[-1][0], max(end, taken[-1][1]))
+        else:
+            taken.append((start, end))
     accepted = []
     for _, (start, end, kind) in sure:
-        if all(end <= s or start >= e for s, e in taken):
-            taken.append((start, end))
+        place = bisect.bisect(taken, (start, end))
+        if (not place or taken[place - 1][1] <= start) and (place == len(taken) or end <= taken[place][0]):
+            taken.insert(place, (start, end))
             accepted.append((start, end, kind))
     return fixed, sorted(fixed + accepted, key=lambda s: (s[0], KINDS.index(s[2])))
 
@@ -188,8 +196,8 @@ def _finder(judge: Judge) -> Callable[[Iterator[pd.Series]], Iterator[pd.DataFra
             for text in texts:
                 fixed, spans = all_spans(text, judge)
                 kinds = [kind for *_, kind in fixed]
-                rows.append((*map(kinds.count, FIXED), hashlib.sha256(listed(fixed).encode()).hexdigest(), listed(spans)))
-            yield pd.DataFrame(rows, columns=[*(f"n_{k}" for k in FIXED), "base_sha256", "spans"])
+                rows.append((*map(kinds.count, FIXED), hashlib.sha256(listed(fixed).encode()).hexdigest(), listed(spans), len(spans)))
+            yield pd.DataFrame(rows, columns=[*(f"n_{k}" for k in FIXED), "base_sha256", "spans", "n_spans"])
 
     return find
 
@@ -198,12 +206,12 @@ def find_personal_data(docs: DataFrame, judge: Judge | None = None) -> DataFrame
     """Personal data in every text of ``docs``.
 
     Returns doc_id, the number of spans of each fixed format (n_email, n_ip, n_card, n_phone),
-    base_sha256 (digest of those spans as 'kind:start:end', comma-joined) and spans (these and
-    the learnt ones). Offsets count code points, ends are exclusive. Null texts count as
+    base_sha256 (digest of those spans as 'kind:start:end', comma-joined), spans (these and
+    the learnt ones) and n_spans (how many those are). Offsets count code points, ends are exclusive. Null texts count as
     empty; repeated rows repeat their result; other columns are ignored.
     """
     counts = ", ".join(f"n_{k} bigint" for k in FIXED)
-    find = F.pandas_udf(_finder(judge or fit_judge()), f"{counts}, base_sha256 string, spans string")
+    find = F.pandas_udf(_finder(judge or fit_judge()), f"{counts}, base_sha256 string, spans string, n_spans bigint")
     return docs.select("doc_id", find(text_of()).alias("found")).select("doc_id", "found.*")
 
 

@@ -1,10 +1,11 @@
 """WARC archives of web pages in which repeated payloads become revisit records.
 
-Page headers are grouped by payload digest to find the response that stays for
-each repeated payload; joining that back turns the other captures into revisit
-records. Archives are written with fresh headers as gzip files by Spark's own
-writer, so they land in any folder Spark can reach, and are read back as a
-stream of records.
+Headers alone, without payloads, are grouped by payload digest to find the response that
+stays for each repeated payload, and joined back to turn the other captures into revisit
+records. A bitmap of the repeated digests, of fixed size, then tells nearly all other pages
+apart: they are written straight from the scan. Archives get fresh headers and are written as
+gzip files by Spark's own writer, so they land in any folder Spark can reach, and are read back
+as a stream of records.
 """
 
 from __future__ import annotations
@@ -16,31 +17,45 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usage_analytics.llm.shared import text_of
+from usage_analytics.llm.shared import stored, text_of
 
 #: A WARC record ends with two line breaks; Spark's text writer puts them after each row.
 RECORD_END = "\r\n\r\n"
+#: 64-bit words of the bitmap of repeated digests; it is broadcast and has one row for each word at most.
+BITMAP_WORDS = 1 << 18
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string"
 
 
+def _bit(digest: str) -> tuple[Column, Column]:
+    """Word and bit of a digest in the bitmap."""
+    bit = F.pmod(F.xxhash64(digest), F.lit(64 * BITMAP_WORDS))
+    return F.floor(bit / 64).alias("word"), F.pmod(bit, F.lit(64)).cast("int")
+
+
 def resolve_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """page_id, url, payload, payload_bytes, payload_digest and refers_to (null for responses).
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the largest page_id is the
-    response and the others refer to it. Null payloads count as empty.
+    response and the others refer to it; their payload is null. Null payloads count as empty, and
+    pages without an id are always responses.
     """
     captures = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"), text_of("html").alias("payload")
     ).withColumns({"payload_bytes": F.octet_length("payload").cast("bigint"), "payload_digest": F.sha1("payload")})
-    originals = (
-        captures.filter(F.col("payload_bytes") >= least_bytes)
-        .groupBy("payload_digest")
-        .agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("captures"))
-        .filter("captures > 1")
-    )
-    refers = F.when(F.col("page_id") != F.col("original"), F.col("original"))
-    return captures.join(originals, "payload_digest", "left").withColumn("refers_to", refers).drop("original", "captures")
+    headers = captures.drop("payload").where((F.col("payload_bytes") >= least_bytes) & F.col("page_id").isNotNull())
+    originals = headers.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("captures")).where("captures > 1")
+    originals = stored(originals.drop("captures"), "repeated-payloads")
+    revisits = headers.join(originals, "payload_digest").where("page_id != refers_to")
+
+    word, bit = _bit("payload_digest")
+    bitmap = originals.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"))
+    looked_up = captures.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    looked_up = looked_up.withColumn("repeated", F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))).drop("word", "bits")
+    # Digest and id together spread the captures of one payload over all tasks.
+    rest = looked_up.where("repeated").join(revisits.select("payload_digest", "page_id"), ["payload_digest", "page_id"], "left_anti")
+    responses = looked_up.where("NOT repeated").unionByName(rest).drop("repeated").withColumn("refers_to", F.lit(None).cast("bigint"))
+    return responses.unionByName(revisits.withColumn("payload", F.lit(None).cast("string")))
 
 
 def _lines(*lines: Column) -> Column:
@@ -94,6 +109,8 @@ def _parse(buffer: bytearray) -> Iterator[tuple]:
     while True:
         while buffer[at : at + 2] == b"\r\n":
             at += 2
+        if not b"WARC/".startswith(buffer[at : at + 5]):
+            raise ValueError("an archive is damaged: a record doesn't end where its header says")
         head = buffer.find(end_mark, at)
         if head < 0:
             break
@@ -107,6 +124,8 @@ def _parse(buffer: bytearray) -> Iterator[tuple]:
         if kind == "response":
             payload = buffer[http_end:stop]
             size, digest = len(payload), hashlib.sha1(payload).hexdigest()
+            if fields[b"WARC-Payload-Digest"] != f"sha1:{digest}".encode():
+                raise ValueError(f"an archive is damaged: {fields[b'WARC-Record-ID'].decode()} doesn't match its digest")
         else:
             size = int(_fields(bytes(buffer[start:http_end]))[b"Content-Length"])
             digest = fields[b"WARC-Payload-Digest"].decode().removeprefix("sha1:")
@@ -131,13 +150,15 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found += _parse(buffer)
         columns = zip(*found, strict=True) if found else [()] * len(types)
         yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+    if buffer.strip(b"\r\n"):
+        raise ValueError("an archive is damaged: its last record is cut short")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record: page_id, url, record_type, refers_to, payload_bytes, payload_digest.
 
     Size and digest of a response are taken from its stored payload, those of a revisit from
-    its headers.
+    its headers. The job fails at a record that is cut short or doesn't match its digest.
     """
     stretches = spark.read.option("lineSep", RECORD_END).text(path)
     return stretches.select(F.col("value").cast("binary")).mapInArrow(_read, RECORD)
