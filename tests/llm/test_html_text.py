@@ -29,6 +29,10 @@ CARDS = "<article><h2><a href='/1'>Another story</a></h2><p>What it says.</p></a
         (f"<div class='has-comments'><article><p>{LONG}</p><p>x</p></article></div>", f"{LONG} x"),
         (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><p>{LONG}</p><p>{LONG}</p></article><p>{LONG}</p>", " ".join([LONG] * 5)),
         (f"<p>A note of one line.</p><article><p>x</p><p>{LONG}</p><p>y</p></article><p>Another note.</p>", f"x {LONG} y"),
+        (f"<article><p>{LONG}</p><p>{LONG}</p></article><article><h2>Read on</h2><p>A teaser.</p></article>", f"{LONG} {LONG}"),
+        (f"<main><article><h1>T</h1><p>{LONG}</p><p>{LONG}</p></article><p>Tags: a, b</p><div>Written by somebody</div></main>", f"T {LONG} {LONG}"),
+        (f"<main><h1>T</h1><p>{LONG}</p><article><p>A card.</p></article><p>{LONG}</p></main>", f"T {LONG} {LONG}"),
+        (f"<div><p>{LONG}</p><p>{LONG}</p><p>a</p><p>b</p><p>c</p><p>The end.</p></div><div>Not this.</div><div>Nor that.</div><div>No.</div>", f"{LONG} {LONG} a b c The end."),
     ],
 )
 def test_pages(page, text):

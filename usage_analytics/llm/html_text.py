@@ -5,9 +5,10 @@ of the lines are summed over a sliding window; the text begins where that sum su
 ends where it dives for good, and everything between is kept. Menus, notices, reader
 comments and other parts that are never the article are left out, and links count half.
 
-Article elements only settle the edges: where the densest text is in one of them, their
-lines are kept whatever their length. Where it is outside of them, as on pages that use
-them for teasers, the text neither begins nor ends in an element that is much less dense.
+Article elements only settle the edges: where the densest text is in one of them, its lines
+are kept whatever their length, and those of other ones, such as teasers, are not. Where it is
+outside of them, the text neither begins nor ends in an element that is much less dense, and
+goes on to the end of the element that holds its last dense line.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ INLINE = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 ARTICLE = {"article", "main"}
+#: Elements that hold several blocks of text.
+BOXES = ARTICLE | {"body", "div", "section", "td", "blockquote", "center"}
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 #: Words in class, id or role that mark menus, adverts, notices, sidebars and reader comments.
 ASIDE_WORDS = re.compile(
@@ -54,11 +57,15 @@ SURGE = 60
 
 @dataclass
 class Line:
-    """One line of stripped markup: its pieces of text, how much of it is links, and the number of the outermost article element around it."""
+    """One line of stripped markup: its pieces of text, how much of it is links, and the numbers of the article and of the box around it.
+
+    An article inside of the page's main element has a number of its own; one inside of another article doesn't.
+    """
 
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     article: int = 0
+    box: int = 0
 
 
 def _named(words: re.Pattern[str], attributes: str) -> bool:
@@ -82,7 +89,9 @@ def strip_markup(page: str) -> list[Line]:
     """The page's lines outside of menus, notices and the like, one per block element."""
     lines, at = [Line()], 0
     asides: list[tuple[str, int, bool]] = []  # name, depth, whether it is comments; the innermost comes last
-    articles, begun, link = 0, 0, False
+    open_articles: list[tuple[str, int]] = []
+    open_boxes: list[tuple[str, int]] = []
+    begun, boxes, link = 0, 0, False
     while True:
         tag = MARKUP.search(page, at)
         if not asides:
@@ -90,7 +99,8 @@ def strip_markup(page: str) -> list[Line]:
             if piece:
                 lines[-1].pieces.append(piece)
                 lines[-1].linked += len(piece) * link
-                lines[-1].article = lines[-1].article or begun * (articles > 0)
+                lines[-1].article = lines[-1].article or (open_articles[-1][1] if open_articles else 0)
+                lines[-1].box = lines[-1].box or (open_boxes[-1][1] if open_boxes else 0)
         if not tag:
             return lines
         at, name = tag.end(), (tag[2] or "").lower()
@@ -107,17 +117,30 @@ def strip_markup(page: str) -> list[Line]:
             elif name == aside:
                 depth += 1 if opens else -1 if tag[1] else 0
                 asides[-1:] = [(aside, depth, comments)] if depth else []
-        elif opens and _set_aside(name, tag[3], articles > 0):
+        elif opens and _set_aside(name, tag[3], bool(open_articles)):
             asides = [(name, 1, _comments(name, tag[3]))]
         elif name in ARTICLE:
-            asides, begun = [], begun + (opens and not articles)
-            articles = max(0, articles + (1 if opens else -1))
+            asides = []
+            if opens:
+                begun += not open_articles or (name == "article" and all(outer == "main" for outer, _ in open_articles))
+                open_articles.append((name, begun))
+            else:
+                _close(name, open_articles)
         elif name == "a":
             link = opens
+        if name in BOXES and not asides:
+            boxes += opens
+            open_boxes.append((name, boxes)) if opens else _close(name, open_boxes)
         if name not in INLINE:
             lines.append(Line())
 
 
+def _close(name: str, opened: list[tuple[str, int]]) -> None:
+    """End the innermost open element of that name, and those left open inside of it."""
+    last = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name), len(opened))
+    del opened[last:]
+
+
 def main_text(page: str) -> str:
     """The article of a page: references decoded, white space within a line made one space, lines joined by one space."""
     found = []
@@ -133,8 +156,9 @@ def main_text(page: str) -> str:
     for article, weight, total in zip(held, weights, sums, strict=True):
         mass[article] += weight * total
         peaks[article] = max(peaks[article], total)
-    if max((mass[article] for article in mass if article), default=-1) >= mass.get(0, 0):
-        return " ".join(text for text, line in found if line.article)
+    densest = max((article for article in mass if article), key=mass.__getitem__, default=0)
+    if densest and mass[densest] >= mass.get(0, 0):
+        return " ".join(text for text, line in found if line.article == densest)
     surge = min(SURGE, peaks.get(0, 0))
     region = [weight > 0 and 2 * peaks[article] >= peaks[0] for article, weight in zip(held, weights, strict=True)]
     dense = [i for i, total in enumerate(sums) if total >= surge and region[i]]
@@ -143,7 +167,10 @@ def main_text(page: str) -> str:
     start = dense[0]
     while start and region[start - 1] and start > dense[0] - WINDOW + 1:
         start -= 1
-    return " ".join(text for (text, _), weight in zip(found[start : dense[-1] + 1], weights[start:], strict=False) if weight)
+    end = dense[-1] + 1
+    while end < len(found) and region[end] and found[end][1].box == found[dense[-1]][1].box:
+        end += 1
+    return " ".join(text for (text, _), weight in zip(found[start:end], weights[start:], strict=False) if weight)
 
 
 def _extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
