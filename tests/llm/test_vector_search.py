@@ -36,8 +36,28 @@ def test_few_rows(spark):
 
 
 def test_segments_add_up():
-    vectors = np.floor(np.random.default_rng(2).normal(0, 50, (20, 8)))
-    segments = vector_search.impact_segments(vectors)
-    assert (sum(segments) == vectors).all()
-    least = [np.abs(s[s != 0]).min() for s in segments[:-1]]
-    assert least == sorted(least, reverse=True)
+    vectors = np.floor(np.random.default_rng(2).normal(0, 50, (20, 8))).astype(np.int64)
+    segments = vector_search.ImpactIndex(vectors).segments
+    added = np.zeros(vectors.shape)
+    for row, dimension, value, _ in segments:
+        added[row, dimension] += value
+    assert (added == vectors).all()
+    assert sum(len(row) for row, *_ in segments) == np.count_nonzero(vectors)
+    bounds = [(np.abs(value).min(), np.abs(value).max()) for _, _, value, _ in segments]
+    assert all(low > high for (low, _), (_, high) in zip(bounds, bounds[1:]))
+
+
+def test_small_postings_are_skipped():
+    """Few vectors have large components, so the many small ones needn't be read."""
+    vectors = np.random.default_rng(3).integers(-4, 5, (5000, 16))
+    vectors[::100, :4] = np.random.default_rng(4).integers(500, 1000, (50, 4))
+    index, query = vector_search.ImpactIndex(vectors), np.array([5, 3, 9, 2] + [1] * 12)
+    found = index.best(query, np.ones(5000, dtype=bool), 5)
+    assert set(np.argsort(-(vectors @ query), kind="stable")[:5]) <= set(found)
+    assert index.read < np.count_nonzero(vectors) / 100
+
+
+def test_large_components_score_exactly():
+    vectors = np.array([[2_560_000_001, 3], [2_560_000_001, 2], [-7, 1]])
+    found = vector_search.best_in_block(vectors[:1], np.array([50]), vectors, np.array([1, 2, 3]), 2)
+    assert found == [(50, 1, 2_560_000_001**2 + 9), (50, 2, 2_560_000_001**2 + 6)]

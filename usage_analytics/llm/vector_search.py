@@ -1,16 +1,15 @@
 """Exact top-k inner-product search, score at a time.
 
-Vectors become whole numbers. An index block holds its vectors' components as posting
-segments by impact: the first segment has the components of largest magnitude, the next
-the smaller ones, and so on. For a block of queries the segments are added up in that
-order. After each one, what is still missing from a score is bounded by the product of the
-lengths of the unread parts, so vectors that can no longer reach the k-th best score drop
-out; only when few enough can still do so does reading stop, and those are scored exactly.
+Vectors become whole numbers. An index block keeps each component that isn't 0 as a posting of
+its vector and dimension, in segments by falling impact: the size of the component, quantised
+to powers of two. For a query the segments are added up in that order. After each one, what is
+still missing from a score is bounded by the length of the vector's unread part, so vectors that
+can no longer reach the k-th best score drop out. Once only a few are left, the other segments are
+skipped, and the scores of those few are computed in whole numbers.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -19,43 +18,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors per index block and queries per query block; together they bound a task's memory.
-INDEX_BLOCK, QUERY_BLOCK = 8192, 256
-#: Shares of a block's components, by falling magnitude, at which a segment ends.
-SEGMENTS = (0.35, 0.65, 0.85, 1.0)
-
-
-def impact_segments(vectors: np.ndarray) -> list[np.ndarray]:
-    """``vectors`` split into parts of falling impact that add up to it; absent components are 0."""
-    size = np.abs(vectors)
-    bounds = [np.inf, *(np.quantile(size, 1 - share) for share in SEGMENTS[:-1]), -1.0] if size.size else [np.inf, -1.0]
-    return [np.where((size < high) & (size >= low), vectors, 0.0) for high, low in zip(bounds, bounds[1:], strict=False)]
+INDEX_BLOCK, QUERY_BLOCK = 8192, 8192
+#: Reading stops when no more vectors than this, or than k, can be among the best.
+FEW = 64
+
+
+class ImpactIndex:
+    """The postings of a block of vectors, by falling quantised impact."""
+
+    def __init__(self, vectors: np.ndarray):
+        self.vectors = vectors
+        row, dimension = np.nonzero(vectors)
+        value = vectors[row, dimension].astype(np.float64)
+        impact = np.frexp(value)[1]
+        #: Row, dimension and value of each segment's postings, and the lengths of all vectors' parts after it.
+        self.segments, left = [], np.bincount(row, value * value, len(vectors))
+        for level in np.unique(impact)[::-1]:
+            own = impact == level
+            left = left - np.bincount(row[own], value[own] ** 2, len(vectors))
+            # Sums of squares that should be 0 can miss it by rounding.
+            unread = np.sqrt(np.maximum(left, 0) + 1e-12 * left.max(initial=0)) if level > impact.min() else np.zeros(len(vectors))
+            self.segments.append((row[own], dimension[own], value[own], unread))
+        #: Postings read so far.
+        self.read = 0
+
+    def best(self, query: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
+        """Allowed rows that can be among the query's k best, all of those included."""
+        scores, length, possible = np.zeros(len(self.vectors)), np.linalg.norm(query.astype(np.float64)), allowed
+        for row, dimension, value, unread in self.segments:
+            if np.count_nonzero(possible) <= max(k, FEW):
+                break
+            self.read += len(row)
+            scores += np.bincount(row, query[dimension] * value, len(scores))
+            # Rounding grows with the terms of a sum, not with the sum.
+            missing = length * unread + 1e-9 * length * np.abs(value).max() * self.vectors.shape[1]
+            proven = np.where(allowed, scores - missing, -np.inf)
+            possible = allowed & (scores + missing >= np.partition(proven, len(proven) - k)[len(proven) - k])
+        return np.flatnonzero(possible)
 
 
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-    """(query_id, vec_id, score) of each query's k best of a block; ties go to the smaller id. ``ids`` ascend."""
-    own = query_ids[:, None] == ids[None, :]
-    k = min(k, len(ids))
-    scores, unread = np.where(own, -np.inf, 0.0), vectors.copy()
-    query_length = np.linalg.norm(queries, axis=1)
-    for segment in impact_segments(vectors):
-        scores += queries @ segment.T
-        unread -= segment
-        missing = query_length[:, None] * np.linalg.norm(unread, axis=1)[None, :] * (1 + 1e-9)
-        proven = np.partition(scores - missing, len(ids) - k, axis=1)[:, len(ids) - k]
-        possible = (scores + missing >= proven[:, None]) & ~own
-        if possible.sum() <= 0.02 * possible.size:
-            break
-    out = []
-    for i, row in enumerate(possible):
-        members = np.flatnonzero(row)
-        exact = (vectors[members] @ queries[i]).astype(np.int64)
-        order = np.lexsort((ids[members], -exact))[:k]
-        out += [(int(query_ids[i]), int(ids[members[j]]), int(exact[j])) for j in order]
+    """(query_id, vec_id, score) of each query's k best of a block; ties go to the smaller id."""
+    index, out = ImpactIndex(vectors), []
+    for query, query_id in zip(queries, query_ids, strict=True):
+        members = index.best(query, ids != query_id, min(k, len(ids)))
+        exact = vectors[members] @ query
+        out += [(int(query_id), int(ids[members[j]]), int(exact[j])) for j in np.lexsort((ids[members], -exact))[:k]]
     return out
 
 
 def _matrix(column: pd.Series, size: int) -> np.ndarray:
-    return np.array(column.tolist(), dtype=np.float64).reshape(len(column), size)
+    return np.array(column.tolist(), dtype=np.int64).reshape(len(column), size)
 
 
 def _search(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -78,7 +91,7 @@ def top_k(vectors: DataFrame, k: int = 5, query_every: int = 50, scale: int = 25
     are candidates. Components count as floor(scale * x). Vectors that are null or have null or
     non-finite components take no part; vectors of different lengths do not match. Ties go to
     the smaller vec_id. Rows that repeat an id and vector count once, so that no vector fills
-    two ranks. Without queries the result is empty.
+    two ranks. Scores must fit into 64 bits. Without queries the result is empty.
     """
     component = lambda x: F.floor(x.cast("double") * scale)
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -88,7 +101,7 @@ def top_k(vectors: DataFrame, k: int = 5, query_every: int = 50, scale: int = 25
     )
     is_query = F.col("vec_id") % query_every == 0
     n_rows, n_queries = rows.agg(F.count("*"), F.count_if(is_query)).first()
-    index_blocks, query_blocks = math.ceil(n_rows / INDEX_BLOCK) or 1, math.ceil(n_queries / QUERY_BLOCK) or 1
+    index_blocks, query_blocks = n_rows // INDEX_BLOCK + 1, n_queries // QUERY_BLOCK + 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     queries = rows.filter(is_query).distinct().select("*", place(query_blocks).alias("q"), every(index_blocks).alias("b"))
