@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usage_analytics.operators import words
+from usage_analytics.operators import ratings, search, words
 from usage_analytics.session import fresh_dir
 from usage_analytics.sources.sinks import read_text, write_text
 from usage_analytics.sources.tables import read_table
@@ -78,6 +78,11 @@ def likely_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.likely_misspellings(words.word_counts(_corpus(spark, data_dir)))
 
 
+def search_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten texts of the corpus that match the words of every catalog title best."""
+    return search.search_texts(_corpus(spark, data_dir), ratings.load_items(read_table(spark, data_dir, "item_lines")))
+
+
 def source_token_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.source_token_shares(read_table(spark, data_dir, "documents").select("source", "text"))
 
