@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 
 from tests.compare import duck
+from usage_analytics.operators import similarity
 from usage_analytics.plans import logs, ratings, words
 
 
@@ -100,3 +101,17 @@ def duck_latest_sql():
     from usage_analytics.operators import sql
 
     return sql.load("latest_ratings")
+
+
+def test_items_with_equal_raters(spark):
+    """Made-up ratings: 30 items of one user, a near copy of a popular item, and a heavy rater over several blocks."""
+    rows = [(1, i) for i in range(30)] + [(u, 100) for u in range(2, 22)] + [(u, 101) for u in range(2, 21)] + [(u, 102) for u in range(2, 22)]
+    latest = spark.createDataFrame(rows, "user_id int, item_id int")
+    raters = {}
+    for user, item in rows:
+        raters.setdefault(item, set()).add(user)
+    pairs = [(a, b, raters[a], raters[b]) for a in raters for b in raters if a < b]
+    found = [tuple(r) for r in similarity.approx_similar_items(latest).collect()]
+    assert sorted(found) == [(a, b, len(x & y) / len(x | y)) for a, b, x, y in pairs if 2 * len(x & y) >= len(x | y)]
+    counts = [tuple(r) for r in similarity.item_cooccurrence(latest, min_users=1, block_items=7).collect()]
+    assert sorted(counts) == [(a, b, len(x & y)) for a, b, x, y in pairs if x & y]

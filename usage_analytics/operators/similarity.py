@@ -1,17 +1,18 @@
 """Item pairs that share raters: exact co-occurrence counts and MinHash-LSH similar pairs.
 
 Co-occurrence is a sparse matrix product (items x users x items). It is
-computed as a blocked self-join: each (user, item) row is replicated to
-``blocks`` block ids on each side and rows meet on (user, block of a,
-block of b). A user who rated thousands of items therefore spreads their
-pairs over blocks^2 join keys instead of one task. Items with fewer raters
+computed as a blocked self-join: the items of a user with many of them are
+cut into blocks, and rows meet on (user, block of a, block of b). So the pairs
+of a heavy rater are spread over as many join keys as their number asks for,
+while the rows of most users are sent once. Items with fewer raters
 than the threshold are pruned before the join, and the pair counts are
 combined map-side.
 
 Similar pairs by Jaccard index never compare all pairs: items are sketched by
 ``bands * rows`` MinHash values (one map-side combined ``min`` per hash),
 items that agree on a whole band become candidates, and only candidates get
-their exact Jaccard index.
+their exact Jaccard index. Items with the very same raters, of which there are
+many with a single one, are compared as one item.
 """
 
 from __future__ import annotations
@@ -24,18 +25,17 @@ def _raters(latest: DataFrame) -> DataFrame:
     return latest.select(F.col("user_id").cast("int"), F.col("item_id").cast("int")).distinct()
 
 
-def item_cooccurrence(latest: DataFrame, min_users: int = 2, blocks: int = 4) -> DataFrame:
+def item_cooccurrence(latest: DataFrame, min_users: int = 2, block_items: int = 512) -> DataFrame:
     """Pairs item_a < item_b rated by at least ``min_users`` common users, with that count."""
     pairs = _raters(latest)
     popular = pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters")).where(F.col("raters") >= min_users)
     pairs = pairs.join(popular.select("item_id"), "item_id", "left_semi")
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    def block(c):
-        return F.pmod(F.xxhash64(F.col(c)), F.lit(blocks)).cast("int")
-
-    left = pairs.select("user_id", F.col("item_id").alias("item_a"), block("item_id").alias("ba"), every_block.alias("bb"))
-    right = pairs.select("user_id", F.col("item_id").alias("item_b"), every_block.alias("ba"), block("item_id").alias("bb"))
+    blocks = F.ceil(F.count(F.lit(1)) / block_items).alias("blocks")
+    pairs = pairs.join(pairs.groupBy("user_id").agg(blocks), "user_id")
+    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    block = F.pmod(F.xxhash64("item_id"), F.col("blocks"))
+    left = pairs.select("user_id", F.col("item_id").alias("item_a"), block.alias("ba"), every_block.alias("bb"))
+    right = pairs.select("user_id", F.col("item_id").alias("item_b"), every_block.alias("ba"), block.alias("bb"))
     joined = left.join(right, ["user_id", "ba", "bb"]).where(F.col("item_a") < F.col("item_b"))
     counts = joined.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("users"))
     return counts.where(F.col("users") >= min_users)
@@ -58,8 +58,13 @@ def approx_similar_items(
     1 - (1 - J^rows)^bands (0.99 at J = 0.6 with the defaults, 0.02 at J = 0.1); every
     returned pair carries its exact index.
     """
-    pairs = _raters(latest)
-    sigs = minhash_signatures(latest, bands * rows, seed)
+    raters, user = _raters(latest), F.xxhash64("user_id")
+    same = raters.groupBy("item_id").agg(F.struct(F.count(F.lit(1)), F.bit_xor(user), F.sum(user.cast("decimal(38,0)"))).alias("raters"))
+    firsts = same.groupBy("raters").agg(F.min("item_id").alias("first"))
+    # Every item with the first one that has the same raters and stands for all of them.
+    groups = same.join(firsts, "raters").select("item_id", "first").checkpoint()
+    pairs = raters.join(groups.where("item_id = first").select("item_id"), "item_id", "left_semi")
+    sigs = minhash_signatures(pairs, bands * rows, seed)
     band_keys = sigs.select(
         "item_id",
         F.posexplode(
@@ -80,6 +85,10 @@ def approx_similar_items(
         sizes.withColumnRenamed("item_id", "item_b").withColumnRenamed("size", "size_b"), "item_b"
     )
     jaccard = F.col("common") / (F.col("size_a") + F.col("size_b") - F.col("common"))
-    return scored.select("item_a", "item_b", jaccard.cast("double").alias("jaccard")).where(
-        F.col("jaccard") >= min_jaccard
-    )
+    found = scored.select("item_a", "item_b", jaccard.cast("double").alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
+    equal = groups.where("item_id != first").select("first").distinct().select(F.col("first").alias("item_a"), F.col("first").alias("item_b"), F.lit(1.0).alias("jaccard"))
+    members = lambda side: groups.select(F.col("first").alias(f"item_{side}"), F.col("item_id").alias(side))
+    spread = found.union(equal).join(members("a"), "item_a").join(members("b"), "item_b")
+    # Two groups give each pair once, a group with itself gives it in both directions.
+    spread = spread.where("item_a != item_b OR a < b")
+    return spread.select(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"), "jaccard")
