@@ -59,7 +59,8 @@ def parse_long(text: Column) -> Column:
 def parse_float(text: Column) -> Column:
     """A decimal number as FLOAT with white space allowed around it, else NULL; so are numbers too large for FLOAT."""
     number = _number(text, FLOAT_PATTERN).try_cast("float")
-    return F.when(F.abs(number) != float("inf"), number)
+    # As the element of an array the number is parsed once, though looked at twice.
+    return F.get(F.filter(F.array(number), lambda x: F.abs(x) != float("inf")), 0)
 
 
 def uniform(seed: int | Column, tag: str, user_id: str | Column, item_id: str | Column) -> Column:
