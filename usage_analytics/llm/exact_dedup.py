@@ -5,8 +5,9 @@ directory; buckets that hold more distinct hashes than their capacity are split
 by doubling the directory, so a bucket always covers one contiguous range of
 hashes. One task owns a bucket at a time: it walks the bucket's entries in hash
 order, chains entries whose hashes collide, and merges only those whose bytes
-are equal. The finished index (one entry per distinct text) is looked up by
-every document.
+are equal. In the finished index (one entry per distinct text) every document
+finds its bucket through the directory, the chain by its hash and the entry by
+the digest of its bytes.
 
 Copies are merged once per Arrow batch before the exchange, so a text that
 makes up a third of the corpus reaches its owner as one entry per batch.
@@ -17,11 +18,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usage_analytics.llm.shared import stored, text_of
+from usage_analytics.llm.shared import look_up, stored, text_of
 
 #: The directory never has more than 2**SLOT_BITS slots; beyond that, buckets just hold more entries.
 SLOT_BITS = 16
@@ -88,19 +90,23 @@ def _without_text(rows: pa.Table) -> list[pa.RecordBatch]:
     return rows.drop_columns(["text"]).combine_chunks().to_batches()
 
 
-def build_index(docs: DataFrame, capacity: int = 512) -> DataFrame:
-    """One row per distinct text: bucket, hash, text_sha256, keep_id (its largest doc_id) and group_size."""
-    text = text_of()
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
-    hashed = texts.withColumn("hash", F.xxhash64("text"))
-    counts = hashed.select("hash").distinct().groupBy(_slot(F.col("hash")).alias("slot")).count().collect()
+def build_directory(docs: DataFrame, capacity: int = 512) -> np.ndarray:
+    """The bucket of every slot, split until no bucket has more than ``capacity`` distinct hashes."""
+    hashes = docs.select(F.xxhash64(text_of()).alias("hash")).distinct()
     loads = np.zeros(1 << SLOT_BITS, dtype=np.int64)
-    for slot, n in counts:
+    for slot, n in hashes.groupBy(_slot(F.col("hash")).alias("slot")).count().collect():
         loads[slot] = n
+    return split_buckets(loads, capacity)
+
+
+def build_index(docs: DataFrame, directory: np.ndarray) -> DataFrame:
+    """One row per distinct text: bucket, hash, text_sha256, keep_id (its largest doc_id) and group_size."""
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"))
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
     entries = hashed.select(
         _slot(F.col("hash")).alias("bucket"), "hash", "text", F.sha2("text", 256).alias("text_sha256"),
         F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"),
-    ).mapInArrow(_enter(split_buckets(loads, capacity)), ENTRY)
+    ).mapInArrow(_enter(directory), ENTRY)
     owned = entries.repartition("bucket").sortWithinPartitions("bucket", "hash")
     return stored(owned.mapInArrow(_own, ENTRY.replace("text string, ", "")), "hash-index")
 
@@ -114,17 +120,20 @@ def exact_duplicates(docs: DataFrame, capacity: int = 512) -> DataFrame:
     answer. A null doc_id stays only if its whole group has none. Empty tables give no rows;
     other columns are ignored.
     """
-    index = build_index(docs, capacity).select("text_sha256", "keep_id", "group_size")
-    return (
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.sha2(text_of(), 256).alias("text_sha256"))
-        .join(index, "text_sha256")
-        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    directory = build_directory(docs, capacity)
+    index = build_index(docs, directory)
+    slots = docs.sparkSession.createDataFrame(pd.DataFrame({"slot": range(len(directory)), "bucket": directory}), "slot int, bucket int")
+    text = text_of()
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("hash"), F.sha2(text, 256).alias("text_sha256"))
+    placed = rows.withColumn("slot", _slot(F.col("hash"))).join(F.broadcast(slots), "slot").drop("slot")
+    return look_up(placed, index, ["bucket", "hash", "text_sha256"], "group_size").select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
 
 def drop_exact_copies(docs: DataFrame, capacity: int = 512) -> DataFrame:
     """The rows of ``docs``, with all their columns, that stay; of rows repeating doc_id and text one stays."""
-    kept = build_index(docs, capacity).select(F.struct("keep_id", "text_sha256").alias("_kept"))
+    kept = build_index(docs, build_directory(docs, capacity)).select(F.struct("keep_id", "text_sha256").alias("_kept"))
     rows = docs.select(
         F.struct(F.col("doc_id").cast("bigint").alias("keep_id"), F.sha2(text_of(), 256).alias("text_sha256")).alias("_key"),
         F.struct("*").alias("_row"),

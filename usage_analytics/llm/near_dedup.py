@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usage_analytics.llm.graph import connected_components
-from usage_analytics.llm.shared import stored, text_of
+from usage_analytics.llm.shared import look_up, stored, text_of
 
 WORDS = 5
 #: Two texts link when 100 * shared >= PERCENT * united.
@@ -380,19 +380,25 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Da
     met = texts.select("text").mapInArrow(_post(common, parts), POSTED).groupBy("part").applyInPandas(_match, MET)
     links = met.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least")).filter("shared >= least")
     candidates = connected_components(links).select(F.col("node").alias("vertex"), F.col("component").alias("candidate"))
-    one = own.join(candidates, "vertex").groupBy("vertex", "candidate", "n_shingles").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"))
-    chosen = stored(one.select("vertex", "candidate", "n_shingles", "doc.*"), "chosen")
+    sets = stored(
+        own.groupBy("vertex").agg(
+            F.max("n_shingles").alias("n_shingles"), F.min(F.struct("doc_id", "text_key")).alias("doc"),
+            F.min("doc_id").alias("least"), F.count("*").alias("copies"),
+        ),
+        "distinct-sets",
+    )
+    chosen = stored(sets.join(candidates, "vertex").select("vertex", "candidate", "n_shingles", "doc.*"), "chosen")
     wanted = context.broadcast(_doc_bits(chosen))
     read = texts.withColumn("bit", _bit()).mapInArrow(_reread(wanted), "doc_id bigint, text_key bigint, packed binary")
     total = chosen.agg(F.sum("n_shingles")).first()[0] or 0
     links = _links(chosen, read, common, math.ceil(total / BLOCK_SHINGLES * 4) + 8, block_shingles)
     component = stored(connected_components(links), "near-components").withColumnRenamed("node", "vertex")
-    smallest = own.groupBy("vertex").agg(F.min("doc_id").alias("least")).join(component, "vertex", "left")
-    smallest = smallest.select("vertex", F.coalesce("component", "vertex").alias("component"), "least")
+    smallest = sets.join(component, "vertex", "left")
+    smallest = smallest.select("vertex", F.coalesce("component", "vertex").alias("component"), "least", "copies")
     least = smallest.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = smallest.join(least, "component").select("vertex", "component_id")
+    named = stored(smallest.join(least, "component").select("vertex", "component_id", "copies"), "named-sets")
     alone = F.col("n_shingles") == 0
-    return own.join(named, "vertex").select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    return look_up(own, named, ["vertex"], "copies").select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
