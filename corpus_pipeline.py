@@ -7,6 +7,7 @@ work folder, so a restart or a lost executor never reaches further back than one
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usage_analytics.llm import exact_dedup, jobs, mixing, near_dedup, pieces, quality
 from usage_analytics.llm.shared import stored
@@ -28,13 +29,19 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources until the sources have their target weights."""
-    return mixing.mix(docs, most_repeats=jobs.MOST_REPEATS).select("row.*")
+    """Repeat documents of small sources until the sources have their target weights, and sort all by the mixed reading order."""
+    return mixing.mix(docs, most_repeats=jobs.MOST_REPEATS).orderBy("pass", "block", "draw").select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode what is left, and decode it again."""
-    return pieces.encode_and_decode(docs)
+    """Encode what is left, and decode it again.
+
+    ``docs`` has to come from files: shard and place, the numbers of a row's file and of the row
+    in it, carry the mixed reading order on.
+    """
+    file = docs.metadataColumn("_metadata")
+    shard = F.regexp_extract(file["file_name"], r"part-(\d+)", 1).cast("int").alias("shard")
+    return pieces.encode_and_decode(docs, carried=[shard, file["row_index"].alias("place")])
 
 
 STAGES = [

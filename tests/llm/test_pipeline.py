@@ -1,6 +1,7 @@
 """The whole corpus pipeline on a small table with nulls, repeated rows and texts, and on one without rows."""
 
 import corpus_pipeline
+from usage_analytics.llm import jobs, mixing
 from usage_analytics.session import fresh_dir
 
 
@@ -23,9 +24,13 @@ def test_pipeline(spark, odd):
             assert kept.columns == docs.columns
         written = fresh_dir(spark, "stage-test")
         kept.write.parquet(written)
-        stage_docs = spark.read.parquet(written)
+        before, stage_docs = stage_docs, spark.read.parquet(written)
+        if name == "source mixing":
+            mixed = mixing.mix(before, most_repeats=jobs.MOST_REPEATS).orderBy("pass", "block", "draw")
+            order = [r.doc_id for r in mixed.select("row.doc_id").collect()]
         ids.append({r.doc_id for r in stage_docs.select("doc_id").collect()})
         assert ids[-1] and ids[-1] <= ids[-2]
+    assert order == [r.doc_id for r in stage_docs.orderBy("shard", "place").collect()]
     # The copies with the largest ids stay, the ones that they repeat go.
     copies = {r.doc_id for r in docs.limit(3).collect()}
     assert not copies & ids[2] and len(ids[3]) < len(ids[2]) and ids[3] == ids[4] == ids[5]

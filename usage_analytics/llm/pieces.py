@@ -16,12 +16,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usage_analytics.llm.shared import text_of
@@ -177,20 +177,21 @@ def _encoder(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
             ends = np.cumsum([0] + [len(e) // 4 for e in encoded]).astype(np.int32)
             texts = [pieces.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:], strict=False)]
             columns = [batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)), pa.array(np.diff(ends).astype(np.int64)), pa.array(texts, pa.string())]
-            yield pa.record_batch(columns, names=["doc_id", "ids", "n_tokens", "decoded"])
+            yield pa.record_batch(columns + batch.columns[2:], names=["doc_id", "ids", "n_tokens", "decoded"] + batch.schema.names[2:])
 
     return run
 
 
-def encode_and_decode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+def encode_and_decode(docs: DataFrame, model_path: str | None = None, carried: Sequence[Column] = ()) -> DataFrame:
     """doc_id, ids, n_tokens and decoded (the text read back from the ids) for every row of ``docs``.
 
     ``model_path`` defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR names; it is
     read where the job is started. Null and empty texts have no ids. ``decoded`` equals the text,
     except that the model's own space sign (U+2581) comes back as a space. Rows are treated one
-    by one, so repeated rows repeat their result; other columns are ignored.
+    by one, so repeated rows repeat their result. ``carried`` columns follow unchanged; others are ignored.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = docs.sparkSession.sparkContext.broadcast(Pieces.load(path))
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"))
-    return rows.mapInArrow(_encoder(model), "doc_id bigint, ids array<int>, n_tokens bigint, decoded string")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"), *carried)
+    kinds = [f"{field.name} {field.dataType.simpleString()}" for field in rows.schema[2:]]
+    return rows.mapInArrow(_encoder(model), ", ".join(["doc_id bigint, ids array<int>, n_tokens bigint, decoded string", *kinds]))
