@@ -70,3 +70,18 @@ def test_null_and_repeated_ids_and_empty_table(spark):
     found = [(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(df).collect()]
     assert sorted(found, key=str) == [(1, 1), (1, 1), (None, 1), (None, None)]
     assert near_dedup.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_common_passages_do_not_group_different_texts(spark, monkeypatch):
+    """Nor when the table of common shingles is full and tells nothing."""
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    passages = [[word() for _ in range(9)] for _ in range(3)]
+    texts = [" ".join([*(word() for _ in range(150)), *passages[i % 3], *passages[(i + 1) % 3]]) for i in range(120)]
+    texts.append(texts[0] + " end")
+    sizes, links = [], near_dedup._links
+    monkeypatch.setattr(near_dedup, "commonness", lambda measured: near_dedup.np.zeros(near_dedup.COUNTERS, "uint8"))
+    monkeypatch.setattr(near_dedup, "_links", lambda chosen, *rest: sizes.append(chosen.count()) or links(chosen, *rest))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {tuple(r) for r in near_dedup.near_duplicates(df).collect()} == by_hand(list(enumerate(texts)))
+    assert sizes == [2]

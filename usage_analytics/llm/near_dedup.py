@@ -6,7 +6,9 @@ meetings rare for unrelated texts, however many texts share a passage.
 
 1. A fixed-size table estimates how common each shingle is; it only shapes the orders.
 2. Under the first order, texts that share enough shingles of their first parts are joined
-   to candidate groups. A shingle of many texts links them to one of them, not to each other.
+   to candidate groups. Shingles of many texts are only counted: similar texts share others too,
+   unless such shingles make up much of a first part. Only texts with so many of them meet by them
+   as well; there a shingle links its texts to one of them, not to each other.
 3. Within a group, a pair is compared in full only if its first parts meet under every
    order. A text that is already linked is not compared with its own group again.
 4. Groups too large for one task are cut into blocks that share a few texts. Texts that did
@@ -144,8 +146,10 @@ def commonness(measured: DataFrame) -> np.ndarray:
 FEW = 16
 #: Sizes travel as whole eighths of powers of two; those of similar sets are no further apart.
 LEVELS_APART = math.floor(8 * math.log2(100 / PERCENT)) + 1
-POSTED = "part int, hub boolean, tokens binary, vertices binary, sizes binary"
-MET = "a bigint, b bigint, shared bigint, least bigint"
+POSTED = "part int, kind int, tokens binary, vertices binary, sizes binary"
+#: Kinds of postings: plain ones, those of a shingle known to be in many sets, and how many of a set's shingles were left out as such.
+PLAIN, HUB, LEFT_OUT = range(3)
+MET = "a bigint, b bigint, shared bigint, least bigint, left_out bigint"
 
 
 def _runs(tokens: np.ndarray, gaps: np.ndarray | bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -155,15 +159,19 @@ def _runs(tokens: np.ndarray, gaps: np.ndarray | bool = False) -> tuple[np.ndarr
     return np.repeat(first, lengths), np.repeat(lengths, lengths)
 
 
-def _post(common, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _levels(sizes: np.ndarray) -> np.ndarray:
+    return np.minimum(255, 8 * np.log2(1 + sizes)).astype(np.uint8)
+
+
+def _post(common, parts: int, stars: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The first parts of all sets, as postings (token, vertex, size) by part of the token space.
 
-    A token that a batch holds more than FEW times is sent on once, as a hub, and its other
-    sets are sent as hubs of a token of their own that they share with it.
+    A token that a batch holds more than FEW times is sent on once, as a hub. Its other sets are
+    counted, or with ``stars`` sent as hubs of a token of their own that they share with it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for number, batch in enumerate(batches):
             sets = {_vertex(s): s for s in map(shingles, batch["text"].to_pylist()) if len(s)}
             if not sets:
                 continue
@@ -174,60 +182,113 @@ def _post(common, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             order = np.lexsort((vertices, tokens))
             tokens, vertices, sizes = tokens[order], vertices[order], sizes[order]
             start, length = _runs(tokens)
-            hub = length > FEW
-            pivot = vertices[start]
-            linked = np.unique(np.stack([vertices, pivot])[:, hub & (vertices != pivot)], axis=1)
-            own = _mix(linked[1].view(np.uint64))  # a token that stands for the pivot itself
-            pivots = np.unique(linked[1])
-            keep = ~hub | (start == np.arange(len(tokens)))
-            tokens = np.concatenate([tokens[keep], own, _mix(pivots.view(np.uint64))])
-            vertices = np.concatenate([vertices[keep], linked[0], pivots])
-            hubs = np.concatenate([hub[keep], np.ones(len(own) + len(pivots), bool)])
-            sizes = np.concatenate([sizes[keep], np.zeros(len(own) + len(pivots), np.uint32)])
+            hubs = length > FEW
+            keep, rows = ~hubs | (start == np.arange(len(tokens))), []
+            if stars:
+                pivot = vertices[start]
+                linked = np.unique(np.stack([vertices, pivot])[:, hubs & (vertices != pivot)], axis=1)
+                pivots = np.unique(linked[1])
+                # Tokens that stand for the pivots themselves.
+                tokens = np.concatenate([tokens[keep], _mix(linked[1].view(np.uint64)), _mix(pivots.view(np.uint64))])
+                vertices = np.concatenate([vertices[keep], linked[0], pivots])
+                more = len(tokens) - np.count_nonzero(keep)
+                hubs, sizes = np.append(hubs[keep], np.ones(more, bool)), np.append(sizes[keep], np.zeros(more, np.uint32))
+            else:
+                left, first, count = np.unique(vertices[hubs], return_index=True, return_counts=True)
+                if len(left):
+                    rows.append((number % parts, LEFT_OUT, count.astype(np.uint32).tobytes(), left.tobytes(), _levels(sizes[hubs][first]).tobytes()))
+                tokens, vertices, hubs, sizes = tokens[keep], vertices[keep], hubs[keep], sizes[keep]
             # A part and 32 more bits tell tokens apart; the odd false meeting only costs a comparison.
             place = 2 * (_mix(tokens) % np.uint64(parts)).astype(np.int64) + hubs
             order = np.argsort(place, kind="stable")
             bounds = np.searchsorted(place[order], np.arange(2 * parts + 1))
-            short, rows = (tokens >> np.uint64(32)).astype(np.uint32), []
-            for number, (low, high) in enumerate(zip(bounds, bounds[1:], strict=False)):
+            short = (tokens >> np.uint64(32)).astype(np.uint32)
+            for at, (low, high) in enumerate(zip(bounds, bounds[1:], strict=False)):
                 if high > low:
                     own = order[low:high]
-                    rows.append((number // 2, bool(number % 2), short[own].tobytes(), vertices[own].tobytes(), np.minimum(255, 8 * np.log2(1 + sizes[own])).astype(np.uint8).tobytes()))
+                    rows.append((at // 2, HUB if at % 2 else PLAIN, short[own].tobytes(), vertices[own].tobytes(), _levels(sizes[own]).tobytes()))
             yield _batch(POSTED, list(zip(*rows, strict=True)))
 
     return run
 
 
-def _match(part: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of sets that share tokens, with how many and how many similar sets share at least; hubs always count.
+def _match(stars: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Pairs of sets that share tokens, with how many, and how many similar sets share at least.
 
-    Sets whose sizes lie too far apart to be similar don't meet, unless one stands for others as a hub.
+    Sets whose sizes lie too far apart to be similar don't meet. The tokens of more than FEW sets give
+    no pairs: each set is paired with itself and has their number, and the number from which on
+    they could be all that it shares with a similar set. With ``stars`` they link their sets to one.
     """
-    tokens = np.frombuffer(b"".join(part["tokens"]), np.uint32)
-    vertices = np.frombuffer(b"".join(part["vertices"]), np.int64)
-    levels = np.frombuffer(b"".join(part["sizes"]), np.uint8).astype(np.int64)
-    hubs = np.repeat(part["hub"].to_numpy(bool), [len(t) // 4 for t in part["tokens"]])
-    order = np.lexsort((vertices, levels, tokens))
-    tokens, vertices, levels, hubs = tokens[order], vertices[order], levels[order], hubs[order]
-    starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
-    hubs = np.repeat(np.maximum.reduceat(hubs, starts), np.diff(np.append(starts, len(tokens))))
-    gaps = np.append(False, np.diff(levels) > LEVELS_APART) & ~hubs
-    start, length = _runs(tokens, gaps)
-    star = hubs | (length > FEW)
-    least = least_shared(np.maximum(0, np.exp2(levels / 8.0) - 1).astype(np.int64))  # rounded down
-    pivots = vertices[start[star]]
-    found = [(np.minimum(vertices[star], pivots), np.maximum(vertices[star], pivots), np.zeros(len(pivots), np.int64))]
-    entry = np.arange(len(tokens))
-    for step in range(1, FEW):
-        near = np.flatnonzero(~star & (entry + step < start + length))
-        if not len(near):
-            break
-        near = near[levels[near + step] - levels[near] <= LEVELS_APART]
-        a, b = vertices[near], vertices[near + step]
-        found.append((np.minimum(a, b), np.maximum(a, b), least[near]))
-    a, b, least = (np.concatenate(c) for c in zip(*found, strict=True))
-    pairs = pd.DataFrame({"a": a, "b": b, "least": least})[a != b]
-    return pairs.groupby(["a", "b"], as_index=False).agg(shared=("least", "size"), least=("least", "min"))[["a", "b", "shared", "least"]]
+
+    def smallest(levels: np.ndarray) -> np.ndarray:
+        return np.maximum(0, np.exp2(levels / 8.0) - 1)
+
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        counted, part = part[part["kind"] == LEFT_OUT], part[part["kind"] != LEFT_OUT]
+        tokens = np.frombuffer(b"".join(part["tokens"]), np.uint32)
+        vertices = np.frombuffer(b"".join(part["vertices"]), np.int64)
+        levels = np.frombuffer(b"".join(part["sizes"]), np.uint8).astype(np.int64)
+        known = np.repeat(part["kind"].to_numpy() == HUB, [len(t) // 4 for t in part["tokens"]])
+        order = np.lexsort((known, vertices, levels, tokens))
+        tokens, vertices, levels, known = tokens[order], vertices[order], levels[order], known[order]
+        found = []
+        if len(tokens):
+            starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+            hubs = np.repeat(np.maximum.reduceat(known, starts), np.diff(np.append(starts, len(tokens))))
+            new = np.append(True, (tokens[1:] != tokens[:-1]) | (vertices[1:] != vertices[:-1]))
+            tokens, vertices, levels, known, hubs = tokens[new], vertices[new], levels[new], known[new], hubs[new]
+            gaps = np.append(False, np.diff(levels) > LEVELS_APART) & ~hubs
+            start, length = _runs(tokens, gaps)
+            star = hubs | (length > FEW)
+            least = least_shared(smallest(levels).astype(np.int64))  # rounded down
+            if stars:
+                pivots = vertices[start[star]]
+                found.append((np.minimum(vertices[star], pivots), np.maximum(vertices[star], pivots), np.zeros(len(pivots), np.int64)))
+            else:
+                # What a posting sent on for a whole batch stands for is in its set's count as well.
+                own = star & ~known
+                found.append((vertices[own], vertices[own], least_shared((smallest(levels[own]) * PERCENT / 100).astype(np.int64))))
+            entry = np.arange(len(tokens))
+            for step in range(1, FEW):
+                near = np.flatnonzero(~star & (entry + step < start + length))
+                if not len(near):
+                    break
+                near = near[levels[near + step] - levels[near] <= LEVELS_APART]
+                a, b = vertices[near], vertices[near + step]
+                found.append((np.minimum(a, b), np.maximum(a, b), least[near]))
+        a, b, least = (np.concatenate(c) for c in zip(*found, strict=True)) if found else np.zeros((3, 0), np.int64)
+        pairs = pd.DataFrame({"a": a, "b": b, "least": least})
+        pairs = (pairs[a != b] if stars else pairs).groupby(["a", "b"], as_index=False).agg(shared=("least", "size"), least=("least", "min"))
+        left = np.frombuffer(b"".join(counted["vertices"]), np.int64)
+        level = np.frombuffer(b"".join(counted["sizes"]), np.uint8)
+        left_out = pd.DataFrame({
+            "a": left, "b": left, "shared": 0, "least": least_shared((smallest(level) * PERCENT / 100).astype(np.int64)),
+            "left_out": np.frombuffer(b"".join(counted["tokens"]), np.uint32).astype(np.int64),
+        })
+        return pd.concat([pairs.assign(left_out=0), left_out])[["a", "b", "shared", "least", "left_out"]]
+
+    return run
+
+
+def _meet(texts: DataFrame, common, parts: int, stars: bool) -> DataFrame:
+    met = texts.select("text").mapInArrow(_post(common, parts, stars), POSTED).groupBy("part").applyInPandas(_match(stars), MET)
+    # Copies in several batches each leave out their common shingles, so the largest such number counts.
+    return met.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"), F.max("left_out").alias("left_out"))
+
+
+def _candidate_links(texts: DataFrame, sets: DataFrame, common, parts: int) -> DataFrame:
+    """Links (a, b) by which all similar sets reach each other."""
+    met = stored(_meet(texts, common, parts, False), "met")
+    hubs = met.filter("a = b").select(F.col("a").alias("vertex"), (F.col("shared") + F.col("left_out")).alias("hubs"), "least")
+    side = lambda name: hubs.select(F.col("vertex").alias(name), F.col("hubs").alias(f"{name}_hubs"))
+    pairs = met.filter("a != b").join(side("a"), "a", "left").join(side("b"), "b", "left")
+    links = pairs.filter("shared + least(coalesce(a_hubs, 0), coalesce(b_hubs, 0)) >= least").select("a", "b")
+    crowded = stored(sets.join(hubs.filter("hubs >= least"), "vertex", "left_semi").select("doc.*"), "crowded-sets")
+    if crowded.isEmpty():
+        return links
+    wanted = texts.sparkSession.sparkContext.broadcast(_doc_bits(crowded))
+    read = texts.withColumn("bit", _bit()).mapInArrow(_reread(wanted, bytes), "doc_id bigint, text_key bigint, text binary")
+    return links.union(_meet(read, common, parts, True).filter("shared >= least").select("a", "b"))
 
 
 def _vertex(tokens: np.ndarray) -> int:
@@ -294,13 +355,17 @@ def _link(common) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return link
 
 
-def _reread(wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _pack(text: bytes) -> bytes:
+    return zlib.compress(text, 1)
+
+
+def _reread(wanted, pack: Callable[[bytes], bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The texts of the documents whose bit is set, packed for the way to their task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen = batch.filter(pa.array(wanted.value[batch["bit"].to_numpy()]))
-            packed = pa.array([zlib.compress(t, 1) for t in chosen["text"].to_pylist()], pa.binary())
+            packed = pa.array([pack(t) for t in chosen["text"].to_pylist()], pa.binary())
             yield pa.record_batch([chosen["doc_id"], chosen["text_key"], packed], names=["doc_id", "text_key", "packed"])
 
     return run
@@ -377,9 +442,6 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Da
     own = measured.filter("segment is null").select("doc_id", "text_key", "n_shingles", "vertex")
     size = own.agg(F.sum("n_shingles")).first()[0] or 0
     parts = math.ceil(size * (100 - PERCENT + 5) / 100 / PART_POSTINGS) or 1
-    met = texts.select("text").mapInArrow(_post(common, parts), POSTED).groupBy("part").applyInPandas(_match, MET)
-    links = met.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least")).filter("shared >= least")
-    candidates = connected_components(links).select(F.col("node").alias("vertex"), F.col("component").alias("candidate"))
     sets = stored(
         own.groupBy("vertex").agg(
             F.max("n_shingles").alias("n_shingles"), F.min(F.struct("doc_id", "text_key")).alias("doc"),
@@ -387,9 +449,11 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Da
         ),
         "distinct-sets",
     )
+    candidates = connected_components(_candidate_links(texts, sets, common, parts))
+    candidates = candidates.select(F.col("node").alias("vertex"), F.col("component").alias("candidate"))
     chosen = stored(sets.join(candidates, "vertex").select("vertex", "candidate", "n_shingles", "doc.*"), "chosen")
     wanted = context.broadcast(_doc_bits(chosen))
-    read = texts.withColumn("bit", _bit()).mapInArrow(_reread(wanted), "doc_id bigint, text_key bigint, packed binary")
+    read = texts.withColumn("bit", _bit()).mapInArrow(_reread(wanted, _pack), "doc_id bigint, text_key bigint, packed binary")
     total = chosen.agg(F.sum("n_shingles")).first()[0] or 0
     links = _links(chosen, read, common, math.ceil(total / BLOCK_SHINGLES * 4) + 8, block_shingles)
     component = stored(connected_components(links), "near-components").withColumnRenamed("node", "vertex")
