@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 
 from tests.compare import duck
@@ -115,3 +116,17 @@ def test_items_with_equal_raters(spark):
     assert sorted(found) == [(a, b, len(x & y) / len(x | y)) for a, b, x, y in pairs if 2 * len(x & y) >= len(x | y)]
     counts = [tuple(r) for r in similarity.item_cooccurrence(latest, min_users=1, block_items=7).collect()]
     assert sorted(counts) == [(a, b, len(x & y)) for a, b, x, y in pairs if x & y]
+
+
+def test_common_users_are_counted_in_stretches():
+    draw = np.random.default_rng(5)
+    ratings = np.unique(draw.integers(-3, 25, (300, 2)), axis=0).astype(np.int32)
+    users, items = ratings[draw.permutation(len(ratings))].T
+    raters = {i: set(users[items == i].tolist()) for i in set(items.tolist())}
+    odd = items % 2 == 1
+    for left, right, same in [((users, items),) * 2 + (True,), ((users[odd], items[odd]), (users[~odd], items[~odd]), False)]:
+        found = list(similarity.common_users(left, right, same, 2, stretch=40))
+        assert len(found) > 3
+        counted = sorted((int(a), int(b), int(n)) for part in found for a, b, n in zip(*part, strict=True))
+        pairs = [(a, b) for a in set(left[1].tolist()) for b in set(right[1].tolist()) if a < b or not same]
+        assert counted == sorted((a, b, len(raters[a] & raters[b])) for a, b in pairs if len(raters[a] & raters[b]) > 1)
