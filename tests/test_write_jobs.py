@@ -121,3 +121,12 @@ def test_word_counts_folder_must_be_new(spark, odd):
         words.write_word_counts(spark, odd, out)
     back = spark.read.text(out).toPandas().rename(columns={"value": "value"})
     assert_same(back, duck(odd, "word_count_lines"))
+
+
+def test_merge_writes_few_files_per_group(spark):
+    path = fresh_dir(spark, "merge-test")
+    rows = spark.range(4000).selectExpr("'a b' AS line", "concat('file', id % 200) AS source_file", "id AS line_no")
+    merge.merge_words(merge.word_table(spark, path), rows.repartition(8), 0)
+    for part in ("positions", "pairs"):
+        written = spark.read.parquet(f"{path}/{part}").select("group", F.input_file_name().alias("file")).distinct()
+        assert written.groupBy("group").count().agg(F.max("count")).first()[0] == 1

@@ -114,11 +114,11 @@ class MergedTable:
 
     def commit(self, batch_id: int, positions: DataFrame, pairs: DataFrame | None, delta: DataFrame, rules: dict[str, str]) -> None:
         """Combine the batch's aggregates with the buckets they fall into, and publish the new versions."""
-        epochs.write_batch(
-            positions.select(*POSITION, "group"), self._path("positions"), "batch", batch_id, partition_by=["group"]
-        )
+        # Rebalancing gives each group few files, not one from every task.
+        positions = positions.select(*POSITION, "group").hint("rebalance", "group")
+        epochs.write_batch(positions, self._path("positions"), "batch", batch_id, partition_by=["group"])
         if pairs is not None:
-            epochs.write_batch(pairs, self._path("pairs"), "batch", batch_id, partition_by=["group"])
+            epochs.write_batch(pairs.hint("rebalance", "group"), self._path("pairs"), "batch", batch_id, partition_by=["group"])
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
         delta = self._hold(delta)
         touched = [b for b, in delta.select(bucket).distinct().collect()]
