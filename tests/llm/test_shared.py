@@ -1,8 +1,10 @@
-"""Looking rows up in groups of very different sizes."""
+"""Looking rows up in groups of very different sizes, and tables written between steps."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from usage_analytics import session
+from usage_analytics.llm import shared
 from usage_analytics.llm.shared import look_up
 
 
@@ -33,3 +35,14 @@ def test_a_large_group_meets_in_many_tasks(spark, shuffled_joins):
 def test_no_rows(spark):
     rows = spark.createDataFrame([], "doc_id bigint, key int")
     assert look_up(rows, rows.groupBy("key").agg(F.count("*").alias("size")), ["key"], "size").count() == 0
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    """What was shuffled to compute a table is deleted once the table is written; the session's setting stays."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {str(name) for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    setting = spark.conf.get(session.CLEAN_UP)
+    before = shuffled()
+    table = shared.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert not shuffled() - before
+    assert sorted(table.collect())[0] == (0, 143) and spark.conf.get(session.CLEAN_UP) == setting
