@@ -172,13 +172,19 @@ def _post(common, parts: int, stars: bool) -> Callable[[Iterator[pa.RecordBatch]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
-            sets = {_vertex(s): s for s in map(shingles, batch["text"].to_pylist()) if len(s)}
+            # Of each set only its size and first part are kept.
+            sets: dict[int, tuple[int, np.ndarray]] = {}
+            for text in batch["text"]:
+                own = shingles(text.as_py())
+                if len(own) and (vertex := _vertex(own)) not in sets:
+                    sets[vertex] = len(own), first_part(own, common.value, 0).copy()
             if not sets:
                 continue
-            firsts = [first_part(s, common.value, 0) for s in sets.values()]
+            numbers, (counts, firsts) = np.fromiter(sets, np.int64, len(sets)), zip(*sets.values(), strict=True)
             lengths = [len(f) for f in firsts]
-            tokens, vertices = np.concatenate(firsts), np.repeat(np.fromiter(sets, np.int64, len(sets)), lengths)
-            sizes = np.repeat(np.array([len(s) for s in sets.values()], np.uint32), lengths)
+            tokens, vertices = np.concatenate(firsts), np.repeat(numbers, lengths)
+            sizes = np.repeat(np.array(counts, np.uint32), lengths)
+            del sets, firsts
             order = np.lexsort((vertices, tokens))
             tokens, vertices, sizes = tokens[order], vertices[order], sizes[order]
             start, length = _runs(tokens)
