@@ -130,3 +130,14 @@ def test_merge_writes_few_files_per_group(spark):
     for part in ("positions", "pairs"):
         written = spark.read.parquet(f"{path}/{part}").select("group", F.input_file_name().alias("file")).distinct()
         assert written.groupBy("group").count().agg(F.max("count")).first()[0] == 1
+
+
+def test_positions_are_compared_for_known_files_only(spark):
+    """A batch of new files is merged as it is; lines delivered again with a known file don't count twice."""
+    table = merge.word_table(spark, fresh_dir(spark, "merge-test"))
+    compared = []
+    for number, rows in enumerate(([("a b", "f", 1)], [("a", "g", 1)], [("a b", "f", 1), ("b", "f", 2), ("b", "h", 1)])):
+        merge.merge_words(table, spark.createDataFrame(rows, "line string, source_file string, line_no bigint"), number)
+        compared.append(table.seen_files)
+    assert compared == [False, False, True]
+    assert {r.word: (r.n, r.files) for r in table.snapshot().collect()} == {"a": (2, 2), "b": (3, 2)}

@@ -55,6 +55,8 @@ class MergedTable:
         #: Must stay the same for the life of the table; a large table wants buckets of a few hundred MB.
         self.buckets = buckets
         self.groups: list[str] = []
+        #: Whether an earlier batch has merged rows of a file that the current one brings.
+        self.seen_files = True
         self.cached: list[DataFrame] = []
 
     def _hold(self, df: DataFrame) -> DataFrame:
@@ -90,13 +92,18 @@ class MergedTable:
 
         Only the position groups of the batch's own files are read back; the
         group list is small (one value per day or hash bucket). The parsed rows are
-        held until ``commit``, so a batch reads and parses its input once.
+        held until ``commit``, so a batch reads and parses its input once. Positions are only
+        compared if one of its files came before, which is rare.
         """
         rows = self._hold(rows.distinct().withColumn("group", self.group_of()))
         self.groups = [r["group"] for r in rows.select("group").distinct().collect()]
         seen = epochs.read_batches(
             self.spark, self._path("positions"), "batch", f"{POSITION_SCHEMA}, group string", below=batch_id
         ).where(F.col("group").isin(self.groups))
+        files = seen.select("source_file").distinct()
+        self.seen_files = not files.join(rows.select("source_file").distinct(), "source_file", "left_semi").isEmpty()
+        if not self.seen_files:
+            return rows
         return self._hold(rows.join(seen.select(*POSITION), POSITION, "left_anti"))
 
     def new_pairs(self, pairs: DataFrame, batch_id: int) -> DataFrame:
@@ -106,6 +113,8 @@ class MergedTable:
         """
         cols = [*self.keys, "source_file"]
         pairs = pairs.select(*cols).distinct().withColumn("group", self.group_of())
+        if not self.seen_files:
+            return self._hold(pairs)
         seen = epochs.read_batches(
             self.spark, self._path("pairs"), "batch", f"{self.key_schema}, source_file string, group string",
             below=batch_id,
@@ -278,14 +287,10 @@ def backfill(
 ) -> DataFrame:
     """Merge a large input in ``batches`` bounded batches split by file; return the final table.
 
-    One pass writes the input split by batch, so that no batch scans the others' rows.
+    Every batch scans the input for its own files, which costs less than to write all lines once more.
     """
-    split = rows.withColumn("part", F.pmod(F.xxhash64("source_file"), F.lit(batches)))
-    path = fresh_dir(table.spark, "backfill")
-    split.write.partitionBy("part").parquet(path)
-    parts = table.spark.read.schema(split.schema).parquet(path)
     for i in range(batches):
-        merge(table, parts.where(F.col("part") == i).drop("part"), first_id + i)
+        merge(table, rows.where(F.pmod(F.xxhash64("source_file"), F.lit(batches)) == i), first_id + i)
     return table.snapshot()
 
 
