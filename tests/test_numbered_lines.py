@@ -47,3 +47,10 @@ def test_folders_are_loaded_once(spark, tmp_path):
         assert table.count() == 5000 + 2 + 3000 + 1
         assert sorted((r.line_no, r.line) for r in quarantine.collect()) == [(1, ""), (3, ""), (4, ""), (5, "bad")]
     assert table.columns == ["source_file", "line_no", "host", "url", "day", "hour", "status", "size"]
+
+
+def test_lines_are_numbered_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "log").write_text("a\nb\n")
+    lines = read_numbered_lines(spark, str(tmp_path))
+    assert "Exchange hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "a"), (2, "b")]

@@ -26,9 +26,13 @@ LOG_COLUMNS = ["source_file", "line_no", "host", "url", "day", "hour", "status",
 RATING_COLUMNS = ["source_file", "line_no", "user_id", "item_id", "rating", "rated_at"]
 
 
-def parse_access_log(raw: DataFrame) -> DataFrame:
-    """Distinct file positions with parsed fields, the list of failed fields, and ``kind``."""
-    rows = raw.select(*POSITION, "line", "received_at").distinct()
+def parse_access_log(raw: DataFrame, distinct: bool = True) -> DataFrame:
+    """Distinct file positions with parsed fields, the list of failed fields, and ``kind``.
+
+    Rows that are known to be distinct need no shuffle for it (``distinct=False``).
+    """
+    rows = raw.select(*POSITION, "line", "received_at")
+    rows = rows.distinct() if distinct else rows
     parsed = rows.select(
         *POSITION, "line", "received_at",
         lf.host("line").alias("host"),
@@ -74,7 +78,8 @@ def _append(raw: DataFrame, rows: DataFrame, out_path: str, schema: str, shelf:
     spark = rows.sparkSession
     # A group is a day or one of a few hash buckets, so the list is short.
     groups = [g for g, in raw.select(log_file_day()).distinct().collect()]
-    new = rows.join(loaded_positions(spark, out_path, schema, shelf, groups), POSITION, "left_anti")
+    loaded = loaded_positions(spark, out_path, schema, shelf, groups)
+    new = rows if loaded.isEmpty() else rows.join(loaded, POSITION, "left_anti")
     bare = F.col("bare")
     column = {c: F.when(~bare, F.col(c)) for c in rows.columns} | {c: F.col(c) for c in POSITION}
     column["kind"] = F.when(bare, "position").otherwise(F.col("kind"))
@@ -85,12 +90,12 @@ def _append(raw: DataFrame, rows: DataFrame, out_path: str, schema: str, shelf:
     return read_batches(spark, out_path, "load", schema)
 
 
-def ingest_access_log(raw: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
+def ingest_access_log(raw: DataFrame, out_path: str, distinct: bool = True) -> tuple[DataFrame, DataFrame]:
     """Load raw lines into the table at ``out_path``; return its parsed rows and its quarantine.
 
     Safe to run again, and with any mix of new and already loaded rows.
     """
-    rows = parse_access_log(raw).select(*LOG_COLUMNS, "line", "failed", "kind")
+    rows = parse_access_log(raw, distinct).select(*LOG_COLUMNS, "line", "failed", "kind")
     table = _append(raw, rows, out_path, LOG_SCHEMA, "day")
     quarantine = table.where("kind = 'quarantine'").select(*POSITION, "line", "failed")
     return table.where("kind = 'parsed'").select(*LOG_COLUMNS), quarantine
@@ -103,7 +108,7 @@ def ingest_log_files(spark: SparkSession, path: str | list[str], out_path: str)
     with the same folder or with the new files alone; rows already loaded stay as they are.
     """
     raw = read_numbered_lines(spark, path).withColumn("received_at", F.lit(None).cast("timestamp"))
-    table, quarantine = ingest_access_log(raw, out_path)
+    table, quarantine = ingest_access_log(raw, out_path, distinct=False)
     return table.drop("received_at"), quarantine
 
 

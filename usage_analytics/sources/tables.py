@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usage_analytics.session import fresh_dir
+from usage_analytics.session import fresh_dir, stored
 
 ACCESS_LOG_SCHEMA = T.StructType(
     [
@@ -76,7 +76,8 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
     lines = spark.read.schema(lines.schema).parquet(written)
     parts = lines.groupBy("source_file", "part").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("source_file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("source_file", "part", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    # Written, so that Spark knows how small the table is and doesn't shuffle the lines to join it.
+    parts = stored(parts.select("source_file", "part", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "file-parts")
     line_no = F.col("before") + F.col("place") - F.col("first") + 1
     return lines.join(parts, ["source_file", "part"]).select("line", "source_file", line_no.alias("line_no"))
 
