@@ -1,6 +1,7 @@
 """Near duplicates against comparing all pairs."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 
@@ -85,3 +86,36 @@ def test_common_passages_do_not_group_different_texts(spark, monkeypatch):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert {tuple(r) for r in near_dedup.near_duplicates(df).collect()} == by_hand(list(enumerate(texts)))
     assert sizes == [2]
+
+
+def test_texts_of_mostly_common_passages_are_told_apart_by_the_rest(spark, monkeypatch):
+    """Even if the first table of common shingles is full and tells nothing."""
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    passages = [[word() for _ in range(60)] for _ in range(3)]
+    texts = [" ".join([*(word() for _ in range(100)), *passages[i % 3], *passages[(i + 1) % 3]]) for i in range(120)]
+    texts.append(texts[0] + " end")
+    sizes, links, tables, commonness = [], near_dedup._links, [], near_dedup.commonness
+
+    def full_at_first(measured):
+        tables.append(commonness(measured))
+        return tables[-1] if len(tables) > 1 else near_dedup.np.zeros(near_dedup.COUNTERS, "uint8")
+
+    monkeypatch.setattr(near_dedup, "commonness", full_at_first)
+    monkeypatch.setattr(near_dedup, "_links", lambda chosen, *rest: sizes.append(chosen.count()) or links(chosen, *rest))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {tuple(r) for r in near_dedup.near_duplicates(df).collect()} == by_hand(list(enumerate(texts)))
+    assert sizes[0] < 40
+
+
+def test_a_task_reports_a_pair_once_for_all_its_parts():
+    draw = random.Random(10)
+    words = [str(draw.random()) for _ in range(400)]
+    texts = [" ".join(words).encode(), " ".join([*words, "end"]).encode()]
+    common = SimpleNamespace(value=near_dedup.np.zeros(near_dedup.COUNTERS, "uint8"))
+    batch = near_dedup.pa.record_batch({"text": texts})
+    posted = near_dedup.pa.Table.from_batches(near_dedup._post(common, 8, False)(iter([batch]))).sort_by("part")
+    assert len(set(posted["part"].to_pylist())) == 8
+    found = [row for met in near_dedup._match(False)(iter(posted.to_batches(max_chunksize=3))) for row in met.to_pylist()]
+    first = [set(near_dedup.first_part(near_dedup.shingles(t), common.value, 0).tolist()) for t in texts]
+    assert [row["shared"] for row in found] == [len(first[0] & first[1])]

@@ -8,7 +8,7 @@ meetings rare for unrelated texts, however many texts share a passage.
 2. Under the first order, texts that share enough shingles of their first parts are joined
    to candidate groups. Shingles of many texts are only counted: similar texts share others too,
    unless such shingles make up much of a first part. Only texts with so many of them meet by them
-   as well; there a shingle links its texts to one of them, not to each other.
+   as well, under an order of their own; there a shingle links its texts to one of them, not to each other.
 3. Within a group, a pair is compared in full only if its first parts meet under every
    order. A text that is already linked is not compared with its own group again.
 4. Groups too large for one task are cut into blocks that share a few texts. Texts that did
@@ -150,6 +150,10 @@ POSTED = "part int, kind int, tokens binary, vertices binary, sizes binary"
 #: Kinds of postings: plain ones, those of a shingle known to be in many sets, and how many of a set's shingles were left out as such.
 PLAIN, HUB, LEFT_OUT = range(3)
 MET = "a bigint, b bigint, shared bigint, least bigint, left_out bigint"
+#: How numbers of the same pair from different parts become one.
+TOTALS = {"shared": "sum", "least": "min", "left_out": "max"}
+#: Pairs that a matching task holds before it sends them on.
+HELD_PAIRS = 1_000_000
 
 
 def _runs(tokens: np.ndarray, gaps: np.ndarray | bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -218,8 +222,38 @@ def _post(common, parts: int, stars: bool) -> Callable[[Iterator[pa.RecordBatch]
     return run
 
 
-def _match(stars: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Pairs of sets that share tokens, with how many, and how many similar sets share at least.
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    """The rows of one part after the other; they arrive sorted by part."""
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        for number, rows in batch.to_pandas().groupby("part"):
+            if waiting and waiting[0]["part"].iloc[0] != number:
+                yield pd.concat(waiting)
+                waiting = []
+            waiting.append(rows)
+    if waiting:
+        yield pd.concat(waiting)
+
+
+def _match(stars: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What ``_match_part`` finds in all parts of a task, added up: similar sets meet in nearly every part."""
+    match = _match_part(stars)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = None
+        for part in _by_part(batches):
+            found = pd.concat([found, match(part)]).groupby(["a", "b"], as_index=False).agg(TOTALS)
+            if len(found) > HELD_PAIRS:
+                yield _batch(MET, [found[name] for name in found])
+                found = None
+        if found is not None:
+            yield _batch(MET, [found[name] for name in found])
+
+    return run
+
+
+def _match_part(stars: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Pairs of sets that share tokens of a part, with how many, and how many similar sets share at least.
 
     Sets whose sizes lie too far apart to be similar don't meet. The tokens of more than FEW sets give
     no pairs: each set is paired with itself and has their number, and the number from which on
@@ -277,7 +311,10 @@ def _match(stars: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 
 def _meet(texts: DataFrame, common, parts: int, stars: bool) -> DataFrame:
-    met = texts.select("text").mapInArrow(_post(common, parts, stars), POSTED).groupBy("part").applyInPandas(_match(stars), MET)
+    # As many tasks as run at once: more would only repeat the same pairs.
+    tasks = min(parts, texts.sparkSession.sparkContext.defaultParallelism)
+    posted = texts.select("text").mapInArrow(_post(common, parts, stars), POSTED)
+    met = posted.repartitionById(tasks, F.col("part") % tasks).sortWithinPartitions("part").mapInArrow(_match(stars), MET)
     # Copies in several batches each leave out their common shingles, so the largest such number counts.
     return met.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"), F.max("left_out").alias("left_out"))
 
@@ -294,7 +331,10 @@ def _candidate_links(texts: DataFrame, sets: DataFrame, common, parts: int) -> D
         return links
     wanted = texts.sparkSession.sparkContext.broadcast(_doc_bits(crowded))
     read = texts.withColumn("bit", _bit()).mapInArrow(_reread(wanted, bytes), "doc_id bigint, text_key bigint, text binary")
-    return links.union(_meet(read, common, parts, True).filter("shared >= least").select("a", "b"))
+    read = stored(read, "crowded-texts")
+    # A table of these texts alone is far less full, so their first parts hold rarer shingles than before.
+    fresh = texts.sparkSession.sparkContext.broadcast(commonness(stored(read.mapInArrow(_measure, MEASURED), "crowded-counts")))
+    return links.union(_meet(read, fresh, parts, True).filter("shared >= least").select("a", "b"))
 
 
 def _vertex(tokens: np.ndarray) -> int:
