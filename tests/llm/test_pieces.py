@@ -2,12 +2,14 @@
 
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
-from usage_analytics.llm.pieces import Pieces, encode_and_decode
+from usage_analytics.llm.pieces import ENCODED_ROWS, Pieces, _encoder, encode_and_decode
 
 TEXTS = [
     "", " ", "   ", "Hello world", "  two  spaces   here ", "line\nbreak\t\ttab\r\n", "Größe çà ñandú 你好 😀 \x00", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa",
@@ -41,3 +43,10 @@ def test_rows(spark, path):
     assert [(r.doc_id, r.decoded) for r in found] == [(i, t or "") for i, t, _ in rows]
     assert all(r.n_tokens == len(r.ids) for r in found)
     assert encode_and_decode(spark.createDataFrame([], "doc_id bigint, text string"), path).count() == 0
+
+
+def test_a_large_batch_is_encoded_in_steps(path):
+    rows = pa.record_batch({"doc_id": list(range(1201)), "text": [f"text {i}" for i in range(1201)]})
+    steps = list(_encoder(SimpleNamespace(value=Pieces.load(path)))(iter([rows])))
+    assert max(step.num_rows for step in steps) <= ENCODED_ROWS
+    assert pa.Table.from_batches(steps)["decoded"].to_pylist() == rows["text"].to_pylist()

@@ -29,6 +29,8 @@ from usage_analytics.llm.shared import text_of
 SPACE = "▁"
 #: Words, and pairs of neighbouring pieces, that a worker remembers at most.
 REMEMBERED = 500_000
+#: Texts encoded at a time; their ids and decoded texts are held together.
+ENCODED_ROWS = 500
 #: Characters between two looks for a common boundary.
 STRIDE = 32
 
@@ -171,7 +173,7 @@ class Pieces:
 def _encoder(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = model.value
-        for batch in batches:
+        for batch in (whole.slice(at, ENCODED_ROWS) for whole in batches for at in range(0, whole.num_rows, ENCODED_ROWS)):
             encoded = [pieces.encode(text) for text in batch["text"].to_pylist()]
             ids = np.frombuffer(b"".join(encoded), np.int32)
             ends = np.cumsum([0] + [len(e) // 4 for e in encoded]).astype(np.int32)
