@@ -184,6 +184,15 @@ def test_rank_search_chooses_the_smallest_error(spark):
     assert [r["cv_rmse"] for r in found if r["chosen"]] == [min(r["cv_rmse"] for r in found)]
 
 
+def test_rank_search_takes_more_blocks_for_more_ratings(spark, monkeypatch):
+    blocks, als = [], rec.ALS
+    monkeypatch.setattr(rec, "RATINGS_PER_BLOCK", 10)
+    monkeypatch.setattr(rec, "ALS", lambda **settings: blocks.append((settings["numUserBlocks"], settings["numItemBlocks"])) or als(**settings))
+    ratings = spark.createDataFrame([(i % 12, i % 10, float(1 + i % 5)) for i in range(120)], "user_id int, item_id int, rating float")
+    assert rec.rank_search(ratings, ranks=(1,), reg_params=(0.1,), folds=2, max_iter=1).count() == 1
+    assert blocks == [(12, 12)]
+
+
 def test_masked_pairs_are_never_returned(spark):
     """Pairs of unknown ids and repeated pairs do no harm, in any chunk."""
     rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(1, 8)], "id int, features array<float>")

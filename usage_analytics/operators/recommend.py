@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from usage_analytics.functions import ratings as rf
 from usage_analytics.operators.ranking import numbered, top_k, top_k_per_group
+from usage_analytics.session import stored
 
 EXPLICIT = {"rank": 15, "maxIter": 10, "regParam": 0.01}
 IMPLICIT = {"rank": 8, "maxIter": 10, "regParam": 0.01, "alpha": 1.0}
@@ -51,13 +52,18 @@ def als(implicit: bool = False, seed: int = 42, num_blocks: int | None = None, *
     return estimator
 
 
+def training_blocks(ratings: DataFrame) -> int:
+    """Number of blocks so that one holds at most RATINGS_PER_BLOCK ratings."""
+    return max(10, math.ceil(ratings.count() / RATINGS_PER_BLOCK))
+
+
 def fit(ratings: DataFrame, implicit: bool = False, seed: int = 42, **params) -> ALSModel:
     """Fit explicit (stars) or implicit (confidence 1 + alpha |r|) factors; every row is an observation."""
     rows = ratings.select(
         F.col("user_id").cast("int"), F.col("item_id").cast("int"), F.col("rating").cast("float")
     )
     if "num_blocks" not in params:
-        params["num_blocks"] = max(10, math.ceil(rows.count() / RATINGS_PER_BLOCK))
+        params["num_blocks"] = training_blocks(rows)
     return als(implicit, seed, **params).fit(rows)
 
 
@@ -364,34 +370,33 @@ def rank_search(
     folds: int = 3,
     seed: int = 42,
     max_iter: int = 10,
-    num_blocks: int = 10,
+    num_blocks: int | None = None,
 ) -> DataFrame:
     """Cross-validated RMSE for every (rank, regParam); the best pair is flagged ``chosen``.
 
     Folds come from the reproducible per-pair draw u('fold'), so every rating
-    of a (user, item) pair stays in one fold.
+    of a (user, item) pair stays in one fold. The folds are written once and every fit reads
+    its share of them, so no copy of the ratings is held in memory between fits.
     """
     from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-    rows = ratings.select(
+    rows = stored(ratings.select(
         F.col("user_id").cast("int"), F.col("item_id").cast("int"), F.col("rating").cast("float"),
         F.floor(rf.uniform(seed, "fold", "user_id", "item_id") * folds).cast("int").alias("fold"),
-    )
+    ), "folds")
+    num_blocks = num_blocks or training_blocks(rows)
     estimator = ALS(
         userCol="user_id", itemCol="item_id", ratingCol="rating", maxIter=max_iter, seed=seed,
         coldStartStrategy="drop", nonnegative=False, numUserBlocks=num_blocks, numItemBlocks=num_blocks,
     )
-    grid = ParamGridBuilder().addGrid(estimator.rank, list(ranks)).addGrid(estimator.regParam, list(reg_params)).build()
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
-    cv = CrossValidator(
-        estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, foldCol="fold", seed=seed
-    )
-    result = cv.fit(rows)
-    spark = ratings.sparkSession
-    best = int(np.argmin(result.avgMetrics))
-    table = [
-        (int(p[estimator.rank]), float(p[estimator.regParam]), float(m), i == best)
-        for i, (p, m) in enumerate(zip(grid, result.avgMetrics))
-    ]
-    return spark.createDataFrame(table, "rank int, reg_param double, cv_rmse double, chosen boolean")
+
+    def error(rank: int, reg_param: float, fold: int) -> float:
+        model = estimator.copy({estimator.rank: rank, estimator.regParam: reg_param}).fit(rows.where(F.col("fold") != fold))
+        return evaluator.evaluate(model.transform(rows.where(F.col("fold") == fold)))
+
+    grid = [(rank, reg_param) for rank in ranks for reg_param in reg_params]
+    errors = [float(np.mean([error(*pair, fold) for fold in range(folds)])) for pair in grid]
+    best = int(np.argmin(errors))
+    table = [(*pair, mean, i == best) for i, (pair, mean) in enumerate(zip(grid, errors, strict=True))]
+    return ratings.sparkSession.createDataFrame(table, "rank int, reg_param double, cv_rmse double, chosen boolean")
