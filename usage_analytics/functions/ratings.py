@@ -29,10 +29,9 @@ def fields(line: str | Column = "line") -> Column:
     An empty line gives no fields.
     """
     line = _col(line)
-    parts = F.split(F.regexp_replace(line, TRAILING_SEPARATORS, ""), "::", -1)
-    return F.when(F.regexp_replace(line, TRAILING_SEPARATORS, "") == "", F.array().cast("array<string>")).otherwise(
-        parts
-    )
+    # Few lines end in a separator; the others need no pattern.
+    body = F.when(F.endswith(line, F.lit("::")), F.regexp_replace(line, TRAILING_SEPARATORS, "")).otherwise(line)
+    return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, "::", -1))
 
 
 def field(parts: Column, i: int) -> Column:
@@ -46,21 +45,27 @@ def _number(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, f"^{SPACE}*({body}){SPACE}*$", 1), F.lit(""))
 
 
+def _plain_or(text: Column, kind: str, number: Column) -> Column:
+    """A whole number that is written as Spark writes it is read without a pattern; others are ``number``."""
+    plain = text.try_cast("int" if kind == "float" else kind)
+    return F.when(plain.cast("string") == text, plain.cast(kind)).otherwise(number)
+
+
 def parse_int(text: Column) -> Column:
     """A 32-bit integer with white space allowed around it, else NULL."""
-    return _number(text, INT_PATTERN).try_cast("int")
+    return _plain_or(text, "int", _number(text, INT_PATTERN).try_cast("int"))
 
 
 def parse_long(text: Column) -> Column:
     """A 64-bit integer with white space allowed around it, else NULL."""
-    return _number(text, INT_PATTERN).try_cast("bigint")
+    return _plain_or(text, "bigint", _number(text, INT_PATTERN).try_cast("bigint"))
 
 
 def parse_float(text: Column) -> Column:
     """A decimal number as FLOAT with white space allowed around it, else NULL; so are numbers too large for FLOAT."""
     number = _number(text, FLOAT_PATTERN).try_cast("float")
     # As the element of an array the number is parsed once, though looked at twice.
-    return F.get(F.filter(F.array(number), lambda x: F.abs(x) != float("inf")), 0)
+    return _plain_or(text, "float", F.get(F.filter(F.array(number), lambda x: F.abs(x) != float("inf")), 0))
 
 
 def uniform(seed: int | Column, tag: str, user_id: str | Column, item_id: str | Column) -> Column:

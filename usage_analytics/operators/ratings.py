@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from usage_analytics.functions import logfields as lf
 from usage_analytics.functions import ratings as rf
+from usage_analytics.functions.parsing import with_parsed
 from usage_analytics.operators.ranking import numbered, top_k
 
 POSITION = ["source_file", "line_no"]
@@ -24,16 +25,16 @@ SECONDS = (-62_135_596_800, 253_402_300_799)
 
 def parse_ratings(rating_lines: DataFrame) -> DataFrame:
     """Add parsed fields: field_count, user_id, item_id, rating and rated_at (whole Unix seconds)."""
-    parts = rf.fields("line")
-    seconds = rf.parse_long(rf.field(parts, 4))
-    return rating_lines.select(
-        "*",
-        F.size(parts).alias("field_count"),
-        rf.parse_int(rf.field(parts, 1)).alias("user_id"),
-        rf.parse_int(rf.field(parts, 2)).alias("item_id"),
-        rf.parse_float(rf.field(parts, 3)).alias("rating"),
-        F.timestamp_seconds(F.when(seconds.between(*SECONDS), seconds)).alias("rated_at"),
+    parts = F.col("parts")
+    parsed = with_parsed(
+        rating_lines.withColumn("parts", rf.fields("line")),
+        field_count=F.size(parts),
+        user_id=rf.parse_int(rf.field(parts, 1)),
+        item_id=rf.parse_int(rf.field(parts, 2)),
+        rating=rf.parse_float(rf.field(parts, 3)),
     )
+    seconds = rf.parse_long(rf.field(parts, 4))
+    return parsed.withColumn("rated_at", F.timestamp_seconds(F.when(seconds.between(*SECONDS), seconds))).drop("parts")
 
 
 def _well_formed() -> Column:
@@ -76,9 +77,11 @@ def rating_rejects(rating_lines: DataFrame) -> DataFrame:
     return parsed.select(F.col("line").alias("value"), F.explode(reasons).alias("field"))
 
 
-def ingested_ratings(rating_lines: DataFrame) -> DataFrame:
-    """Well-formed rows, one per file position, with their rating time."""
-    rows = rating_lines.select(*POSITION, "line").distinct()
+def ingested_ratings(rating_lines: DataFrame, distinct: bool = True) -> DataFrame:
+    """Well-formed rows with their rating time, one per file position (with ``distinct``)."""
+    rows = rating_lines.select(*POSITION, "line")
+    if distinct:
+        rows = rows.distinct()
     return parse_ratings(rows).where(_well_formed()).select(*POSITION, *RATING_COLUMNS, "rated_at")
 
 

@@ -258,7 +258,7 @@ def merge_latest(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
     """Upsert a batch of rating feed lines: newer ratings of a pair replace older ones."""
     if table.is_merged(batch_id):
         return
-    rows = r.ingested_ratings(batch)
+    rows = r.ingested_ratings(batch, distinct=False)
     new = table.new_rows(rows, batch_id)
     key = F.struct(
         F.col("rated_at").isNotNull().alias("timed"),
