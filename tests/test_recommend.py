@@ -273,3 +273,11 @@ def test_lines_that_no_model_can_use(spark):
         r.load_ratings(lines, on_error="fail").collect()
     with pytest.raises(Exception, match="malformed line: x"):
         r.load_items(spark.createDataFrame([("x",)], "line string"), on_error="fail").collect()
+
+
+def test_split_is_read_from_its_own_files(spark, sf001):
+    """Fitting and judging don't parse the rating lines again."""
+    split = plans._written_split(spark, sf001)
+    assert not any("rating_lines" in path for path in split.inputFiles())
+    expected = r.ratings_split(r.load_ratings(read_table(spark, sf001, "rating_lines")))
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, expected.collect()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from usage_analytics.operators import ratings as r
 from usage_analytics.operators import recommend as rec
-from usage_analytics.session import fresh_dir
+from usage_analytics.session import fresh_dir, stored
 from usage_analytics.sources.tables import read_table
 
 
@@ -125,10 +125,14 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.similar_items(model_factors, k=10)
 
 
+def _written_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reproducible 80/20 split in the work folder: fitting and judging read it several times."""
+    return stored(r.ratings_split(_ratings(spark, data_dir), seed=42, train_fraction=0.8), "ratings-split")
+
+
 def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explicit-model RMSE on the reproducible 20% test split, with the mean-rating baseline."""
-    split = r.ratings_split(_ratings(spark, data_dir), seed=42, train_fraction=0.8)
-    return rec.holdout_rmse(split)
+    return rec.holdout_rmse(_written_split(spark, data_dir))
 
 
 def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
