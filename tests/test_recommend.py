@@ -281,3 +281,13 @@ def test_split_is_read_from_its_own_files(spark, sf001):
     assert not any("rating_lines" in path for path in split.inputFiles())
     expected = r.ratings_split(r.load_ratings(read_table(spark, sf001, "rating_lines")))
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_popular_items_end_the_search(spark):
+    """Beyond a user's best items no product is computed, as the lengths of popularity factors tell the order."""
+    ratings = spark.range(2000).selectExpr("int(id) AS item_id", "explode(sequence(0, int(id / 40))) AS user_id")
+    found = rec.popularity_factors(ratings).where("side = 'item' OR id = 0").toPandas()
+    user, items = (np.vstack(found.features[found.side == side]).astype(float) for side in ("user", "item"))
+    ids = found.id[found.side == "item"].to_numpy()
+    _, best, scores, computed = rec.best_matches(user, items, ids, 20, (np.zeros(0, dtype=int), np.zeros(0, dtype=int)))
+    assert (best.tolist(), set(scores), computed) == (list(range(1960, 1980)), {50.0}, rec.STRETCH)

@@ -332,12 +332,15 @@ def holdout_rmse(split: DataFrame, implicit: bool = False, seed: int = 42, **par
 def popularity_factors(ratings: DataFrame) -> DataFrame:
     """Factors whose dot product is an item's number of distinct users, the same for every user.
 
-    The number is split in two, as one 32-bit float doesn't hold large ones exactly.
+    One 32-bit float doesn't hold large numbers exactly, so a second one has what the first one lacks.
+    It is scaled up and its weight down, so that the lengths of the factors multiply to little more
+    than the product, and scoring can stop soon after a user's best items.
     """
     pairs = ratings.select("user_id", "item_id").distinct()
-    users = pairs.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), F.array(F.lit(65536.0), F.lit(1.0)).cast("array<float>").alias("features"))
+    users = pairs.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), F.array(F.lit(1.0), F.lit(1 / 256)).cast("array<float>").alias("features"))
     counts = pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
-    parts = F.array(F.floor(F.col("n") / 65536), F.col("n") % 65536).cast("array<float>")
+    near = F.col("n").cast("float").cast("double")
+    parts = F.array(near, (F.col("n") - near) * 256).cast("array<float>")
     return users.distinct().union(counts.select(F.lit("item"), "item_id", parts))
 
 

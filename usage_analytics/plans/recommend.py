@@ -137,7 +137,7 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out items found by twenty recommendations of the explicit model, the implicit one and plain popularity."""
-    split = r.ratings_split(_ratings(spark, data_dir), seed=42, train_fraction=0.8)
+    split = _written_split(spark, data_dir)
     train = split.where(F.col("part") == "train").select("user_id", "item_id", "rating")
     return rec.recommendation_quality(split, {
         "explicit": _written_factors(rec.fit(train)),
