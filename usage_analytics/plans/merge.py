@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from usage_analytics.functions import logfields as lf
 from usage_analytics.functions import words as wf
+from usage_analytics.functions.parsing import with_parsed
 from usage_analytics.operators import ratings as r
 from usage_analytics.operators.log_events import timed_lines
 from usage_analytics.session import fresh_dir
@@ -201,16 +202,17 @@ def hourly_table(spark: SparkSession, state_dir: str) -> MergedTable:
     )
 
 
+def hour_lines(batch: DataFrame) -> DataFrame:
+    """File position and UTC hour of every access-log row that has a time."""
+    rows = with_parsed(batch, event_time=lf.event_time("line")).where(F.col("event_time").isNotNull())
+    return rows.select(*POSITION, lf.utc_floor("event_time", 3600).alias("hour_start"))
+
+
 def merge_hourly(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
     """Upsert a batch of access-log rows into per-server UTC hourly counts."""
     if table.is_merged(batch_id):
         return
-    rows = batch.select(
-        *POSITION,
-        F.substring_index("source_file", "/", 1).alias("server"),
-        lf.utc_floor(lf.event_time("line"), 3600).alias("hour_start"),
-    ).where(F.col("hour_start").isNotNull())
-    new = table.new_rows(rows, batch_id)
+    new = table.new_rows(hour_lines(batch), batch_id).withColumn("server", F.substring_index("source_file", "/", 1))
     pairs = table.new_pairs(new, batch_id)
     delta = new.groupBy("server", "hour_start").agg(F.count(F.lit(1)).alias("n")).join(
         pairs.groupBy("server", "hour_start").agg(F.count(F.lit(1)).alias("files")),
