@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usage_analytics.functions import logfields as lf
+from usage_analytics.functions.parsing import with_parsed
 from usage_analytics.operators.ranking import count_by
 
 POSITION = ["source_file", "line_no"]
@@ -32,14 +33,12 @@ def timed_lines(access_log: DataFrame, *extra: str, distinct: bool = True) -> Da
     ``extra`` may name 'url', 'status' or 'line'. With ``distinct`` each file
     position counts once.
     """
-    cols = [lf.host("line").alias("host"), lf.event_time("line").alias("event_time")]
+    fields = {"host": lf.host("line"), "event_time": lf.event_time("line")}
     if "url" in extra:
-        cols.append(lf.url("line").alias("url"))
+        fields["url"] = lf.url("line")
     if "status" in extra:
-        cols.append(lf.status("line").alias("status"))
-    if "line" in extra:
-        cols.append(F.col("line"))
-    df = access_log.select(*POSITION, *cols)
+        fields["status"] = lf.status("line")
+    df = with_parsed(access_log, **fields).select(*POSITION, *fields, *(["line"] if "line" in extra else []))
     if distinct:
         # Copies of a position are whole-row copies, so their parsed fields agree too.
         df = df.distinct()

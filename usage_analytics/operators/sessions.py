@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from usage_analytics.operators.log_events import timed_lines
 
 
-def _bucketed(access_log: DataFrame, gap_seconds: int) -> DataFrame:
-    """Distinct lines summarised per (host, bucket, url): the only pass over line-level data."""
-    lines = timed_lines(access_log, "url")
+def _bucketed(lines: DataFrame, gap_seconds: int) -> DataFrame:
+    """Distinct timed lines summarised per (host, bucket, url): the only pass over line-level data."""
     bucket = F.floor(F.unix_seconds("event_time") / gap_seconds)
     return lines.groupBy("host", bucket.alias("bucket"), "url").agg(
         F.min("event_time").alias("first_t"),
@@ -62,7 +61,7 @@ def host_sessions(access_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     start; aggregates then yield end, lines and distinct URLs per visit.
     """
     gap = gap_minutes * 60
-    per_url = _bucketed(access_log, gap)
+    per_url = _bucketed(timed_lines(access_log, "url"), gap)
     visit_of_bucket = _bucket_sessions(per_url, gap).select("host", "bucket", "session_start")
     # Two plain aggregates instead of a distinct count: first per (visit, url), then per visit,
     # where each non-NULL url is then counted once.
@@ -81,7 +80,7 @@ def host_sessions(access_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def session_summary(access_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Per UTC day of visit start: visits, hosts, mean length in seconds, mean lines, one-line visits."""
     gap = gap_minutes * 60
-    buckets = _bucket_sessions(_bucketed(access_log, gap), gap)
+    buckets = _bucket_sessions(_bucketed(timed_lines(access_log, "url"), gap), gap)
     sessions = buckets.groupBy("host", "session_start").agg(
         F.max("last_t").alias("session_end"), F.sum("requests").alias("requests")
     )
@@ -98,7 +97,7 @@ def session_summary(access_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def entry_pages(access_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """How many visits start at each URL path (earliest line, ties by file and line number)."""
     gap = gap_minutes * 60
-    buckets = _bucket_sessions(_bucketed(access_log, gap), gap)
+    buckets = _bucket_sessions(_bucketed(timed_lines(access_log, "url"), gap), gap)
     entries = buckets.groupBy("host", "session_start").agg(F.min("entry").alias("entry"))
     return (
         entries.select(F.col("entry.url").alias("url"))
@@ -109,19 +108,24 @@ def entry_pages(access_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def session_url_paths(access_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """The URL path of every request of each visit, numbered from 1 by time, file and line number.
+    """The URL path of every request of each visit, numbered from 1 by time, file and line number."""
+    return visit_steps(timed_lines(access_log, "url"), gap_minutes)
+
+
+def visit_steps(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """The numbered URL paths of each visit, from distinct timed lines with their url.
 
     Lines are numbered within their (host, bucket) and moved on by the requests in the visit's
-    earlier buckets, so a visit that never pauses is not numbered by one task.
+    earlier buckets, so a visit that never pauses is not numbered by one task. ``lines`` is read
+    three times; a caller with a large log writes it first.
     """
     gap = gap_minutes * 60
-    per_url = _bucketed(access_log, gap)
+    per_url = _bucketed(lines, gap)
     sizes = per_url.where(F.col("url").isNotNull()).groupBy("host", "bucket").agg(F.sum("requests").alias("n"))
     earlier = Window.partitionBy("host", "session_start").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = _bucket_sessions(per_url, gap).select("host", "bucket", "session_start").join(sizes, ["host", "bucket"])
     offsets = buckets.select("host", "bucket", "session_start", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    lines = timed_lines(access_log, "url").where(F.col("url").isNotNull())
-    lines = lines.withColumn("bucket", F.floor(F.unix_seconds("event_time") / gap))
+    lines = lines.where(F.col("url").isNotNull()).withColumn("bucket", F.floor(F.unix_seconds("event_time") / gap))
     order = Window.partitionBy("host", "bucket").orderBy("event_time", "source_file", "line_no")
     steps = lines.withColumn("place", F.row_number().over(order)).join(offsets, ["host", "bucket"])
     return steps.select("host", "session_start", (F.col("before") + F.col("place")).cast("bigint").alias("step"), "event_time", "url")

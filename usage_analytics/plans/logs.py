@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from usage_analytics.operators import log_events, logs, navigation, sessions, sketches
-from usage_analytics.session import fresh_dir
+from usage_analytics.session import fresh_dir, stored
 from usage_analytics.sources.tables import read_table
 
 
@@ -174,11 +174,9 @@ def concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importance of every URL path; the steps of all visits are written once to the work folder."""
-    steps = sessions.session_url_paths(_log(spark, data_dir)).select("host", "session_start", "step", "url")
-    written = fresh_dir(spark, "visit-steps")
-    steps.write.parquet(written)
-    steps = spark.read.schema(steps.schema).parquet(written)
+    """Importance of every URL path; the parsed lines and the steps of all visits are written once to the work folder."""
+    lines = stored(log_events.timed_lines(_log(spark, data_dir), "url"), "timed-lines")
+    steps = stored(sessions.visit_steps(lines).select("host", "session_start", "step", "url"), "visit-steps")
     return navigation.importance(steps.select("url").distinct(), navigation.moves(steps))
 
 
